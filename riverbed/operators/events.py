@@ -47,6 +47,12 @@ def late_events(events: DataFrame, offset: str = "event_offset", time: str = "ev
     )
 
 
+def late_events_marked(events: DataFrame, offset: str = "event_offset", time: str = "event_time",
+                       delay_ms: int = WATERMARK_DELAY_MS, initial_max: int | None = None) -> DataFrame:
+    """Every row with a non-null time and its ``watermark_ms``, continuing from ``initial_max``."""
+    return trailing_watermark(events, offset, time, delay_ms, initial_max=initial_max)
+
+
 def quality_flags(events: DataFrame) -> DataFrame:
     """Every event with one boolean column per data rule it may break.
 

@@ -167,15 +167,20 @@ def trailing_watermark(
     time_col: str,
     delay: int,
     width: int = UNKEYED_BUCKET,
+    initial_max: int | None = None,
 ) -> DataFrame:
     """Watermark at each row: largest ``time_col`` of earlier rows minus ``delay``.
 
     Rows with a null time are dropped first; they neither move nor meet the
-    watermark. The first row has a null watermark.
+    watermark. The first row has a null watermark unless ``initial_max``
+    (the largest time of rows before this input) is given.
     """
     timed = df.filter(F.col(time_col).isNotNull())
     out = prefix_over(
         timed, [], [F.col(order_col)], bucket_of(F.col(order_col), width),
         [Prefix("_max_before", F.col(time_col), kind="max", inclusive=False)],
     )
-    return out.withColumn("watermark_ms", (F.col("_max_before") - F.lit(delay)).cast("bigint")).drop("_max_before")
+    before = F.col("_max_before")
+    if initial_max is not None:
+        before = F.greatest(before, F.lit(initial_max).cast("bigint"))
+    return out.withColumn("watermark_ms", (before - F.lit(delay)).cast("bigint")).drop("_max_before")

@@ -133,9 +133,11 @@ def user_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB SQL stating what the jobs above return, over views named like the tables.
-_PATHS_CTE = """
+def paths_cte(source: str = "user_events") -> str:
+    """Path CTEs over any source with user_id, channel, event_type, event_time, event_offset, received_at."""
+    return """
 WITH e AS (
-  SELECT *, upper(trim(event_type)) AS etype FROM user_events
+  SELECT *, upper(trim(event_type)) AS etype FROM """ + source + """
   WHERE user_id IS NOT NULL AND channel IS NOT NULL AND event_time IS NOT NULL
     AND upper(trim(event_type)) IN ('VIEW_PRODUCT', 'ADD_TO_CART', 'REMOVE_FROM_CART', 'PURCHASE')
 ), n AS (
@@ -175,6 +177,9 @@ WITH e AS (
 )
 """
 
+
+_PATHS_CTE = paths_cte()
+
 PURCHASE_PATHS_SQL = _PATHS_CTE + """
 SELECT user_id, channel, path_no, purchase_path_length, event_type_counts, closed_offset FROM closed
 """
