@@ -280,3 +280,31 @@ SELECT 'user:' || user_id AS list_key,
        row_number() OVER (PARTITION BY user_id ORDER BY event_offset DESC) - 1 AS position, event_type AS value
 FROM user_events WHERE user_id IS NOT NULL AND event_type IS NOT NULL
 """
+
+
+def purchase_propensity_model(spark: SparkSession, data_dir: str, train_days: int = 21,
+                              model_path: str | None = None) -> DataFrame:
+    """Purchase scores for the events after the first ``train_days`` days of arrival.
+
+    The model is trained on the earlier events, saved under ``model_path``
+    (a fresh folder in the checkpoint space by default) together with a
+    one-row report of the holdout area under the ROC curve.
+    """
+    from riverbed.operators import propensity as pm
+
+    rows = pm.labelled_rows(_events(spark, data_dir))
+    start = rows.agg(F.min("received_at")).first()[0]
+    if start is None:
+        return spark.createDataFrame([], "event_offset bigint, score double")
+    split = F.date_trunc("day", F.lit(start)) + F.make_interval(days=F.lit(train_days))
+    train = rows.filter(F.col("received_at") < split)
+    holdout = rows.filter(F.col("received_at") >= split)
+    model = pm.fit(train)
+    target = model_path or scratch_path(spark, "purchase_propensity_model")
+    model.save(target)
+    scored = model.score(holdout).select("event_offset", "label", "score")
+    scored.write.mode("overwrite").parquet(f"{target}/scores")
+    saved = spark.read.parquet(f"{target}/scores")
+    auc = pm.area_under_roc(saved)
+    spark.createDataFrame([(auc,)], "holdout_auc double").write.mode("overwrite").parquet(f"{target}/report")
+    return saved.select("event_offset", "score")

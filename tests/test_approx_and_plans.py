@@ -82,3 +82,16 @@ def test_paths_window_is_partitioned_by_bucket(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(sequences.filter_threshold(spark, sf001, limit=3))
     assert "PushedFilters: [IsNotNull(value), GreaterThan(value,3)]" in plan
+
+
+def test_propensity_model_beats_chance_on_holdout(spark, sf001):
+    import uuid
+
+    from riverbed.session import checkpoint_root
+
+    path = f"{checkpoint_root(spark)}/tests/propensity/{uuid.uuid4().hex}"
+    scores = clickstream.purchase_propensity_model(spark, sf001, model_path=path)
+    rows = scores.agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("lo"), F.max("score").alias("hi")).first()
+    assert rows["n"] > 0 and 0.0 <= rows["lo"] and rows["hi"] <= 1.0
+    assert spark.read.parquet(f"{path}/report").first()["holdout_auc"] >= 0.60
+    assert scores.select("event_offset").distinct().count() == rows["n"]

@@ -208,3 +208,56 @@ def test_merge_row_images_applies_updates_and_deletes(spark):
     changes = decode_changes(spark.createDataFrame(msgs, "msg_offset long, topic_partition int, kafka_ts timestamp, value string"))
     got = bag(rp.merge_row_images(changes).select("id", "row_image").collect())
     assert got == [("1", (("amt", "9"), ("id", "1"), ("note", None)))]
+
+
+def test_csv_scan_keeps_quotes_and_skips_comments(spark, tmp_path):
+    from riverbed.sources.files import csv_scan
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "users_1.csv").write_text('id,age,name,city,note\n## note\n1,28,ann,x,y\n\n3,30,"bo",x,y\n')
+    (tmp_path / "users_2.csv").write_text("id,age,name,city,note\n5,-1,cy,z,\n")
+    got = bag(csv_scan(spark, str(tmp_path), strict=True).collect())
+    assert got == [(1, 28, "ann"), (3, 30, '"bo"'), (5, -1, "cy")]
+
+
+def test_csv_scan_lenient_drops_bad_lines(spark, tmp_path):
+    from riverbed.sources.files import csv_scan
+    (tmp_path / "u.csv").write_text("id,age,name,city,note\n1, 31,a,b,c\n2,abc,a,b,c\n3,4.5,a,b,c\n4,40,a,b\n5,50,a,b,c\n")
+    assert bag(csv_scan(spark, str(tmp_path), strict=False).collect()) == [(5, 50, "a")]
+    with pytest.raises(Exception):
+        csv_scan(spark, str(tmp_path), strict=True).collect()
+
+
+def test_lookup_file_last_line_wins(spark, tmp_path):
+    from riverbed.sources.files import lookup_text, read_lookup_file
+    path = tmp_path / "names.txt"
+    path.write_text("101,ann\n101,bo,extra\n")
+    facts = spark.createDataFrame([("101", 5), ("102", 6)], "id_text string, amount int")
+    got = bag(lookup_text(facts, read_lookup_file(spark, str(path)), "id_text", "amount").collect())
+    assert got == [("bo,5",), ("null,6",)]
+
+
+def test_lookup_file_line_without_name_fails(spark, tmp_path):
+    from riverbed.sources.files import read_lookup_file
+    path = tmp_path / "names.txt"
+    path.write_text("101,ann\n102\n")
+    with pytest.raises(Exception):
+        read_lookup_file(spark, str(path)).collect()
+
+
+def test_recursive_text_scan_reads_nested_files(spark, tmp_path):
+    from riverbed.sources.files import text_scan_recursive
+    (tmp_path / "sub" / "deep").mkdir(parents=True)
+    (tmp_path / "a.txt").write_text("one\n\n")
+    (tmp_path / "sub" / "deep" / "b.txt").write_text("two\n")
+    assert sorted(r[0] for r in text_scan_recursive(spark, str(tmp_path)).collect()) == ["", "one", "two"]
+
+
+def test_fill_joins_mark_missing_sides(spark):
+    from riverbed.operators import joins as jn
+    left = spark.createDataFrame([("o1", 1), ("o2", 2), ("o3", None)], "order_no string, good_id long")
+    right = spark.createDataFrame([(1, "a"), (3, None)], "goods_id long, goods_name string")
+    j = jn.fill_join(left, right, F.col("good_id") == F.col("goods_id"), "full")
+    got = bag(j.select(F.when(F.col("_l"), F.col("good_id")).otherwise(F.col("goods_id")),
+                       jn.text_or_fill(F.col("_l"), F.col("order_no")),
+                       jn.text_or_fill(F.col("_r"), F.col("goods_name"))).collect())
+    assert got == [(1, "o1", "a"), (2, "o2", "null"), (3, "null", None), (None, "o3", "null")]
