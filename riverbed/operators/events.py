@@ -29,12 +29,15 @@ def first_arrivals(events: DataFrame, copy_cols: list[str] = COPY_COLUMNS, offse
 
     Grouping treats nulls as equal values; the aggregate is partial, so a
     group holding a large share of the rows is reduced before the shuffle.
+    The non-key columns are fixed-width, so each is picked with its own
+    ``min_by`` and the aggregate stays hash-based.
     """
     cols = events.columns
+    rest = [c for c in cols if c not in copy_cols and c != offset]
     return (
         events.groupBy(*copy_cols)
-        .agg(F.min_by(F.struct(*cols), F.col(offset)).alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+        .agg(F.min(offset).alias(offset), *[F.min_by(c, offset).alias(c) for c in rest])
+        .select(*cols)
     )
 
 
@@ -88,6 +91,15 @@ def quality_report(flags: DataFrame) -> DataFrame:
     ).select("r.issue", F.col("r.rows").cast("bigint").alias("rows"))
 
 
+def quality_report_from_quarantine(quarantine: DataFrame) -> DataFrame:
+    """The same report counted from the written quarantine, without recomputing the flags."""
+    counts = quarantine.groupBy("issue").agg(F.count(F.lit(1)).alias("n"))
+    counted = counts.groupBy().pivot("issue", QUALITY_ISSUES).agg(F.first("n"))
+    return counted.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("issue"), F.coalesce(F.col(i), F.lit(0)).alias("rows")) for i in QUALITY_ISSUES])).alias("r")
+    ).select("r.issue", F.col("r.rows").cast("bigint").alias("rows"))
+
+
 def quality_quarantine(flags: DataFrame) -> DataFrame:
     """The offending rows, one per (row, issue), tagged with the issue."""
     tags = F.filter(F.array(*[F.when(F.col(i), F.lit(i)) for i in QUALITY_ISSUES]), lambda x: x.isNotNull())

@@ -106,8 +106,8 @@ def open_paths(events: DataFrame, user: str = "user_id", channel: str = "channel
         F.max(time).alias("last_event_time"),
     )
     fields = ["open_length", "adds", "removes", "purchases", "last_event_time"]
-    last = per_path.groupBy(user, channel).agg(F.max_by(F.struct(*fields), "path_no").alias("p"))
-    return last.filter(F.col("p.purchases") == 0).select(user, channel, *[F.col(f"p.{f}").alias(f) for f in fields if f != "purchases"])
+    last = per_path.groupBy(user, channel).agg(*[F.max_by(f, "path_no").alias(f) for f in fields])
+    return last.filter(F.col("purchases") == 0).select(user, channel, *[f for f in fields if f != "purchases"])
 
 
 def rule_intervals(rules: DataFrame, channel: str = "channel", published: str = "published_at",

@@ -88,7 +88,11 @@ def fit(train: DataFrame) -> PropensityModel:
         encodings[name] = stats.select(name, F.log(rate / (1 - rate)).alias(f"{name}_lo"))
     model = PropensityModel(prior, encodings, None)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    model.regression = lr.fit(model.encode(train))
+    encoded = model.encode(train).select("features", "label").persist()
+    try:
+        model.regression = lr.fit(encoded)
+    finally:
+        encoded.unpersist()
     return model
 
 

@@ -85,7 +85,7 @@ def event_quality_report(spark: SparkSession, data_dir: str, quarantine_path: st
     flags = ev.quality_flags(_events(spark, data_dir))
     target = quarantine_path or scratch_path(spark, "event_quality_quarantine")
     ev.quality_quarantine(flags).write.mode("overwrite").parquet(target)
-    return ev.quality_report(flags)
+    return ev.quality_report_from_quarantine(spark.read.parquet(target))
 
 
 def late_event_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
