@@ -163,6 +163,32 @@ def streaming_word_count(spark: SparkSession, data_dir: str, run_dir: str | None
     return parsed
 
 
+def user_event_lists(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Per-user newest-first lists of event types, fed from the event stream."""
+    from riverbed.streaming.lists import KeyedListStore
+
+    run = _run_dir(spark, "user_event_lists", run_dir)
+    store = KeyedListStore(f"{run}/lists", "event_offset")
+    rows = stream_table(spark, data_dir, "user_events").filter(F.col("user_id").isNotNull() & F.col("event_type").isNotNull())
+    pushes = rows.select(F.concat(F.lit("user:"), "user_id").alias("list_key"), F.col("event_type").alias("value"), "event_offset")
+    run_to_end(for_each_batch(pushes, store.push_batch, f"{run}/checkpoint"))
+    return store.lists(spark)
+
+
+def line_list_sink(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Every text line pushed onto one newest-first list, fed from the line stream."""
+    from riverbed.plans.sequences import LINE_LIST_KEY
+    from riverbed.operators.ordered import UNKEYED_BUCKET
+    from riverbed.streaming.lists import KeyedListStore
+
+    run = _run_dir(spark, "line_list_sink", run_dir)
+    store = KeyedListStore(f"{run}/lists", "line_offset")
+    rows = stream_table(spark, data_dir, "text_lines").filter(F.col("line").isNotNull())
+    pushes = rows.select(F.lit(LINE_LIST_KEY).alias("list_key"), F.col("line").alias("value"), "line_offset")
+    run_to_end(for_each_batch(pushes, store.push_batch, f"{run}/checkpoint"))
+    return store.lists(spark, width=UNKEYED_BUCKET)
+
+
 def _tracker_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "event_messages")
 

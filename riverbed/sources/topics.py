@@ -135,3 +135,40 @@ def decode_rules(messages: DataFrame) -> DataFrame:
 def encode_json(df: DataFrame, columns: list[str]) -> DataFrame:
     """One ``value`` column holding each row as a JSON object of ``columns``."""
     return df.select(F.to_json(F.struct(*columns)).alias("value"))
+
+
+def read_topic(spark, servers: str, topic: str, starting_offsets: str = "latest",
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A broker topic as a stream with the columns the decoders expect.
+
+    New partitions are picked up by the source as they appear. Bounding
+    ``max_offsets_per_trigger`` bounds the rows one key can bring to one
+    micro-batch of a keyed-state job.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("topic_partition"),
+        F.col("timestamp").alias("kafka_ts"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def write_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str, retries: int = 3):
+    """Publish the ``value`` column of a stream to a broker topic (at least once)."""
+    return (
+        stream.select("value").writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("kafka.retries", str(retries))
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators import journeys as jr
 from riverbed.operators import ordered as od
-from riverbed.plans import sequences, streams
+from riverbed.plans import clickstream, sequences, streams
 from riverbed.session import checkpoint_root
 from riverbed.streaming import state as st
 from riverbed.streaming.runner import BatchFolder, append_files, for_each_batch, run_to_end
@@ -41,6 +41,8 @@ def _fresh(spark, name):
     (streams.text_topic_publish, streams.TEXT_TOPIC_PUBLISH_SQL),
     (streams.windowed_word_count, sequences.WINDOWED_WORD_COUNT_SQL),
     (streams.streaming_word_count, sequences.STREAMING_WORD_COUNT_SQL),
+    (streams.user_event_lists, clickstream.USER_EVENT_LISTS_SQL),
+    (streams.line_list_sink, sequences.LINE_LIST_SINK_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_stream_job_matches_sql(spark, sf001, duck, job, sql):
     assert bag(job(spark, sf001).collect()) == bag(duck.execute(sql).fetchall())
@@ -59,6 +61,17 @@ def test_rerun_with_same_checkpoint_adds_nothing(spark, sf001):
     assert first == again
 
 
+def test_list_replay_leaves_lists_unchanged(spark, sf001):
+    run = _fresh(spark, "lists")
+    first = bag(streams.line_list_sink(spark, sf001, run_dir=run).collect())
+    store = BatchFolder(f"{run}/lists")
+    batch = store.read(spark).filter(F.col("batch_id") == 0).drop("batch_id")
+    batch = spark.createDataFrame(batch.collect(), batch.schema)
+    store.write(batch, 0)  # the same micro-batch written again, as after a retry
+    again = bag(streams.line_list_sink(spark, sf001, run_dir=run).collect())
+    assert first == again
+
+
 def test_tracker_results_published_once_after_restart(spark, sf001):
     run = _fresh(spark, "tracker")
     first = streams.exactly_once_topic_results(spark, sf001, run_dir=run).collect()
