@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.ordered import TIME_BUCKET_MS, Prefix, bucket_of, prefix_over
+from riverbed.operators.ordered import Prefix, auto_width, bucket_of, prefix_over
 
 # The event types a path counts.
 EVENT_TYPES = ["VIEW_PRODUCT", "ADD_TO_CART", "REMOVE_FROM_CART", "PURCHASE"]
@@ -39,8 +39,13 @@ def path_events(events: DataFrame, user: str, channel: str, type_: str, time: st
 
 
 def number_paths(events: DataFrame, user: str, channel: str, time: str, offset: str,
-                 width_ms: int = TIME_BUCKET_MS) -> DataFrame:
-    """Adds ``path_no``: 1 + purchases before the event in (time, offset) order."""
+                 width_ms: int | None = None) -> DataFrame:
+    """Adds ``path_no``: 1 + purchases before the event in (time, offset) order.
+
+    Buckets are ranges of event time; by default their width is derived
+    from the data so that a bucket holds about a million events.
+    """
+    width_ms = width_ms or auto_width(events, time)
     is_purchase = (F.col("etype") == PURCHASE).cast("int")
     numbered = prefix_over(
         events, [user, channel], [F.col(time), F.col(offset)], bucket_of(F.col(time), width_ms),

@@ -25,10 +25,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default bucket widths: order values per bucket.
+# Fixed bucket widths (order values per bucket), used when a width is given.
 SEQ_BUCKET = 1 << 16
 UNKEYED_BUCKET = 1 << 20
 TIME_BUCKET_MS = 10 * 60 * 1000
+# Rows per bucket aimed at when the width is derived from the data.
+TARGET_BUCKET_ROWS = 1_000_000
+
+
+def auto_width(df: DataFrame, order_col: str, target_rows: int | None = None) -> int:
+    """A bucket width giving about ``target_rows`` rows per bucket over the whole input.
+
+    The average is over all keys together, so a single key holding every
+    row still gets at most about ``target_rows`` rows per bucket. One small
+    aggregate pass over the order column.
+    """
+    target_rows = target_rows or TARGET_BUCKET_ROWS
+    row = df.agg(F.count(order_col).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if not row["n"]:
+        return 1
+    span = int(row["hi"]) - int(row["lo"]) + 1
+    return max(1, -(-span * target_rows // int(row["n"])))
 
 
 @dataclass(frozen=True)
@@ -51,11 +68,13 @@ def prefix_over(
     order: list[Column],
     bucket: Column,
     measures: list[Prefix],
+    key_totals: bool = False,
 ) -> DataFrame:
     """Add one column per measure with its prefix over ``order`` within ``keys``.
 
     ``bucket`` must not decrease along ``order`` within a key, and key
-    columns must not be null.
+    columns must not be null. With ``key_totals`` each row also gets
+    ``<name>_key_total``, the measure over all rows of its key.
     """
     b = "_bucket"
     df = df.withColumn(b, bucket)
@@ -68,8 +87,10 @@ def prefix_over(
         df = df.withColumn(f"_in_{m.name}", aggs[m.kind](m.expr).over(frame))
     totals = df.groupBy(*part).agg(*[aggs[m.kind](m.expr).alias(f"_tot_{m.name}") for m in measures])
     w_carry = by_key.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    whole_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    extra = [aggs[m.kind](f"_tot_{m.name}").over(whole_key).alias(f"{m.name}_key_total") for m in measures] if key_totals else []
     carries = totals.select(
-        *part, *[aggs[m.kind](f"_tot_{m.name}").over(w_carry).alias(f"_carry_{m.name}") for m in measures]
+        *part, *[aggs[m.kind](f"_tot_{m.name}").over(w_carry).alias(f"_carry_{m.name}") for m in measures], *extra
     )
     df = df.join(carries, part, "left")
     for m in measures:
@@ -80,11 +101,13 @@ def prefix_over(
             value = F.greatest(carry, inner)
         df = df.withColumn(m.name, value)
     drop = [b] + [f"_in_{m.name}" for m in measures] + [f"_carry_{m.name}" for m in measures]
+
     return df.drop(*drop)
 
 
-def row_numbers(df: DataFrame, keys: list[str], order_col: str, width: int = SEQ_BUCKET, name: str = "rn") -> DataFrame:
+def row_numbers(df: DataFrame, keys: list[str], order_col: str, width: int | None = None, name: str = "rn") -> DataFrame:
     """1-based position of each row in ``order_col`` order within ``keys``."""
+    width = width or auto_width(df, order_col)
     return prefix_over(df, keys, [F.col(order_col)], bucket_of(F.col(order_col), width), [Prefix(name, F.lit(1))])
 
 
@@ -95,7 +118,7 @@ def count_windows(
     value_col: str,
     n: int,
     first_cols: list[str] | None = None,
-    width: int = SEQ_BUCKET,
+    width: int | None = None,
 ) -> DataFrame:
     """Cut each key's rows, in order, into windows of ``n`` rows.
 
@@ -115,8 +138,9 @@ def count_windows(
     )
 
 
-def running_totals(df: DataFrame, key: str, order_col: str, value_col: str, width: int = SEQ_BUCKET) -> DataFrame:
+def running_totals(df: DataFrame, key: str, order_col: str, value_col: str, width: int | None = None) -> DataFrame:
     """The running total of ``value_col`` after each row, per key in order."""
+    width = width or auto_width(df, order_col)
     out = prefix_over(df, [key], [F.col(order_col)], bucket_of(F.col(order_col), width), [Prefix("total", F.col(value_col))])
     return out.withColumn("total", F.col("total").cast("bigint"))
 
@@ -127,7 +151,7 @@ def delimiter_segments(
     order_col: str,
     value_col: str,
     delimiter: int = 1,
-    width: int = SEQ_BUCKET,
+    width: int | None = None,
 ) -> DataFrame:
     """Segments of values closed by a delimiter value, per key (or the whole stream).
 
@@ -136,10 +160,14 @@ def delimiter_segments(
     One row per segment: keys, ``closing_seq``, ``size`` and ``text`` (each
     value in decimal followed by one space, in order).
     """
+    width = width or auto_width(df, order_col)
     is_delim = (F.col(value_col) == delimiter).cast("int")
     marked = df.withColumn("_d", is_delim)
-    counted = prefix_over(marked, keys, [F.col(order_col)], bucket_of(F.col(order_col), width), [Prefix("_c", F.col("_d"))])
-    seg = counted.withColumn("_seg", F.col("_c") - F.col("_d"))
+    counted = prefix_over(marked, keys, [F.col(order_col)], bucket_of(F.col(order_col), width), [Prefix("_c", F.col("_d"))],
+                          key_totals=True)
+    # Rows after a key's last delimiter form its open tail; they are dropped
+    # before any values are gathered, so an endless open segment costs nothing.
+    seg = counted.withColumn("_seg", F.col("_c") - F.col("_d")).filter(F.col("_seg") < F.col("_c_key_total"))
     items = F.collect_list(F.when(F.col("_d") == 0, F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v"))))
     text = F.array_join(F.transform(F.array_sort(items), lambda x: F.concat(x["v"].cast("string"), F.lit(" "))), "")
     return (
@@ -154,8 +182,9 @@ def delimiter_segments(
     )
 
 
-def list_positions(df: DataFrame, keys: list[str], order_col: str, width: int = SEQ_BUCKET) -> DataFrame:
+def list_positions(df: DataFrame, keys: list[str], order_col: str, width: int | None = None) -> DataFrame:
     """Position in a newest-first list: 0 for the largest ``order_col`` of each key."""
+    width = width or auto_width(df, order_col)
     order = F.col(order_col)
     out = prefix_over(df, keys, [order.desc()], -bucket_of(order, width), [Prefix("position", F.lit(1))])
     return out.withColumn("position", (F.col("position") - 1).cast("bigint"))
@@ -166,7 +195,7 @@ def trailing_watermark(
     order_col: str,
     time_col: str,
     delay: int,
-    width: int = UNKEYED_BUCKET,
+    width: int | None = None,
     initial_max: int | None = None,
 ) -> DataFrame:
     """Watermark at each row: largest ``time_col`` of earlier rows minus ``delay``.
@@ -176,6 +205,7 @@ def trailing_watermark(
     (the largest time of rows before this input) is given.
     """
     timed = df.filter(F.col(time_col).isNotNull())
+    width = width or auto_width(timed, order_col)
     out = prefix_over(
         timed, [], [F.col(order_col)], bucket_of(F.col(order_col), width),
         [Prefix("_max_before", F.col(time_col), kind="max", inclusive=False)],

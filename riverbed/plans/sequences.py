@@ -61,7 +61,7 @@ def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def delimiter_segments(spark: SparkSession, data_dir: str, delimiter: int = DELIMITER) -> DataFrame:
     """Segments of the whole value stream (keys ignored) closed by the delimiter."""
     rows = read_table(spark, data_dir, "keyed_values").filter(F.col("value").isNotNull())
-    seg = od.delimiter_segments(rows, [], "seq", "value", delimiter, width=od.UNKEYED_BUCKET)
+    seg = od.delimiter_segments(rows, [], "seq", "value", delimiter)
     return seg.select("closing_seq", "size", "text")
 
 
@@ -124,7 +124,7 @@ def line_list_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _lines(spark, data_dir).filter(F.col("line").isNotNull()).select(
         F.lit(LINE_LIST_KEY).alias("list_key"), "line_offset", F.col("line").alias("value")
     )
-    return od.list_positions(rows, ["list_key"], "line_offset", width=od.UNKEYED_BUCKET).select("list_key", "position", "value")
+    return od.list_positions(rows, ["list_key"], "line_offset").select("list_key", "position", "value")
 
 
 # DuckDB SQL stating what the jobs above return, over views named like the tables.

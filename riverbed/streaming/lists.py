@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverbed.operators.ordered import SEQ_BUCKET, list_positions
+from riverbed.operators.ordered import list_positions
 from riverbed.streaming.runner import BatchFolder
 
 
@@ -22,6 +22,6 @@ class KeyedListStore:
         """Store one micro-batch of ``(list_key, value, <order>)`` pushes."""
         self.pushes.write(batch.select("list_key", "value", self.order_col), batch_id)
 
-    def lists(self, spark: SparkSession, width: int = SEQ_BUCKET) -> DataFrame:
+    def lists(self, spark: SparkSession, width: int | None = None) -> DataFrame:
         rows = self.pushes.read(spark, f"list_key string, value string, {self.order_col} bigint")
         return list_positions(rows, ["list_key"], self.order_col, width).select("list_key", "position", "value")
