@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riverbed.operators import joins as jn
 from riverbed.operators import replication as rp
 from riverbed.session import scratch_path
+from riverbed.sources.cells import CellTable
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import decode_changes, explode_change_rows, split_valid
 
@@ -97,20 +98,39 @@ def _snapshot_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return goods.filter(F.col("goods_id").between(bounds["lo"], bounds["hi"]))
 
 
-def snapshot_load(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
-    """Copy the goods table into the cell table, one cell per non-null column."""
+SNAPSHOT_TARGET = "goods"
+
+
+def _version(offset: int) -> F.Column:
+    return F.struct(F.lit(offset).cast("bigint").alias("offset"), F.lit(0).alias("pos"))
+
+
+def _load_snapshot(spark: SparkSession, data_dir: str, table: CellTable) -> None:
     cells = rp.snapshot_cells(_snapshot_source(spark, data_dir), family=SNAPSHOT_FAMILY)
-    target = cell_table or scratch_path(spark, "snapshot_cells")
-    cells.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    table.put(cells.select(F.lit(SNAPSHOT_TARGET).alias("target"), "*", _version(-1).alias("version")), 0)
+
+
+def snapshot_load(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
+    """Copy the goods table into the cell table, one cell per non-null column.
+
+    The key bounds are read first; the copy reads the key range between
+    them, and its cells replace earlier cells of the same address.
+    """
+    table = CellTable(cell_table or scratch_path(spark, "cells"))
+    _load_snapshot(spark, data_dir, table)
+    return table.current(spark).filter(F.col("target") == SNAPSHOT_TARGET).select("row_key", "family", "qualifier", "value")
 
 
-def cell_delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot cells minus the rows of goods with null or negative stock."""
+def cell_delete_rows(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
+    """Delete from the snapshot cell table the rows of goods with null or negative stock."""
+    table = CellTable(cell_table or scratch_path(spark, "cells"))
+    _load_snapshot(spark, data_dir, table)
     goods = read_table(spark, data_dir, "goods")
-    cells = rp.snapshot_cells(goods, family=SNAPSHOT_FAMILY)
-    keys = goods.filter(F.col("goods_stock").isNull() | (F.col("goods_stock") < 0)).select(F.col("goods_id").cast("string").alias("row_key"))
-    return rp.delete_rows(cells, keys).select("row_key", "family", "qualifier", "value")
+    keys = goods.filter(F.col("goods_stock").isNull() | (F.col("goods_stock") < 0)).select(
+        F.lit(SNAPSHOT_TARGET).alias("target"), F.col("goods_id").cast("string").alias("row_key"),
+        _version(0).alias("version"))
+    table.delete_rows(keys, 1)
+    return table.current(spark).filter(F.col("target") == SNAPSHOT_TARGET).select("row_key", "family", "qualifier", "value")
 
 
 def snapshot_then_sync(spark: SparkSession, data_dir: str, database: str = "shop", table: str = "goods") -> DataFrame:

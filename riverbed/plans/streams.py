@@ -21,6 +21,7 @@ from riverbed.operators.joins import broadcast_if_small, one_per_key
 from riverbed.plans import orders as orders_plan
 from riverbed.plans.clickstream import paths_cte
 from riverbed.session import scratch_path
+from riverbed.sources.cells import CellTable
 from riverbed.sources.tables import read_table, stream_table
 from riverbed.functions.parsing import plain_long
 from riverbed.sources.topics import EVENT_MESSAGE_SCHEMA, decode_changes, decode_events, decode_orders, is_json_object
@@ -294,12 +295,14 @@ def run_incremental_sync(spark: SparkSession, data_dir: str, run_dir: str | None
     import time as _time
 
     run = _run_dir(spark, "incremental_sync", run_dir)
-    cells, quarantine, polls = BatchFolder(f"{run}/cell_log"), BatchFolder(f"{run}/quarantine"), BatchFolder(f"{run}/polls")
+    cells, quarantine, polls = CellTable(f"{run}/cells"), BatchFolder(f"{run}/quarantine"), BatchFolder(f"{run}/polls")
     cache: dict[str, object] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         now = _time.time()
         if "routes" not in cache or now - cache["read_at"] >= refresh_seconds:
+            if "routes" in cache:
+                cache["routes"].unpersist()
             flows = read_table(spark, data_dir, "sync_flows")
             routes = rp.flow_routes(flows).cache()
             cache.update(routes=routes, read_at=now)
@@ -310,19 +313,20 @@ def run_incremental_sync(spark: SparkSession, data_dir: str, run_dir: str | None
         quarantine.write(batch.filter(~ok | ok.isNull()), batch_id)
         routed = rp.route_changes(decode_changes(batch), broadcast_if_small(cache["routes"]))
         writes = rp.rows_to_cells(rp.insert_rows(routed), [F.col("msg_offset").alias("offset"), F.col("pos")])
-        cells.write(writes, batch_id)
+        cells.put(writes, batch_id)
 
-    run_to_end(for_each_batch(stream_table(spark, data_dir, "change_messages"), handle, f"{run}/checkpoint"))
+    try:
+        run_to_end(for_each_batch(stream_table(spark, data_dir, "change_messages"), handle, f"{run}/checkpoint"))
+    finally:
+        if "routes" in cache:
+            cache["routes"].unpersist()
     return run
 
 
 def incremental_sync(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Current cell view (last write per cell) after streaming the change topic."""
     run = run_incremental_sync(spark, data_dir, run_dir)
-    log = BatchFolder(f"{run}/cell_log").read(
-        spark, "target string, row_key string, family string, qualifier string, value string, "
-               "version struct<offset:bigint,pos:int>")
-    return rp.current_cells(log).select(*CELL_COLUMNS)
+    return CellTable(f"{run}/cells").current(spark).select(*CELL_COLUMNS)
 
 
 def live_flow_polling(spark: SparkSession, data_dir: str, run_dir: str | None = None,

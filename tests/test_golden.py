@@ -261,3 +261,21 @@ def test_fill_joins_mark_missing_sides(spark):
                        jn.text_or_fill(F.col("_l"), F.col("order_no")),
                        jn.text_or_fill(F.col("_r"), F.col("goods_name"))).collect())
     assert got == [(1, "o1", "a"), (2, "o2", "null"), (3, "null", None), (None, "o3", "null")]
+
+
+def test_cell_table_last_write_wins_and_deletes_are_versioned(spark):
+    import uuid
+
+    from riverbed.session import checkpoint_root
+    from riverbed.sources.cells import CellTable
+
+    table = CellTable(f"{checkpoint_root(spark)}/tests/cells/{uuid.uuid4().hex}")
+    schema = "target string, row_key string, family string, qualifier string, value string, version struct<offset:bigint,pos:int>"
+    table.put(spark.createDataFrame([("t", "r1", "F", "A", "1", (1, 0)), ("t", "r1", "F", "B", "x", (1, 0)),
+                                     ("t", "r2", "F", "A", "2", (1, 1))], schema), 0)
+    table.put(spark.createDataFrame([("t", "r1", "F", "A", "3", (2, 0)), ("t", "r2", "F", "A", "old", (0, 0))], schema), 1)
+    table.delete_rows(spark.createDataFrame([("t", "r2", (3, 0)), ("t", "absent", (3, 0))],
+                                            "target string, row_key string, version struct<offset:bigint,pos:int>"), 0)
+    table.put(spark.createDataFrame([("t", "r2", "F", "C", "new", (4, 0))], schema), 2)
+    got = bag(table.current(spark).select("row_key", "qualifier", "value").collect())
+    assert got == [("r1", "A", "3"), ("r1", "B", "x"), ("r2", "C", "new")]
