@@ -142,33 +142,43 @@ def purchase_paths_stream(events: DataFrame, user: str, channel: str, etype: str
     dt = dict(events.dtypes)
     out_schema = f"{user} {dt[user]}, {channel} {dt[channel]}, {PATH_OUTPUT}"
     state_schema = "paths int, n_view int, n_add int, n_remove int, n_purchase int"
+    columns = [user, channel, "path_no", "purchase_path_length", "n_view", "n_add", "n_remove", "n_purchase",
+               "closed_offset", "closed_at"]
+    type_codes = {t: i for i, t in enumerate(EVENT_TYPES)}
+    purchase_code = type_codes[PURCHASE]
 
     def fold(k, pdfs, state: GroupState):
-        rows = _rows(pdfs, [time, offset])
-        if rows.empty:
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
             return
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        order = np.lexsort((rows[offset].to_numpy(), rows[time].to_numpy()))
+        codes = rows[etype].map(type_codes).to_numpy()[order].astype("int64")
+        offsets = rows[offset].to_numpy()[order]
+        arrivals = rows[arrival].to_numpy()[order]
         paths, *open_counts = state.get if state.exists else (0, 0, 0, 0, 0)
-        types = rows[etype].to_numpy(dtype=object)
-        is_p = types == PURCHASE
-        seg = np.concatenate([[0], np.cumsum(is_p)[:-1]]).astype("int64")
-        onehot = np.stack([(types == t).astype("int64") for t in EVENT_TYPES], axis=1)
-        per_seg = pd.DataFrame(onehot).groupby(seg).sum().to_numpy()
+        counts = np.zeros((len(codes), 4), dtype="int64")
+        counts[np.arange(len(codes)), codes] = 1
+        ends = np.flatnonzero(codes == purchase_code)
         carried = np.array(open_counts, dtype="int64")
-        closed = int(is_p.sum())
-        out = []
-        offsets = rows[offset].to_numpy()
-        arrivals = rows[arrival].tolist()
-        purchase_idx = np.flatnonzero(is_p)
-        for s in range(closed):
-            counts = per_seg[s] + (carried if s == 0 else 0)
-            i = purchase_idx[s]
-            out.append((k[0], k[1], paths + s + 1, int(counts.sum()), *[int(c) for c in counts], int(offsets[i]), arrivals[i]))
-        tail = per_seg[closed] if closed < len(per_seg) else np.zeros(4, dtype="int64")
-        new_open = tail + (carried if closed == 0 else 0)
-        state.update((paths + closed, *[int(c) for c in new_open]))
-        if out:
-            yield pd.DataFrame(out, columns=[user, channel, "path_no", "purchase_path_length", "n_view", "n_add",
-                                             "n_remove", "n_purchase", "closed_offset", "closed_at"])
+        if len(ends):
+            starts = np.concatenate([[0], ends[:-1] + 1])
+            per_path = np.add.reduceat(counts[: ends[-1] + 1], starts, axis=0)
+            per_path[0] += carried
+            tail = counts[ends[-1] + 1:].sum(axis=0)
+            n = len(ends)
+            out = pd.DataFrame({
+                user: [k[0]] * n, channel: [k[1]] * n,
+                "path_no": np.arange(paths + 1, paths + n + 1, dtype="int32"),
+                "purchase_path_length": per_path.sum(axis=1).astype("int32"),
+                "n_view": per_path[:, 0].astype("int32"), "n_add": per_path[:, 1].astype("int32"),
+                "n_remove": per_path[:, 2].astype("int32"), "n_purchase": per_path[:, 3].astype("int32"),
+                "closed_offset": offsets[ends], "closed_at": arrivals[ends],
+            }, columns=columns)
+            state.update((paths + n, *[int(c) for c in tail]))
+            yield out
+        else:
+            state.update((paths, *[int(c) for c in carried + counts.sum(axis=0)]))
 
     return events.groupBy(user, channel).applyInPandasWithState(fold, out_schema, state_schema, "append",
                                                                  GroupStateTimeout.NoTimeout)
