@@ -68,6 +68,23 @@ def route_changes(changes: DataFrame, routes: DataFrame, at: str = "kafka_ts") -
     return routed.drop("poll_from", "poll_to", "flow_database", "flow_table")
 
 
+def route_outcomes(changes: DataFrame, routes: DataFrame, at: str = "kafka_ts") -> DataFrame:
+    """Every decoded change with its routing outcome: ``routed``, ``no_flow`` or ``flow_not_running``."""
+    cond = (
+        (F.col("database") == F.col("flow_database"))
+        & (F.col("table_name") == F.col("flow_table"))
+        & (F.col(at) >= F.col("poll_from"))
+        & (F.col("poll_to").isNull() | (F.col(at) < F.col("poll_to")))
+    )
+    joined = changes.join(routes.select("flow_database", "flow_table", "poll_from", "poll_to", "flow_id", "status"), cond, "left")
+    outcome = (
+        F.when(F.col("flow_id").isNull(), F.lit("no_flow"))
+        .when(F.col("status") == RUNNING, F.lit("routed"))
+        .otherwise(F.lit("flow_not_running"))
+    )
+    return joined.withColumn("outcome", outcome).drop("flow_database", "flow_table", "poll_from", "poll_to")
+
+
 def insert_rows(routed: DataFrame) -> DataFrame:
     """Row images of routed INSERT changes (type compared ignoring case)."""
     inserts = routed.filter(F.upper("type") == "INSERT")

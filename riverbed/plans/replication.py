@@ -66,6 +66,16 @@ def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed_changes(spark, data_dir).select("msg_offset", "database", "table_name", "type", "flow_id", "hbase_table")
 
 
+def cdc_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source table: change messages routed, dropped for lack of a flow, and dropped
+    because the flow in force was not running; a check on the sync configuration."""
+    out = rp.route_outcomes(_changes(spark, data_dir), _routes(spark, data_dir))
+    return out.groupBy("database", "table_name").agg(
+        F.count(F.lit(1)).alias("messages"),
+        *[F.sum((F.col("outcome") == o).cast("bigint")).alias(o) for o in ["routed", "no_flow", "flow_not_running"]],
+    )
+
+
 def salted_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salted row key of every routed row image, from its flow's key columns."""
     rows = explode_change_rows(routed_changes(spark, data_dir))

@@ -95,3 +95,11 @@ def test_propensity_model_beats_chance_on_holdout(spark, sf001):
     assert rows["n"] > 0 and 0.0 <= rows["lo"] and rows["hi"] <= 1.0
     assert spark.read.parquet(f"{path}/report").first()["holdout_auc"] >= 0.60
     assert scores.select("event_offset").distinct().count() == rows["n"]
+
+
+def test_route_coverage_adds_up(spark, sf001):
+    cov = replication.cdc_route_coverage(spark, sf001).collect()
+    assert all(r["messages"] == r["routed"] + r["no_flow"] + r["flow_not_running"] for r in cov)
+    assert sum(r["routed"] for r in cov) == replication.cdc_route(spark, sf001).count()
+    from riverbed.sources.topics import decode_changes
+    assert sum(r["messages"] for r in cov) == decode_changes(read_table(spark, sf001, "change_messages")).count()
