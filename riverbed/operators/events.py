@@ -15,8 +15,11 @@ WATERMARK_DELAY_MS = DAY_MS
 
 
 def epoch_ms_day(ms: Column) -> Column:
-    """UTC calendar day of an epoch-millisecond value, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+    """UTC calendar day of an epoch-millisecond value, independent of the session zone.
+
+    Values beyond the date range give a null day instead of failing the job.
+    """
+    return F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).try_cast("int"))
 
 
 def timestamp_day(ts: Column) -> Column:

@@ -102,7 +102,9 @@ def hourly_event_type_counts(spark: SparkSession, data_dir: str, run_dir: str |
         marked = ev.late_events_marked(timed, initial_max=prev)
         kept = marked.filter(F.col("watermark_ms").isNull() | (F.col("event_time") >= F.col("watermark_ms")))
         typed = kept.withColumn("etype", jr.normalize_type(F.col("event_type"))).filter(F.col("etype").isNotNull())
-        hour = F.timestamp_millis(F.floor(F.col("event_time") / 3_600_000) * 3_600_000)
+        hour_ms = F.floor(F.col("event_time") / 3_600_000) * 3_600_000
+        # times outside the timestamp range get no window rather than failing the batch
+        hour = F.when(F.abs(hour_ms) < F.lit(8_000_000_000_000_000), F.timestamp_millis(hour_ms))
         counts.write(typed.groupBy(hour.alias("window_start"), F.col("etype").alias("event_type")).agg(
             F.count(F.lit(1)).alias("events")), batch_id)
         top = timed.agg(F.max("event_time").alias("m")).first()["m"]

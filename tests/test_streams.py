@@ -8,6 +8,8 @@ import uuid
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as hs
 from pyspark.sql import functions as F
 
 from riverbed.operators import journeys as jr
@@ -157,3 +159,20 @@ def test_word_totals_stream_text_sink(spark):
              lambda s: append_files(s, f"{root}/out", f"{root}/ckpt", fmt="text"))
     got = sorted(r[0] for r in spark.read.text(f"{root}/out").collect())
     assert got == ["(flink,1)", "(flink,2)", "(flink,3)", "(spark,1)", "(spark,2)", "(spark,3)"]
+
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=hs.lists(hs.tuples(hs.integers(0, 2), hs.integers(-3, 3)), min_size=1, max_size=40),
+       pieces=hs.integers(1, 4))
+def test_count_windows_stream_equals_batch_for_any_cut(spark, values, pieces):
+    rows = [(i, f"k{k}", f"s{i}", v) for i, (k, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "seq long, class_name string, student string, score long")
+    feed = Feed(spark, df, pieces, "seq")
+    out, sink = _collect_sink(spark, feed.root)
+    feed.run(lambda s: st.count_windows_stream(s, "class_name", "seq", "score", 3, "student"), sink)
+    got = bag(out.read(spark, "class_name string, window_no bigint, value_sum bigint, first_value string")
+              .select("class_name", "window_no", "value_sum", "first_value").collect())
+    want = bag(od.count_windows(df, "class_name", "seq", "score", 3, ["student"], width=5)
+               .select("class_name", "window_no", "value_sum", "student").collect())
+    assert got == want
