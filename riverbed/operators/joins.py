@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task.
@@ -31,12 +31,14 @@ def one_per_key(dim: DataFrame, key: str, value: str, order: str | None = None)
 
 
 def fill_join(left: DataFrame, right: DataFrame, on, how: str) -> DataFrame:
-    """Outer join that adds ``_l`` and ``_r`` flags telling which sides are present."""
-    return left.withColumn("_l", F.lit(True)).join(right.withColumn("_r", F.lit(True)), on, how).select(
-        "*"
-    ).withColumn("_l", F.coalesce(F.col("_l"), F.lit(False))).withColumn("_r", F.coalesce(F.col("_r"), F.lit(False)))
+    """Outer join that adds ``_l`` and ``_r`` flags telling which sides are present.
+
+    A missing side is told apart from a present side whose values are null.
+    """
+    joined = left.withColumn("_l", F.lit(True)).join(right.withColumn("_r", F.lit(True)), on, how)
+    return joined.withColumn("_l", F.coalesce(F.col("_l"), F.lit(False))).withColumn("_r", F.coalesce(F.col("_r"), F.lit(False)))
 
 
-def text_or_fill(present, value) -> F.Column:
+def text_or_fill(present: Column, value: Column) -> Column:
     """``value`` where its side is present, else the text ``'null'``."""
     return F.when(present, value).otherwise(F.lit(FILL))

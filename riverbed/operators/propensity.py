@@ -68,9 +68,9 @@ class PropensityModel:
         return scored.withColumn("score", vector_to_array(F.col("probability"))[1])
 
     def save(self, path: str) -> None:
-        self.regression.write().overwrite().save(f"{path}/regression")
+        self.regression.write().save(f"{path}/regression")
         for name, table in self.encodings.items():
-            table.write.mode("overwrite").parquet(f"{path}/encodings/{name}")
+            table.write.parquet(f"{path}/encodings/{name}")
 
 
 def _logit(p):

@@ -13,7 +13,7 @@ a partial ``max_by`` aggregation, so a hot address is reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.rowkeys import row_key_or_fail

@@ -84,7 +84,7 @@ def event_quality_report(spark: SparkSession, data_dir: str, quarantine_path: st
     """Rows breaking each data rule; the offending rows go to a quarantine table."""
     flags = ev.quality_flags(_events(spark, data_dir))
     target = quarantine_path or scratch_path(spark, "event_quality_quarantine")
-    ev.quality_quarantine(flags).write.mode("overwrite").parquet(target)
+    ev.quality_quarantine(flags).write.parquet(target)
     return ev.quality_report_from_quarantine(spark.read.parquet(target))
 
 
@@ -303,8 +303,8 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str, train_days: in
     target = model_path or scratch_path(spark, "purchase_propensity_model")
     model.save(target)
     scored = model.score(holdout).select("event_offset", "label", "score")
-    scored.write.mode("overwrite").parquet(f"{target}/scores")
+    scored.write.parquet(f"{target}/scores")
     saved = spark.read.parquet(f"{target}/scores")
     auc = pm.area_under_roc(saved)
-    spark.createDataFrame([(auc,)], "holdout_auc double").write.mode("overwrite").parquet(f"{target}/report")
+    spark.createDataFrame([(auc,)], "holdout_auc double").write.parquet(f"{target}/report")
     return saved.select("event_offset", "score")

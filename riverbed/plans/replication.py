@@ -31,7 +31,7 @@ def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_topic_decode(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Typed change rows, one per data entry; undecodable messages go to a quarantine."""
     good, bad = split_valid(_messages(spark, data_dir))
-    bad.write.mode("overwrite").parquet(quarantine_path or scratch_path(spark, "change_quarantine"))
+    bad.write.parquet(quarantine_path or scratch_path(spark, "change_quarantine"))
     rows = explode_change_rows(decode_changes(good), outer=True)
     return rows.select("msg_offset", F.col("pos").cast("int").alias("pos"), "database", "table_name", "type", "is_ddl", "row_image")
 

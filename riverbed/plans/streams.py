@@ -3,8 +3,8 @@
 Every job keeps its checkpoint and output under one run folder (a fresh one
 under ``spark.checkpoint.dir`` unless ``run_dir`` is given). Calling a job
 again with the same ``run_dir`` resumes from the checkpoint: consumed input
-is not read again and keyed state carries on. Sinks write one folder per
-micro-batch id, so a replayed micro-batch replaces its earlier output.
+is not read again and keyed state carries on. Sinks keep one committed
+folder per micro-batch id, so a replayed micro-batch is counted once.
 """
 
 from __future__ import annotations
@@ -259,7 +259,7 @@ def purchase_tracker(spark: SparkSession, data_dir: str, run_dir: str | None = N
 def exactly_once_topic_results(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The output topic of the tracker: one JSON message per result, whatever the replays.
 
-    Each micro-batch's results replace that batch id's folder, so a batch
+    Each micro-batch's results are kept once per batch id, so a batch
     retried after a failure, or re-run after a restart, is published once.
     """
     topic = run_purchase_tracker(spark, data_dir, run_dir)

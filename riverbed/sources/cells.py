@@ -2,7 +2,7 @@
 
 A write is ``(target, row_key, family, qualifier, value, version)``; a row
 delete is a tombstone ``(target, row_key, version)``. Both are appended, one
-folder per write batch, so replaying a batch replaces it. The current table
+folder per write batch, and a replayed batch is counted once. The current table
 is the last write per cell address, minus cells whose row was deleted by a
 later tombstone. Versions must order all writes and deletes of one address;
 here they are ``(offset, position)`` pairs, with snapshot writes lowest.

@@ -1,7 +1,7 @@
 """Keyed lists fed by a stream: one list per key, newest entry first, duplicates kept.
 
 Each micro-batch's pushes are stored with their arrival order under the
-batch id, so a replayed batch replaces itself and the lists are unchanged.
+batch id, and a replayed batch is counted once, so the lists are unchanged.
 A list's positions are computed when it is read: 0 for the latest push.
 """
 

@@ -1,13 +1,15 @@
 """Running streams to completion and writing replay-safe micro-batch output.
 
 ``foreachBatch`` is at-least-once: after a failure Spark may hand the same
-micro-batch id to the sink again. :class:`BatchFolder` writes each batch id
-to its own sub-folder with overwrite, so a replay replaces the earlier
-attempt instead of adding to it, and readers see every batch exactly once.
+micro-batch id to the sink again. :class:`BatchFolder` keeps every batch id
+in its own sub-folder and counts only one committed attempt per batch id,
+so a replay adds nothing and readers see every batch exactly once. Nothing
+is overwritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,25 +18,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class BatchFolder:
-    """A table kept as one sub-folder per micro-batch id."""
+    """A table kept as one sub-folder per micro-batch id; nothing is ever removed.
+
+    Each write attempt goes to a fresh ``batch_id=N/attempt=...`` folder. A
+    batch id that already has a committed attempt (one with Spark's
+    ``_SUCCESS`` marker) is not written again, and readers take exactly one
+    committed attempt per batch id, so a replayed micro-batch counts once.
+    """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
+    def _committed(self, spark: SparkSession) -> dict[int, str]:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        root = hadoop.Path(self.path)
+        fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        found: dict[int, str] = {}
+        if not fs.exists(root):
+            return found
+        for batch in fs.listStatus(root):
+            name = batch.getPath().getName()
+            if not name.startswith("batch_id="):
+                continue
+            attempts = sorted(
+                a.getPath().getName() for a in fs.listStatus(batch.getPath())
+                if a.getPath().getName().startswith("attempt=") and fs.exists(hadoop.Path(a.getPath(), "_SUCCESS"))
+            )
+            if attempts:
+                found[int(name.split("=", 1)[1])] = attempts[0]
+        return found
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        if batch_id in self._committed(df.sparkSession):
+            return
+        df.write.parquet(f"{self.path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession, schema: str | None = None, before: int | None = None) -> DataFrame:
-        """All written batches (with a ``batch_id`` column), optionally only those before a batch id."""
-        try:
-            df = spark.read.option("basePath", self.path).parquet(self.path)
-        except Exception:
+        """All committed batches (with a ``batch_id`` column), optionally only those before a batch id."""
+        chosen = sorted((b, a) for b, a in self._committed(spark).items() if before is None or b < before)
+        if not chosen:
             if schema is None:
-                raise
-            return spark.createDataFrame([], schema + ", batch_id long")
-        if before is not None:
-            df = df.filter(F.col("batch_id") < before)
-        return df
+                raise FileNotFoundError(f"no committed batches under {self.path}")
+            return spark.createDataFrame([], schema + ", batch_id bigint")
+        paths = [f"{self.path}/batch_id={b}/{a}" for b, a in chosen]
+        df = spark.read.option("basePath", self.path).parquet(*paths)
+        return df.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

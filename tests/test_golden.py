@@ -279,3 +279,48 @@ def test_cell_table_last_write_wins_and_deletes_are_versioned(spark):
     table.put(spark.createDataFrame([("t", "r2", "F", "C", "new", (4, 0))], schema), 2)
     got = bag(table.current(spark).select("row_key", "qualifier", "value").collect())
     assert got == [("r1", "A", "3"), ("r1", "B", "x"), ("r2", "C", "new")]
+
+
+def _topic(spark, values):
+    return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_offset long, value string")
+
+
+def test_decode_events_reads_time_as_integer_or_integer_text(spark):
+    from riverbed.sources.topics import decode_events
+    # made-up messages for the test, including broken ones
+    msgs = _topic(spark, [
+        '{"userId":"10","channel":"APP","eventType":"PURCHASE","eventTime":"1772409863929","data":{"productId":101,"price":246.0,"amount":2}}',
+        '{"userId":"11","channel":null,"eventType":"VIEW_PRODUCT","eventTime":1772409863930,"data":{"productId":102}}',
+        '{"userId":"12","eventType":"x","eventTime":"soon","ua":"' + "a" * 5000 + '"}',
+        '{"userId":"13","eventTime":1.5}', '[1,2]', '', None, '{"userId":"14","eventTime":"12', 'null',
+    ])
+    got = bag(decode_events(msgs).select("msg_offset", "userId", "channel", "eventTime", "productId", "price", "amount").collect())
+    assert got == [(0, "10", "APP", 1772409863929, 101, 246.0, 2), (1, "11", None, 1772409863930, 102, None, None),
+                   (2, "12", None, None, None, None, None), (3, "13", None, None, None, None, None)]
+
+
+def test_decode_orders_rounds_money_half_up_and_nulls_wrong_kinds(spark):
+    from riverbed.sources.topics import decode_orders
+    msgs = _topic(spark, [
+        '{"orderNo":"a","userId":10001,"goodId":3,"goodsMoney":"123.455","realTotalMoney":1.005,"payFrom":3,"province":"4"}',
+        '{"orderNo":"b","userId":"10002","goodsMoney":12,"province":35}',
+    ])
+    got = bag(decode_orders(msgs).select("order_no", "user_id", "good_id", "goods_money", "real_total_money", "pay_from",
+                                         "province_code").collect())
+    import decimal
+    assert got == [("a", 10001, 3, decimal.Decimal("123.46"), decimal.Decimal("1.01"), 3, None),
+                   ("b", None, None, decimal.Decimal("12.00"), None, None, 35)]
+
+
+def test_decode_rules_and_encode_results(spark):
+    from riverbed.sources.topics import decode_rules, encode_json
+    rules = decode_rules(_topic(spark, ['{"channel":"APP","registerDate":"2018-01-01","historyPurchaseTimes":0,'
+                                         '"maxPurchasePathLength":3}', 'oops']))
+    assert [tuple(r) for r in rules.select("channel", "register_date", "history_purchase_times",
+                                           "max_purchase_path_length").collect()] == [("APP", "2018-01-01", 0, 3)]
+    results = spark.createDataFrame([("u1", "APP", 4, {"PURCHASE": 1, "VIEW_PRODUCT": 3})],
+                                    "userId string, channel string, purchasePathLength int, eventTypeCounts map<string,int>")
+    value = encode_json(results, ["userId", "channel", "purchasePathLength", "eventTypeCounts"]).first()[0]
+    import json
+    assert json.loads(value) == {"userId": "u1", "channel": "APP", "purchasePathLength": 4,
+                                 "eventTypeCounts": {"PURCHASE": 1, "VIEW_PRODUCT": 3}}

@@ -69,7 +69,8 @@ def test_list_replay_leaves_lists_unchanged(spark, sf001):
     store = BatchFolder(f"{run}/lists")
     batch = store.read(spark).filter(F.col("batch_id") == 0).drop("batch_id")
     batch = spark.createDataFrame(batch.collect(), batch.schema)
-    store.write(batch, 0)  # the same micro-batch written again, as after a retry
+    store.write(batch, 0)  # the same micro-batch handed to the sink again, as after a retry
+    assert len(store._committed(spark)) >= 1
     again = bag(streams.line_list_sink(spark, sf001, run_dir=run).collect())
     assert first == again
 
