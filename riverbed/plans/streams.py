@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.functions.parsing import plain_long
 from riverbed.functions.text import split_words_lower
 from riverbed.operators import events as ev
 from riverbed.operators import journeys as jr
@@ -23,13 +24,11 @@ from riverbed.plans.clickstream import paths_cte
 from riverbed.session import scratch_path
 from riverbed.sources.cells import CellTable
 from riverbed.sources.tables import read_table, stream_table
-from riverbed.functions.parsing import plain_long
 from riverbed.sources.topics import EVENT_MESSAGE_SCHEMA, decode_changes, decode_events, decode_orders, is_json_object
 from riverbed.streaming import state as st
 from riverbed.streaming.runner import BatchFolder, append_files, for_each_batch, run_to_end
 
 TRACKER_FIELDS = ["userId", "channel", "purchasePathLength", "eventTypeCounts"]
-_ORDERS_CTE = orders_plan._ORDERS_CTE
 
 
 def _run_dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
@@ -374,7 +373,7 @@ FROM w WHERE (wm IS NULL OR event_time >= wm) AND event_type IS NOT NULL
 GROUP BY 1, 2
 """
 
-PROVINCE_REVENUE_HOURLY_SQL = _ORDERS_CTE + """
+PROVINCE_REVENUE_HOURLY_SQL = orders_plan.ORDERS_CTE + """
 SELECT to_timestamp(CAST(floor(epoch_us(kafka_ts) / 3600000000) AS BIGINT) * 3600) AS window_start, province,
        count(*) AS orders, CAST(sum(real_total_money) AS DECIMAL(22, 2)) AS revenue
 FROM d GROUP BY 1, 2
