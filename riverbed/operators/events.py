@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from riverbed.operators.journeys import EVENT_TYPES, normalize_type
 from riverbed.operators.ordered import trailing_watermark
 
-# Columns that make two user events copies of each other.
-COPY_COLUMNS = ["user_id", "channel", "event_type", "event_time", "product"]
+# Columns that make two user events copies of each other; the product is
+# compared field by field, so a missing product equals one with no fields set.
+COPY_COLUMNS = ["user_id", "channel", "event_type", "event_time", "product.product_id", "product.price", "product.amount"]
 DAY_MS = 86_400_000
 WATERMARK_DELAY_MS = DAY_MS
 
@@ -36,11 +37,13 @@ def first_arrivals(events: DataFrame, copy_cols: list[str] = COPY_COLUMNS, offse
     ``min_by`` and the aggregate stays hash-based.
     """
     cols = events.columns
-    rest = [c for c in cols if c not in copy_cols and c != offset]
+    keys = [F.col(c).alias(f"_k{i}") for i, c in enumerate(copy_cols)]
+    kept = {c.split(".")[0] for c in copy_cols if "." not in c}
+    rest = [c for c in cols if c not in kept and c != offset]
     return (
-        events.groupBy(*copy_cols)
+        events.groupBy(*keys)
         .agg(F.min(offset).alias(offset), *[F.min_by(c, offset).alias(c) for c in rest])
-        .select(*cols)
+        .select(*[F.col(f"_k{copy_cols.index(c)}").alias(c) if c in kept else F.col(c) for c in cols])
     )
 
 

@@ -215,7 +215,8 @@ FROM alerts GROUP BY rule_offset, channel, max_length
 
 EVENT_DEDUP_REDELIVERED_SQL = """
 SELECT event_offset, topic_partition, user_id, channel, event_type, event_time, product, received_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id, channel, event_type, event_time, product
+  SELECT *, row_number() OVER (PARTITION BY user_id, channel, event_type, event_time,
+                                            product.product_id, product.price, product.amount
                                ORDER BY event_offset) AS rn
   FROM user_events) WHERE rn = 1
 """
@@ -293,10 +294,11 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str, train_days: in
     from riverbed.operators import propensity as pm
 
     rows = pm.labelled_rows(_events(spark, data_dir))
-    start = rows.agg(F.min("received_at")).first()[0]
-    if start is None:
+    start_us = rows.agg(F.min(F.unix_micros("received_at"))).first()[0]
+    if start_us is None:
         return spark.createDataFrame([], "event_offset bigint, score double")
-    split = F.date_trunc("day", F.lit(start)) + F.make_interval(days=F.lit(train_days))
+    day_us = 86_400_000_000
+    split = F.timestamp_micros(F.lit((start_us // day_us + train_days) * day_us))
     train = rows.filter(F.col("received_at") < split)
     holdout = rows.filter(F.col("received_at") >= split)
     model = pm.fit(train)

@@ -324,3 +324,16 @@ def test_decode_rules_and_encode_results(spark):
     import json
     assert json.loads(value) == {"userId": "u1", "channel": "APP", "purchasePathLength": 4,
                                  "eventTypeCounts": {"PURCHASE": 1, "VIEW_PRODUCT": 3}}
+
+
+def test_dedup_treats_missing_product_as_product_without_fields(spark):
+    from riverbed.operators.events import first_arrivals
+    schema = ("event_offset long, topic_partition int, user_id string, channel string, event_type string, event_time long, "
+              "product struct<product_id:int,price:double,amount:int>, received_at timestamp")
+    import datetime
+    t = datetime.datetime(2026, 3, 2)
+    rows = [(1, 0, "u", "APP", "VIEW_PRODUCT", 5, None, t), (2, 1, "u", "APP", "VIEW_PRODUCT", 5, (None, None, None), t),
+            (3, 0, None, "APP", "VIEW_PRODUCT", 5, (7, None, None), t), (4, 2, None, "APP", "VIEW_PRODUCT", 5, (7, None, None), t),
+            (5, 0, "u", "app", "VIEW_PRODUCT", 5, None, t)]
+    got = sorted(r["event_offset"] for r in first_arrivals(spark.createDataFrame(rows, schema)).collect())
+    assert got == [1, 3, 5]
