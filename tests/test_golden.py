@@ -23,22 +23,22 @@ def test_split_spaces_keeps_inner_and_leading_empties(spark):
 
 
 def test_split_words_lower_uses_ascii_word_class(spark):
-    df = spark.createDataFrame([("Flink, flink!",), ("",), ("!!",), (",a café",)], "line string")
+    df = spark.createDataFrame([("River, river!",), ("",), ("!!",), (",a café",)], "line string")
     got = [r[0] for r in df.select(split_words_lower(F.col("line"))).collect()]
-    assert got == [["flink", "flink"], [""], [], ["", "a", "caf"]]
+    assert got == [["river", "river"], [""], [], ["", "a", "caf"]]
 
 
 def test_batch_word_count_example(spark):
-    lines = spark.createDataFrame([("flink flink flink",), ("spark spark spark",), (None,)], "line string")
+    lines = spark.createDataFrame([("river river river",), ("spark spark spark",), (None,)], "line string")
     got = bag(word_counts(words(lines, split_spaces(F.col("line")))).collect())
-    assert got == [("flink", 3), ("spark", 3)]
+    assert got == [("river", 3), ("spark", 3)]
 
 
 def test_running_word_totals_emit_every_total(spark):
-    lines = spark.createDataFrame([("flink flink flink",), ("Spark Spark Spark",)], "line string")
+    lines = spark.createDataFrame([("river river river",), ("Spark Spark Spark",)], "line string")
     counts = word_counts(words(lines, split_words_lower(F.col("line"))))
     got = bag(running_word_totals(counts, chunk=2).collect())
-    assert got == [("flink", 1), ("flink", 2), ("flink", 3), ("spark", 1), ("spark", 2), ("spark", 3)]
+    assert got == [("river", 1), ("river", 2), ("river", 3), ("spark", 1), ("spark", 2), ("spark", 3)]
 
 
 SCORES = [(0, "class1", "a", 100), (1, "class1", "b", 78), (2, "class1", "c", 99),

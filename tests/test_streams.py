@@ -150,7 +150,7 @@ def test_purchase_path_stream_equals_batch_when_keys_arrive_in_order(spark, sf00
 
 
 def test_word_totals_stream_text_sink(spark):
-    lines = spark.createDataFrame([(0, "flink flink flink"), (1, "Spark Spark Spark"), (2, None)], "seq long, line string")
+    lines = spark.createDataFrame([(0, "river river river"), (1, "Spark Spark Spark"), (2, None)], "seq long, line string")
     from riverbed.functions.text import split_words_lower
     from riverbed.operators.text import words
     feed = Feed(spark, lines, 2, "seq")
@@ -159,7 +159,7 @@ def test_word_totals_stream_text_sink(spark):
              .select(F.format_string("(%s,%d)", "word", "total").alias("value")),
              lambda s: append_files(s, f"{root}/out", f"{root}/ckpt", fmt="text"))
     got = sorted(r[0] for r in spark.read.text(f"{root}/out").collect())
-    assert got == ["(flink,1)", "(flink,2)", "(flink,3)", "(spark,1)", "(spark,2)", "(spark,3)"]
+    assert got == ["(river,1)", "(river,2)", "(river,3)", "(spark,1)", "(spark,2)", "(spark,3)"]
 
 
 
