@@ -67,10 +67,8 @@ class PropensityModel:
         scored = self.regression.transform(self.encode(rows))
         return scored.withColumn("score", vector_to_array(F.col("probability"))[1])
 
-    def save(self, path: str) -> None:
+    def save_regression(self, path: str) -> None:
         self.regression.write().save(f"{path}/regression")
-        for name, table in self.encodings.items():
-            table.write.parquet(f"{path}/encodings/{name}")
 
 
 def _logit(p):
@@ -78,21 +76,29 @@ def _logit(p):
     return math.log(p / (1 - p))
 
 
-def fit(train: DataFrame) -> PropensityModel:
+def fit(train: DataFrame, path: str) -> PropensityModel:
+    """Learn the encodings and the regression; both are saved under ``path``.
+
+    Encoding tables are written once and read back, so fitting and scoring
+    reuse them without recomputing the aggregations.
+    """
+    spark = train.sparkSession
     totals = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
     prior = (totals["p"] + 1.0) / (totals["n"] + 2.0)
     encodings = {}
     for name in feature_columns():
         stats = train.groupBy(name).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p"))
         rate = (F.col("p") + F.lit(SMOOTHING * prior)) / (F.col("n") + F.lit(SMOOTHING))
-        encodings[name] = stats.select(name, F.log(rate / (1 - rate)).alias(f"{name}_lo"))
+        stats.select(name, F.log(rate / (1 - rate)).alias(f"{name}_lo")).write.parquet(f"{path}/encodings/{name}")
+        encodings[name] = spark.read.parquet(f"{path}/encodings/{name}")
     model = PropensityModel(prior, encodings, None)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=0.001)
     encoded = model.encode(train).select("features", "label").persist()
     try:
         model.regression = lr.fit(encoded)
     finally:
         encoded.unpersist()
+    model.save_regression(path)
     return model
 
 

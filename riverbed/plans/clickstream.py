@@ -301,9 +301,8 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str, train_days: in
     split = F.timestamp_micros(F.lit((start_us // day_us + train_days) * day_us))
     train = rows.filter(F.col("received_at") < split)
     holdout = rows.filter(F.col("received_at") >= split)
-    model = pm.fit(train)
     target = model_path or scratch_path(spark, "purchase_propensity_model")
-    model.save(target)
+    model = pm.fit(train, target)
     scored = model.score(holdout).select("event_offset", "label", "score")
     scored.write.parquet(f"{target}/scores")
     saved = spark.read.parquet(f"{target}/scores")
