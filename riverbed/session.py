@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The streaming jobs run until their input is consumed and then stop; closing
+    # state stores when a micro-batch commits keeps finished queries from holding
+    # state-store threads and memory for the rest of the session.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 
