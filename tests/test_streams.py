@@ -177,3 +177,68 @@ def test_count_windows_stream_equals_batch_for_any_cut(spark, values, pieces):
     want = bag(od.count_windows(df, "class_name", "seq", "score", 3, ["student"], width=5)
                .select("class_name", "window_no", "value_sum", "student").collect())
     assert got == want
+
+
+def test_tracker_applies_a_changed_rule_from_the_next_micro_batch(spark):
+    import datetime
+    import json
+
+    root = _fresh(spark, "tracker_rules")
+    base = datetime.datetime(2026, 3, 2, 12)
+    msg_schema = "msg_offset long, topic_partition int, msg_key string, kafka_ts timestamp, value string"
+    rule_schema = ("rule_offset long, published_at timestamp, channel string, register_date string, "
+                   "history_purchase_times int, max_purchase_path_length int")
+
+    def events(offset0, types):
+        rows = []
+        for i, t in enumerate(types):
+            off = offset0 + i
+            # made-up event messages for the test
+            value = json.dumps({"userId": "u1", "channel": "APP", "eventType": t, "eventTime": str(1_000_000 + off)})
+            rows.append((off, 0, "u1", base + datetime.timedelta(minutes=off), value))
+        return spark.createDataFrame(rows, msg_schema)
+
+    rules_v1 = spark.createDataFrame([(1, base - datetime.timedelta(days=1), "APP", "2018-01-01", 0, 5)], rule_schema)
+    events(0, ["VIEW_PRODUCT", "VIEW_PRODUCT", "PURCHASE"]).write.mode("append").parquet(f"{root}/data/event_messages.parquet")
+    rules_v1.write.mode("append").parquet(f"{root}/data/channel_rules.parquet")
+    run = f"{root}/run"
+    first = streams.purchase_tracker(spark, f"{root}/data", run_dir=run).collect()
+    assert first == []
+
+    rules_v2 = spark.createDataFrame([(2, base + datetime.timedelta(minutes=5), "APP", "2018-01-01", 0, 1)], rule_schema)
+    rules_v2.write.mode("append").parquet(f"{root}/data/channel_rules.parquet")
+    events(10, ["VIEW_PRODUCT", "PURCHASE"]).write.mode("append").parquet(f"{root}/data/event_messages.parquet")
+    second = bag(streams.purchase_tracker(spark, f"{root}/data", run_dir=run).collect())
+    assert second == [("u1", "APP", 2, 2, (("PURCHASE", 1), ("VIEW_PRODUCT", 1)))]
+
+
+def test_sync_rereads_flows_for_each_micro_batch(spark):
+    import datetime
+    import json
+
+    root = _fresh(spark, "sync_flows")
+    base = datetime.datetime(2026, 3, 2, 12)
+    msg_schema = "msg_offset long, topic_partition int, kafka_ts timestamp, value string"
+    flow_schema = ("flow_rev long, polled_at timestamp, flow_id int, mode int, database_name string, table_name string, "
+                   "hbase_table string, family string, uppercase_qualifier boolean, commit_batch int, row_key string, status int")
+
+    def change(offset, minutes, amt):
+        # made-up change messages for the test
+        value = json.dumps({"data": [{"id": "1", "amt": amt}], "database": "shop", "table": "orders", "type": "INSERT"})
+        return (offset, 0, base + datetime.timedelta(minutes=minutes), value)
+
+    def flow(rev, minutes, status):
+        return (rev, base + datetime.timedelta(minutes=minutes), 1, 0, "shop", "orders", "T", "F", True, 10, "id", status)
+
+    data = f"{root}/data"
+    spark.createDataFrame([flow(1, 0, 2)], flow_schema).write.mode("append").parquet(f"{data}/sync_flows.parquet")
+    spark.createDataFrame([change(0, 1, "5")], msg_schema).write.mode("append").parquet(f"{data}/change_messages.parquet")
+    run = f"{root}/run"
+    assert bag(streams.incremental_sync(spark, data, run_dir=run).select("qualifier", "value").collect()) == [("AMT", "5"), ("ID", "1")]
+
+    # a new poll pauses the flow; a later change is dropped, an earlier-arriving one still applies
+    spark.createDataFrame([flow(2, 10, 1)], flow_schema).write.mode("append").parquet(f"{data}/sync_flows.parquet")
+    spark.createDataFrame([change(1, 5, "6"), change(2, 11, "7")], msg_schema).write.mode("append").parquet(
+        f"{data}/change_messages.parquet")
+    got = bag(streams.incremental_sync(spark, data, run_dir=run).select("qualifier", "value").collect())
+    assert got == [("AMT", "6"), ("ID", "1")]
