@@ -72,6 +72,39 @@ def province_revenue_hourly(spark: SparkSession, data_dir: str, run_dir: str | N
         F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
 
 
+def order_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None, jdbc_url: str | None = None,
+                 jdbc_table: str = "orders", batch_size: int = 1000) -> DataFrame:
+    """Stream the order topic into an orders table: decoded, typed, province names filled in.
+
+    With ``jdbc_url`` each micro-batch is appended to ``jdbc_table`` in
+    insert batches of ``batch_size``, writing only the seven order columns so
+    the database fills in the order id and creation time; that append is at
+    least once. Without it the rows go to a Parquet table kept once per
+    micro-batch id, which is returned.
+    """
+    from riverbed.sources import jdbc
+
+    run = _run_dir(spark, "order_ingest", run_dir)
+    labels = broadcast_if_small(one_per_key(read_table(spark, data_dir, "provinces"), "province_code", "province_name"))
+    table = BatchFolder(f"{run}/orders")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        orders = decode_orders(batch)
+        named = orders.join(labels, orders.province_code == labels.province_code, "left").select(
+            *[c for c in orders_plan.ORDER_COLUMNS if c != "province"], F.col("province_name").alias("province"))
+        if jdbc_url:
+            jdbc.append_stream_batch(named, batch_id, jdbc_url, jdbc_table, batch_size)
+        else:
+            table.write(named, batch_id)
+
+    run_to_end(for_each_batch(stream_table(spark, data_dir, "order_messages"), handle, f"{run}/checkpoint"))
+    if jdbc_url:
+        return jdbc.read_table(spark, jdbc_url, jdbc_table)
+    schema = ("order_no string, user_id int, good_id bigint, goods_money decimal(12,2), real_total_money decimal(12,2), "
+              "pay_from int, province string")
+    return table.read(spark, schema).select(*orders_plan.ORDER_COLUMNS)
+
+
 def cdc_change_volume(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming count of change messages per minute, source table and type."""
     from riverbed.plans.replication import change_volume

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riverbed.operators import journeys as jr
 from riverbed.operators import ordered as od
-from riverbed.plans import clickstream, sequences, streams
+from riverbed.plans import clickstream, orders, sequences, streams
 from riverbed.session import checkpoint_root
 from riverbed.streaming import state as st
 from riverbed.streaming.runner import BatchFolder, append_files, for_each_batch, run_to_end
@@ -40,6 +40,7 @@ def _fresh(spark, name):
     (streams.purchase_tracker, streams.PURCHASE_TRACKER_SQL),
     (streams.hourly_event_type_counts, streams.HOURLY_EVENT_TYPE_COUNTS_SQL),
     (streams.province_revenue_hourly, streams.PROVINCE_REVENUE_HOURLY_SQL),
+    (streams.order_ingest, orders.ORDER_INGEST_SQL),
     (streams.text_topic_publish, streams.TEXT_TOPIC_PUBLISH_SQL),
     (streams.windowed_word_count, sequences.WINDOWED_WORD_COUNT_SQL),
     (streams.streaming_word_count, sequences.STREAMING_WORD_COUNT_SQL),
