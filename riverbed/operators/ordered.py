@@ -25,10 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Fixed bucket widths (order values per bucket), used when a width is given.
-SEQ_BUCKET = 1 << 16
-UNKEYED_BUCKET = 1 << 20
-TIME_BUCKET_MS = 10 * 60 * 1000
 # Rows per bucket aimed at when the width is derived from the data.
 TARGET_BUCKET_ROWS = 1_000_000
 
@@ -36,9 +32,10 @@ TARGET_BUCKET_ROWS = 1_000_000
 def auto_width(df: DataFrame, order_col: str, target_rows: int | None = None) -> int:
     """A bucket width giving about ``target_rows`` rows per bucket over the whole input.
 
-    The average is over all keys together, so a single key holding every
-    row still gets at most about ``target_rows`` rows per bucket. One small
-    aggregate pass over the order column.
+    The average is over all keys together, so even a key holding every row
+    gets about ``target_rows`` rows per bucket on average (bursts of one key
+    within a short order range can exceed it). One small aggregate pass over
+    the order column.
     """
     target_rows = target_rows or TARGET_BUCKET_ROWS
     row = df.agg(F.count(order_col).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
@@ -126,6 +123,8 @@ def count_windows(
     ``value_sum``, and for each of ``first_cols`` the value of the window's
     first row. An incomplete last window gives nothing.
     """
+    if n < 1:
+        raise ValueError(f"window size must be at least 1, got {n}")
     numbered = row_numbers(df, [key], order_col, width)
     window_no = (F.floor((F.col("rn") - 1) / n) + 1).cast("bigint")
     firsts = [F.min_by(c, order_col).alias(c) for c in (first_cols or [])]
