@@ -133,14 +133,17 @@ def rule_intervals(rules: DataFrame, channel: str = "channel", published: str =
     )
 
 
-def rule_in_force(paths: DataFrame, intervals: DataFrame, channel: str, at: str) -> DataFrame:
-    """Attach the rule version in force at time ``at`` for each path's channel."""
+def rule_in_force(paths: DataFrame, intervals: DataFrame, channel: str, at: str, how: str = "inner") -> DataFrame:
+    """Attach the rule version in force at time ``at`` for each path's channel.
+
+    With ``how="left"`` paths without a rule in force are kept with null rule columns.
+    """
     cond = (
         (F.col(channel) == F.col("rule_channel"))
         & (F.col(at) >= F.col("valid_from"))
         & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
     )
-    return paths.join(intervals, cond, "inner").drop("rule_channel", "valid_from", "valid_to")
+    return paths.join(intervals, cond, how).drop("rule_channel", "valid_from", "valid_to")
 
 
 def path_alerts(paths: DataFrame, intervals: DataFrame, channel: str, at: str) -> DataFrame:

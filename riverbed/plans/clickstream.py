@@ -75,6 +75,22 @@ def alerts_per_rule_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: closed paths, and how many closed while a rule was in force.
+
+    Only paths with a rule in force can raise an alert, so this shows how
+    much of each channel's traffic the rule topic actually covers.
+    """
+    paths = closed_paths(spark, data_dir, closing_cols=["received_at"])
+    intervals = jr.rule_intervals(read_table(spark, data_dir, "channel_rules"))
+    ruled = jr.rule_in_force(paths, intervals, "channel", "received_at", how="left")
+    return ruled.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("paths"),
+        F.count("rule_offset").alias("paths_with_rule"),
+        F.sum(F.col("rule_offset").isNull().cast("bigint")).alias("paths_without_rule"),
+    )
+
+
 def event_dedup_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """First arrival of each distinct event content."""
     return ev.first_arrivals(_events(spark, data_dir))

@@ -103,3 +103,13 @@ def test_route_coverage_adds_up(spark, sf001):
     assert sum(r["routed"] for r in cov) == replication.cdc_route(spark, sf001).count()
     from riverbed.sources.topics import decode_changes
     assert sum(r["messages"] for r in cov) == decode_changes(read_table(spark, sf001, "change_messages")).count()
+
+
+def test_rule_coverage_adds_up(spark, sf001):
+    cov = {r["channel"]: r for r in clickstream.rule_coverage(spark, sf001).collect()}
+    paths = clickstream.purchase_paths(spark, sf001).groupBy("channel").count().collect()
+    alerts = {r["channel"]: r["count"] for r in clickstream.purchase_path_alerts(spark, sf001).groupBy("channel").count().collect()}
+    assert {r["channel"]: r["count"] for r in paths} == {c: r["paths"] for c, r in cov.items()}
+    for c, r in cov.items():
+        assert r["paths_with_rule"] + r["paths_without_rule"] == r["paths"]
+        assert alerts.get(c, 0) <= r["paths_with_rule"]
