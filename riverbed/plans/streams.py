@@ -184,11 +184,16 @@ def text_topic_publish(spark: SparkSession, data_dir: str, run_dir: str | None =
     return spark.read.parquet(f"{run}/topic")
 
 
-def streaming_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Running total per word occurrence over both text streams, written as '(word,total)' lines."""
+def streaming_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running total per word occurrence over both text streams, written as '(word,total)' lines.
+
+    ``max_files_per_trigger`` bounds a micro-batch, and with it the rows of
+    one word that meet in one task.
+    """
     run = _run_dir(spark, "streaming_word_count", run_dir)
-    a = stream_table(spark, data_dir, "text_lines").filter(F.col("stream") == "a")
-    b = stream_table(spark, data_dir, "text_lines").filter(F.col("stream") == "b")
+    a = stream_table(spark, data_dir, "text_lines", max_files_per_trigger).filter(F.col("stream") == "a")
+    b = stream_table(spark, data_dir, "text_lines", max_files_per_trigger).filter(F.col("stream") == "b")
     merged = a.unionByName(b)
     totals = st.word_totals_stream(tx.words(merged, split_words_lower(F.col("line"))))
     lines = totals.select(F.format_string("(%s,%d)", "word", "total").alias("value"))
@@ -223,8 +228,8 @@ def line_list_sink(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     return store.lists(spark)
 
 
-def _tracker_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "event_messages")
+def _tracker_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_table(spark, data_dir, "event_messages", max_files_per_trigger)
 
 
 def tracker_marked(messages: DataFrame) -> DataFrame:
@@ -243,7 +248,8 @@ def tracker_marked(messages: DataFrame) -> DataFrame:
     )
 
 
-def run_purchase_tracker(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> BatchFolder:
+def run_purchase_tracker(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> BatchFolder:
     """Evaluated purchase paths longer than their channel rule, published as JSON.
 
     Two streams: the rule topic is appended to a rule table, and the event
@@ -251,13 +257,15 @@ def run_purchase_tracker(spark: SparkSession, data_dir: str, run_dir: str | None
     table, so a rule change applies from the next micro-batch on, and the
     rule in force at the closing purchase's arrival decides. Results are
     published to the output folder once per micro-batch id.
+    ``max_files_per_trigger`` bounds a micro-batch, and with it the events
+    of one user that meet in one task.
     """
     run = _run_dir(spark, "purchase_tracker", run_dir)
     rules = BatchFolder(f"{run}/rules")
     rule_stream = stream_table(spark, data_dir, "channel_rules")
     run_to_end(for_each_batch(rule_stream, lambda df, bid: rules.write(df, bid), f"{run}/checkpoint_rules"))
 
-    marked = tracker_marked(_tracker_events(spark, data_dir))
+    marked = tracker_marked(_tracker_events(spark, data_dir, max_files_per_trigger))
     events = marked.filter(F.col("valid") & F.col("etype").isin(jr.EVENT_TYPES))
     paths = st.purchase_paths_stream(events, "userId", "channel", "etype", "eventTime", "msg_offset", "kafka_ts")
     topic = BatchFolder(f"{run}/topic")

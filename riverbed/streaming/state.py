@@ -35,6 +35,8 @@ def _rows(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
 
 def count_windows_stream(stream: DataFrame, key: str, order: str, value: str, n: int, first: str | None = None) -> DataFrame:
     """Complete count windows per key: key, window_no, value_sum and the first row's ``first``."""
+    if n < 1:
+        raise ValueError(f"window size must be at least 1, got {n}")
     first_type = dict(stream.dtypes).get(first, "string") if first else "string"
     out_schema = f"{key} {dict(stream.dtypes)[key]}, window_no bigint, value_sum bigint, first_value {first_type}"
     state_schema = f"done bigint, cnt bigint, total bigint, first_value {first_type}"
