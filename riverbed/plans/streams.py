@@ -279,7 +279,9 @@ def run_purchase_tracker(spark: SparkSession, data_dir: str, run_dir: str | None
         alerts = jr.path_alerts(shaped, intervals, "channel", "closed_at")
         results = alerts.select("userId", "channel", "path_no",
                                 F.col("purchase_path_length").alias("purchasePathLength"), "eventTypeCounts")
-        topic.write(results.withColumn("value", F.to_json(F.struct(*TRACKER_FIELDS))), batch_id)
+        # A result's key names its path, so a consumer of an at-least-once broker topic can drop repeats.
+        keyed = results.withColumn("key", F.concat_ws("|", "userId", "channel", F.col("path_no").cast("string")))
+        topic.write(keyed.withColumn("value", F.to_json(F.struct(*TRACKER_FIELDS))), batch_id)
 
     invalid = marked.filter(~F.col("valid")).select("msg_offset", "topic_partition", "kafka_ts", "value")
     run_to_end(append_files(invalid, f"{run}/quarantine", f"{run}/checkpoint_quarantine"))
@@ -287,7 +289,8 @@ def run_purchase_tracker(spark: SparkSession, data_dir: str, run_dir: str | None
     return topic
 
 
-TRACKER_SCHEMA = "userId string, channel string, path_no int, purchasePathLength int, eventTypeCounts map<string,int>, value string"
+TRACKER_SCHEMA = ("userId string, channel string, path_no int, purchasePathLength int, eventTypeCounts map<string,int>, "
+                  "key string, value string")
 
 
 def purchase_tracker(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -303,7 +306,7 @@ def exactly_once_topic_results(spark: SparkSession, data_dir: str, run_dir: str
     retried after a failure, or re-run after a restart, is published once.
     """
     topic = run_purchase_tracker(spark, data_dir, run_dir)
-    return topic.read(spark, TRACKER_SCHEMA).select("batch_id", "value")
+    return topic.read(spark, TRACKER_SCHEMA).select("batch_id", "key", "value")
 
 
 def processing_time_window_sum(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
