@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbed.operators.ordered import Prefix, auto_width, bucket_of, prefix_over
+from riverbed.operators.ordered import Prefix, bucket_of, prefix_over, with_key_buckets
 
 # The event types a path counts.
 EVENT_TYPES = ["VIEW_PRODUCT", "ADD_TO_CART", "REMOVE_FROM_CART", "PURCHASE"]
@@ -42,13 +42,17 @@ def number_paths(events: DataFrame, user: str, channel: str, time: str, offset:
                  width_ms: int | None = None) -> DataFrame:
     """Adds ``path_no``: 1 + purchases before the event in (time, offset) order.
 
-    Buckets are ranges of event time; by default their width is derived
-    from the data so that a bucket holds about a million events.
+    Buckets are ranges of event time; by default only (user, channel) keys
+    with more than about a million events are cut, each into ranges of
+    about a million events.
     """
-    width_ms = width_ms or auto_width(events, time)
+    if width_ms:
+        events = events.withColumn("_bucket", bucket_of(F.col(time), width_ms))
+    else:
+        events = with_key_buckets(events, [user, channel], time)
     is_purchase = (F.col("etype") == PURCHASE).cast("int")
     numbered = prefix_over(
-        events, [user, channel], [F.col(time), F.col(offset)], bucket_of(F.col(time), width_ms),
+        events, [user, channel], [F.col(time), F.col(offset)], F.col("_bucket"),
         [Prefix("_purchases_before", is_purchase, inclusive=False)],
     )
     return numbered.withColumn("path_no", (F.col("_purchases_before") + 1).cast("int")).drop("_purchases_before")

@@ -59,6 +59,37 @@ def bucket_of(order_value: Column, width: int) -> Column:
     return F.floor(order_value / F.lit(width)).cast("bigint")
 
 
+def with_key_buckets(df: DataFrame, keys: list[str], order_col: str, target_rows: int | None = None,
+                     descending: bool = False) -> DataFrame:
+    """Add ``_bucket``: ranges of ``order_col`` holding about ``target_rows`` rows of one key.
+
+    Keys with at most ``target_rows`` rows keep a single bucket, so the
+    per-bucket total table stays about one row per key plus a few rows per
+    hot key. Hot keys get their own width from their row count and order
+    span; the table of hot-key widths has at most ``rows / target_rows``
+    rows and is broadcast only after a size check. With no keys the whole
+    input is one key. ``descending`` numbers buckets for a descending order.
+    """
+    target = target_rows or TARGET_BUCKET_ROWS
+    order = F.col(order_col)
+    if not keys:
+        bucket = bucket_of(order, auto_width(df, order_col, target))
+        return df.withColumn("_bucket", -bucket if descending else bucket)
+    from riverbed.operators.joins import broadcast_if_small
+
+    stats = df.groupBy(*keys).agg(F.count(order_col).alias("_n"), F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+    span = F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0
+    hot = stats.filter(F.col("_n") > target).select(
+        *keys, F.greatest(F.lit(1), F.ceil(span * F.lit(float(target)) / F.col("_n"))).cast("bigint").alias("_w"))
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        # written once to the shared checkpoint folder, so both plan branches
+        # and the size check read it instead of aggregating the input again
+        hot = hot.checkpoint()
+    joined = df.join(broadcast_if_small(hot), keys, "left")
+    bucket = F.when(F.col("_w").isNull(), F.lit(0)).otherwise(F.floor(order / F.col("_w"))).cast("bigint")
+    return joined.withColumn("_bucket", -bucket if descending else bucket).drop("_w")
+
+
 def prefix_over(
     df: DataFrame,
     keys: list[str],
@@ -104,8 +135,8 @@ def prefix_over(
 
 def row_numbers(df: DataFrame, keys: list[str], order_col: str, width: int | None = None, name: str = "rn") -> DataFrame:
     """1-based position of each row in ``order_col`` order within ``keys``."""
-    width = width or auto_width(df, order_col)
-    return prefix_over(df, keys, [F.col(order_col)], bucket_of(F.col(order_col), width), [Prefix(name, F.lit(1))])
+    df = df.withColumn("_bucket", bucket_of(F.col(order_col), width)) if width else with_key_buckets(df, keys, order_col)
+    return prefix_over(df, keys, [F.col(order_col)], F.col("_bucket"), [Prefix(name, F.lit(1))])
 
 
 def count_windows(
@@ -139,8 +170,8 @@ def count_windows(
 
 def running_totals(df: DataFrame, key: str, order_col: str, value_col: str, width: int | None = None) -> DataFrame:
     """The running total of ``value_col`` after each row, per key in order."""
-    width = width or auto_width(df, order_col)
-    out = prefix_over(df, [key], [F.col(order_col)], bucket_of(F.col(order_col), width), [Prefix("total", F.col(value_col))])
+    df = df.withColumn("_bucket", bucket_of(F.col(order_col), width)) if width else with_key_buckets(df, [key], order_col)
+    out = prefix_over(df, [key], [F.col(order_col)], F.col("_bucket"), [Prefix("total", F.col(value_col))])
     return out.withColumn("total", F.col("total").cast("bigint"))
 
 
@@ -159,10 +190,10 @@ def delimiter_segments(
     One row per segment: keys, ``closing_seq``, ``size`` and ``text`` (each
     value in decimal followed by one space, in order).
     """
-    width = width or auto_width(df, order_col)
+    df = df.withColumn("_bucket", bucket_of(F.col(order_col), width)) if width else with_key_buckets(df, keys, order_col)
     is_delim = (F.col(value_col) == delimiter).cast("int")
     marked = df.withColumn("_d", is_delim)
-    counted = prefix_over(marked, keys, [F.col(order_col)], bucket_of(F.col(order_col), width), [Prefix("_c", F.col("_d"))],
+    counted = prefix_over(marked, keys, [F.col(order_col)], F.col("_bucket"), [Prefix("_c", F.col("_d"))],
                           key_totals=True)
     # Rows after a key's last delimiter form its open tail; they are dropped
     # before any values are gathered, so an endless open segment costs nothing.
@@ -183,9 +214,12 @@ def delimiter_segments(
 
 def list_positions(df: DataFrame, keys: list[str], order_col: str, width: int | None = None) -> DataFrame:
     """Position in a newest-first list: 0 for the largest ``order_col`` of each key."""
-    width = width or auto_width(df, order_col)
     order = F.col(order_col)
-    out = prefix_over(df, keys, [order.desc()], -bucket_of(order, width), [Prefix("position", F.lit(1))])
+    if width:
+        df = df.withColumn("_bucket", -bucket_of(order, width))
+    else:
+        df = with_key_buckets(df, keys, order_col, descending=True)
+    out = prefix_over(df, keys, [order.desc()], F.col("_bucket"), [Prefix("position", F.lit(1))])
     return out.withColumn("position", (F.col("position") - 1).cast("bigint"))
 
 
