@@ -337,3 +337,17 @@ def test_dedup_treats_missing_product_as_product_without_fields(spark):
             (5, 0, "u", "app", "VIEW_PRODUCT", 5, None, t)]
     got = sorted(r["event_offset"] for r in first_arrivals(spark.createDataFrame(rows, schema)).collect())
     assert got == [1, 3, 5]
+
+
+def test_key_buckets_split_only_hot_keys(spark):
+    rows = [(i, "hot") for i in range(0, 400)] + [(i, f"cold{i % 7}") for i in range(400, 435)]
+    df = spark.createDataFrame(rows, "seq long, key string")
+    out = od.with_key_buckets(df, ["key"], "seq", target_rows=50).toPandas()
+    cold = out[out["key"] != "hot"]
+    assert set(cold["_bucket"]) == {0}
+    hot = out[out["key"] == "hot"].sort_values("seq")
+    sizes = hot.groupby("_bucket").size()
+    assert len(sizes) >= 6 and sizes.max() <= 60
+    assert hot["_bucket"].is_monotonic_increasing
+    desc = od.with_key_buckets(df, ["key"], "seq", target_rows=50, descending=True).toPandas()
+    assert desc[desc["key"] == "hot"].sort_values("seq", ascending=False)["_bucket"].is_monotonic_increasing
