@@ -424,3 +424,57 @@ FROM d GROUP BY 1, 2
 """
 
 TEXT_TOPIC_PUBLISH_SQL = "SELECT line AS value FROM text_lines WHERE line IS NOT NULL"
+
+
+def _stateful_to_files(spark: SparkSession, job: str, run_dir: str | None, results: DataFrame) -> DataFrame:
+    run = _run_dir(spark, job, run_dir)
+    run_to_end(append_files(results, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.schema(results.schema).parquet(f"{run}/out")
+
+
+def count_window_reduce_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                               n: int = 2, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming count windows of class scores; partial windows wait in state across micro-batches."""
+    scores = stream_table(spark, data_dir, "class_scores", max_files_per_trigger).filter(F.col("score").isNotNull())
+    out = st.count_windows_stream(scores, "class_name", "seq", "score", n, "student")
+    out = out.select("class_name", "window_no", F.col("first_value").alias("student"), F.col("value_sum").alias("score_sum"))
+    return _stateful_to_files(spark, "count_window_reduce", run_dir, out)
+
+
+def keyed_avg_every_n_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                             n: int = 3, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming integer mean of every n values per key; count and sum wait in state."""
+    rows = stream_table(spark, data_dir, "keyed_values", max_files_per_trigger).filter(
+        F.col("key").isNotNull() & F.col("value").isNotNull())
+    out = st.count_windows_stream(rows, "key", "seq", "value", n)
+    out = out.select("key", F.col("window_no").alias("group_no"), F.expr(f"value_sum div {n}").cast("bigint").alias("avg_value"))
+    return _stateful_to_files(spark, "keyed_avg_every_n", run_dir, out)
+
+
+def running_sum_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming running total per key, one output row per input row."""
+    rows = stream_table(spark, data_dir, "keyed_values", max_files_per_trigger).filter(
+        F.col("key").isNotNull() & F.col("value").isNotNull())
+    return _stateful_to_files(spark, "running_sum", run_dir, st.running_totals_stream(rows, "key", "seq", "value"))
+
+
+def delimiter_segments_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, keyed: bool = False,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming delimiter segments; the open buffer waits in state across stops and restarts."""
+    rows = stream_table(spark, data_dir, "keyed_values", max_files_per_trigger).filter(F.col("value").isNotNull())
+    if keyed:
+        rows = rows.filter(F.col("key").isNotNull())
+    out = st.delimiter_segments_stream(rows, ["key"] if keyed else [], "seq", "value", 1)
+    return _stateful_to_files(spark, "keyed_delimiter_segments" if keyed else "delimiter_segments", run_dir, out)
+
+
+def purchase_paths_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming closed purchase paths; state is the path number and per-type counts per user and channel."""
+    ev = stream_table(spark, data_dir, "user_events", max_files_per_trigger)
+    kept = jr.path_events(ev, "user_id", "channel", "event_type", "event_time")
+    paths = st.purchase_paths_stream(kept, "user_id", "channel", "etype", "event_time", "event_offset", "received_at")
+    counts = jr.type_counts_map({t: F.col(c) for t, c in zip(jr.EVENT_TYPES, ["n_view", "n_add", "n_remove", "n_purchase"])})
+    out = paths.select("user_id", "channel", "path_no", "purchase_path_length", counts.alias("event_type_counts"), "closed_offset")
+    return _stateful_to_files(spark, "purchase_paths", run_dir, out)

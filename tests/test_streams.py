@@ -243,3 +243,14 @@ def test_sync_rereads_flows_for_each_micro_batch(spark):
         f"{data}/change_messages.parquet")
     got = bag(streams.incremental_sync(spark, data, run_dir=run).select("qualifier", "value").collect())
     assert got == [("AMT", "6"), ("ID", "1")]
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [
+    (streams.count_window_reduce_stream, sequences.count_window_reduce),
+    (streams.keyed_avg_every_n_stream, sequences.keyed_avg_every_n),
+    (streams.running_sum_stream, sequences.running_sum),
+    (streams.delimiter_segments_stream, sequences.delimiter_segments),
+    (streams.purchase_paths_stream, clickstream.purchase_paths),
+], ids=lambda f: f.__name__)
+def test_plan_stream_forms_equal_batch(spark, sf001, stream_job, batch_job):
+    assert bag(stream_job(spark, sf001).collect()) == bag(batch_job(spark, sf001).collect())
