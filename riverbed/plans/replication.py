@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.functions.parsing import require
 from riverbed.operators import joins as jn
 from riverbed.operators import replication as rp
 from riverbed.session import scratch_path
@@ -79,6 +80,8 @@ def cdc_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def salted_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salted row key of every routed row image, from its flow's key columns."""
     rows = explode_change_rows(routed_changes(spark, data_dir))
+    rows = rows.filter(require(F.col("row_key").isNotNull(), F.concat(F.lit("flow has no row key spec: "),
+                                                                     F.col("flow_id").cast("string"))))
     key = rp.row_key_or_fail(F.col("row_image"), F.col("row_key"))
     return rows.select("msg_offset", F.col("pos").cast("int").alias("pos"), key.alias("row_key"))
 

@@ -351,3 +351,14 @@ def test_key_buckets_split_only_hot_keys(spark):
     assert hot["_bucket"].is_monotonic_increasing
     desc = od.with_key_buckets(df, ["key"], "seq", target_rows=50, descending=True).toPandas()
     assert desc[desc["key"] == "hot"].sort_values("seq", ascending=False)["_bucket"].is_monotonic_increasing
+
+
+def test_strict_checks_fail_even_when_only_rows_are_counted(spark, tmp_path):
+    from riverbed.sources.files import csv_scan, read_lookup_file
+    (tmp_path / "c").mkdir()
+    (tmp_path / "c" / "u.csv").write_text("id,age,name,city,note\n1,abc,a,b,c\n")
+    with pytest.raises(Exception):
+        csv_scan(spark, str(tmp_path / "c"), strict=True).count()
+    (tmp_path / "names.txt").write_text("101\n")
+    with pytest.raises(Exception):
+        read_lookup_file(spark, str(tmp_path / "names.txt")).count()
