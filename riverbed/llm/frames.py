@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 #: White space that separates words and is stripped from line keys, as a regular expression class.
 SPACE_CLASS = r"[\x20\x09-\x0D]"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def fresh(df: DataFrame, name: str) -> str:
@@ -24,12 +23,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def lower_ascii(text: Column) -> Column:
-    """A-Z as a-z; all other characters stay."""
-    return F.translate(text, UPPER, LOWER)
-
-
 def strip_space(text: Column) -> Column:
     """``text`` without the separating white space at both ends."""
     return F.btrim(text, F.lit(" \t\n\x0b\f\r"))
-

@@ -39,7 +39,7 @@ def test_counts_match_plain_python(spark):
 
 
 @pytest.mark.parametrize("text, kept", [
-    (" ".join(f"{w}{i}" if len(w) > 4 else w for i, w in enumerate((PROSE * 6).split())), True),
+    (" ".join(f"{w}{i}" if len(w) > 3 else w for i, w in enumerate((PROSE * 6).split())), True),
     (" ".join(f"{w.upper()}{i}!!" for i, w in enumerate((PROSE * 6).split())), False),
     (" ".join(f"{w}{i} |" for i, w in enumerate((PROSE * 6).split())), False),
     (" ".join(f"{w}{i}" for i, w in enumerate((PROSE * 6).split())), False),
