@@ -1,10 +1,10 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding of whole texts.
 
-Texts are split into pieces and gathered in blocks of a bounded size, so that
-each block lists its distinct words once. A fold over a word's bytes then joins
-the neighbours whose joint bytes have the lowest rank, again and again, with
-the ranks in a literal map. Documents take their ids from the block's words by
-position, and decoding joins the bytes of the ids.
+Texts are split into pieces, and each block of documents lists its distinct
+words once. A fold over the bytes of all these words at a time joins, in every
+word, the neighbours whose joint bytes have the lowest rank, until none have a
+rank. Documents take their ids from the words by position. Decoding joins the
+bytes of the ids with Spark's own functions.
 """
 
 from __future__ import annotations
@@ -12,24 +12,22 @@ from __future__ import annotations
 import base64
 import json
 import os
-import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from riverbed.llm.frames import let
 from riverbed.llm.textbytes import blocks
 from riverbed.sources.tables import read_table
 
 #: The pattern that the rank files are made for; pieces never join across its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose distinct words are encoded together.
-BLOCK_BYTES = 1 << 20
-#: The rank map is laid out in this many small maps, found by checksum, since Spark searches a map from its start.
-BUCKETS = 1 << 16
+BLOCK_BYTES = 4 << 20
 NO_RANK = 2**31 - 1
 
 
@@ -39,77 +37,69 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-def _literal(value: object, kind: str) -> Column:
-    """A constant that the optimizer builds once."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
-
-
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as an array of maps; a byte stands as the character of its number."""
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-    for token, rank in ranks.items():
-        text = token.decode("latin-1")
-        buckets[zlib.crc32(text.encode()) % BUCKETS][text] = rank
-    return _literal(buckets, "array<map<string,int>>")
-
-
-def rank_of(ranks: Column, token: Column) -> Column:
-    return F.get(ranks, F.pmod(F.crc32(token), F.lit(BUCKETS)).cast("int")).getItem(token)
-
-
-def encode_word(ranks: Column, word: Column) -> Column:
-    """Ids of one word, given as one character for each byte."""
-    def pair_ranks(parts: Column) -> Column:
-        return F.zip_with(F.slice(parts, 1, F.size(parts) - 1), F.slice(parts, 2, F.size(parts) - 1),
-                          lambda a, b: F.coalesce(rank_of(ranks, F.concat(a, b)), F.lit(NO_RANK)))
-
-    def join_lowest(parts: Column, found: Column) -> Column:
-        def join_at(at: Column) -> Column:
-            joined = F.array(F.concat(F.get(parts, at - 1), F.get(parts, at)))
-            return F.concat(F.slice(parts, 1, at - 1), joined, F.slice(parts, at + 2, F.size(parts)))
-        return let(F.array_position(found, F.array_min(found)).cast("int"), join_at)
-
-    def step(state: Column, _: Column) -> Column:
-        parts = state["parts"]
-        again = let(pair_ranks(parts), lambda found: F.when(
-            F.array_min(found) < NO_RANK, F.struct(join_lowest(parts, found).alias("parts"), F.lit(False).alias("done")),
-        ).otherwise(F.struct(parts.alias("parts"), F.lit(True).alias("done"))))
-        return F.when(state["done"] | (F.size(parts) < 2), state).otherwise(again)
-
-    start = F.struct(F.split(word, "").alias("parts"), F.lit(False).alias("done"))
-    folded = F.aggregate(F.sequence(F.lit(2), F.greatest(F.length(word), F.lit(2))), start, step,
-                         lambda state: F.transform(state["parts"], lambda part: rank_of(ranks, part)))
-    return let(rank_of(ranks, word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(folded))
-
-
-def word_blocks(docs: DataFrame, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Blocks of documents: the distinct ``words``, and for each of ``docs`` its id and the places of its words."""
-    splitter = regex.compile(pattern)
-    kind = "words array<string>, docs array<struct<doc_id: long, places: array<int>>>"
+class MergeTable:
+    """Which two neighbouring ids join into which id; the lowest joint id, which is its rank, goes first."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = sorted((ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
+                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        self.pairs = np.array([p for p, _ in pairs], dtype=np.int64)
+        self.joint = np.array([r for _, r in pairs] or [NO_RANK], dtype=np.int64)
+        self.bytes = np.array([ranks[bytes([i])] for i in range(256)], dtype=np.int64)
+        self.whole = {token: rank for token, rank in ranks.items() if len(token) > 1}
+
+    def _joint(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.searchsorted(self.pairs, wanted)
+        at[at == len(self.pairs)] = 0
+        return np.where(self.pairs[at] == wanted, self.joint[at], NO_RANK) if len(self.pairs) else np.full(len(left), NO_RANK)
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, joined, and the offset of each word's first one."""
+        ids = self.bytes[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        done = [(np.array([i for i, w in enumerate(words) if w in self.whole], dtype=np.int64),
+                 np.array([self.whole[w] for w in words if w in self.whole], dtype=np.int64))]
+        left = ~np.isin(word, done[0][0])
+        ids, word = ids[left], word[left]
+        while len(ids):
+            rank = np.full(len(ids), NO_RANK)
+            rank[:-1] = np.where(word[1:] == word[:-1], self._joint(ids[:-1], ids[1:]), NO_RANK)
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            lengths = np.diff(first, append=len(ids))
+            lowest = np.minimum.reduceat(rank, first)
+            ended = np.repeat(lowest == NO_RANK, lengths)
+            done.append((word[ended], ids[ended]))
+            spots = np.flatnonzero((rank == np.repeat(lowest, lengths)) & ~ended)
+            spots = spots[np.diff(word[spots], prepend=-1) != 0]  # the leftmost of each word
+            ids[spots] = rank[spots]
+            kept = ~ended
+            kept[spots + 1] = False
+            ids, word = ids[kept], word[kept]
+        word, ids = np.concatenate([w for w, _ in done]), np.concatenate([i for _, i in done])
+        ids = ids[np.argsort(word, kind="stable")]
+        return ids, np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(words)))])
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``doc_id`` and ``ids`` of every row of ``docs``; a null or empty text has no ids."""
+    splitter, sent = regex.compile(pattern), docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = MergeTable(sent.value)
         for batch in blocks(batches, "text", BLOCK_BYTES):
             places: dict[str, int] = {}
             rows = [[places.setdefault(w, len(places)) for w in splitter.findall(text or "")] for text in batch.column("text").to_pylist()]
-            found = [{"doc_id": i, "places": r} for i, r in zip(batch.column("doc_id").to_pylist(), rows, strict=True)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([[w.encode().decode("latin-1") for w in places]], pa.list_(pa.string())),
-                pa.array([found], pa.list_(pa.struct([("doc_id", pa.int64()), ("places", pa.list_(pa.int32()))]))),
-            ], names=["words", "docs"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(gather, kind)
-
-
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row of ``docs``; a null or empty text has no ids."""
-    table = rank_map(ranks)
-
-    def ids(encoded: Column) -> Column:
-        return F.transform("docs", lambda doc: F.struct(
-            doc["doc_id"].alias("doc_id"), F.flatten(F.transform(doc["places"], lambda i: F.get(encoded, i))).alias("ids")))
+            ids, starts = table.encode([w.encode() for w in places])
+            at = np.array([p for r in rows for p in r], dtype=np.int64)
+            lengths = starts[at + 1] - starts[at]
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            joined = ids[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], lengths)]
+            offsets = ends[np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(
+                pa.array(offsets, pa.int32()), pa.array(joined, pa.int32()))], names=["doc_id", "ids"])
 
-    words = F.transform("words", lambda word: encode_word(table, word))
-    return word_blocks(docs).select(F.explode(let(words, ids)).alias("doc")).select("doc.*")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -117,21 +107,19 @@ def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
     pieces = [""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         pieces[rank] = token.hex()
-    table = _literal(pieces, "array<string>")
+    table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
     return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
 
 
-def little_endian(ids: Column) -> Column:
+@F.arrow_udf(BinaryType())
+def little_endian(ids: pa.Array) -> pa.Array:
     """Ids as unsigned 32-bit numbers, lowest byte first."""
-    def number(i: Column) -> Column:
-        digits = F.lpad(F.hex(i), 8, "0")
-        return F.concat(*(F.substring(digits, k, 2) for k in (7, 5, 3, 1)))
-    return F.unhex(F.array_join(F.transform(ids, number), ""))
+    return pa.array([np.asarray(row.values, dtype="<u4").tobytes() for row in ids], pa.binary())
 
 
 def tokenization_report(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """For every document its number of ids and digests of the ids and of the bytes decoded from them."""
     ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     encoded = encode_documents(read_table(spark, data_dir, "documents"), ranks)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(little_endian(F.col("ids")), 256).alias("ids_sha256"),
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
                           F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
