@@ -104,11 +104,12 @@ def fit_quality_model(labelled: DataFrame, sample: int = SAMPLE_PER_CLASS) -> Qu
     """Learn from ``doc_id``, ``text`` and ``label`` (0 or 1). Without both labels every text scores 0.5."""
     counts = slot_counts(labelled) + 1.0
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+    bad, good = (labelled.where(F.col("label") == c).count() for c in (0, 1))
     picked = [labelled.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "label").toArrow()
               for c in (0, 1)]
     if not all(t.num_rows for t in picked):
         return QualityModel(np.zeros(SLOTS))
-    rows, values, labels, texts = [], [], [], []
+    rows, values, labels = [], [], []
     for table in picked:
         for batch in blocks(iter(table.combine_chunks().to_batches()), "text"):
             slots, starts = features(batch.column("text"))
@@ -116,19 +117,19 @@ def fit_quality_model(labelled: DataFrame, sample: int = SAMPLE_PER_CLASS) -> Qu
                 rows.append(np.append(slots[a:b], SLOTS))
                 values.append(np.append(ratio[slots[a:b]] / np.sqrt(max(b - a, 1)), 1.0))
             labels += batch.column("label").to_pylist()
-            texts.append(batch.column("text"))
     signs = np.where(np.array(labels) == 1, 1.0, -1.0)
     held = np.arange(len(rows)) % 5 == 4
     fitted = np.flatnonzero(~held)
+    share = good / max(good + bad, 1)
     weights = dual_descent([rows[i] for i in fitted], [values[i] for i in fitted], signs[fitted])
     margins = np.array([weights[r] @ v for r, v in zip(rows, values)])
-    return QualityModel(ratio * weights[:-1], float(weights[-1]), calibrate(margins[held], signs[held] > 0))
+    return QualityModel(ratio * weights[:-1], float(weights[-1]), calibrate(margins[held], signs[held] > 0, share))
 
 
-def calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from margins to the share of good texts, both classes weighing the same."""
+def calibrate(margins: np.ndarray, good: np.ndarray, share: float) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from margins to the share of good texts, where ``share`` of all are good."""
     a, b = 1.0, 0.0
-    weight = np.where(good, 0.5 / max(good.sum(), 1), 0.5 / max((~good).sum(), 1))
+    weight = np.where(good, share / max(good.sum(), 1), (1 - share) / max((~good).sum(), 1))
     target = np.where(good, 0.98, 0.02)
     for _ in range(3000):
         error = weight * (1 / (1 + np.exp(-np.clip(a * margins + b, -30, 30))) - target)

@@ -63,41 +63,37 @@ def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
-def signatures(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all sets and the row of each; two similar sets share at least one more than their spare ones."""
+def signatures(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all sets, the row of each, and for every row how many signatures it could spare.
+
+    Two similar sets share at least one signature more than either could spare.
+    """
     sizes = np.diff(starts)
     band = np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
-    out, rows = [], []
+    out, rows, spare = [hashes[:0]], [starts[:0]], (SPARE_SHARE * sizes).astype(np.int64)
+    row = np.repeat(np.arange(len(sizes)), sizes)
     for step in (0, 1):  # a set near a band's end may have partners in the next one
-        wanted = np.flatnonzero((sizes > 0) & ((step == 0) | (4 * sizes >= 3 * BAND ** (band + 1))))
-        own = np.zeros(len(sizes), dtype=bool)
-        own[wanted] = True
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        picked = own[row]
-        row, values = row[picked], hashes[picked]
-        level = (band + step)[row]
-        parts = np.maximum(BAND ** (level + 1) * 2 // 5, 1).astype(np.uint64)
-        part = (mix(values) >> np.uint64(32)) * parts >> np.uint64(32)
-        order = np.lexsort((part, row))
-        row, values, part, level = row[order], values[order], part[order], level[order]
-        if not len(row):
+        picked = (np.ones(len(sizes), dtype=bool) if step == 0 else 4 * sizes >= 3 * BAND ** (band + 1))[row]
+        if not picked.any():
             continue
-        new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (part[1:] != part[:-1])]))
-        content = np.add.reduceat(values, new)  # of a set: the order has no part in it
-        found = mix(content + mix(part[new] << np.uint64(8) | level[new].astype(np.uint64)))
-        row = row[new]
-        order = np.lexsort((found, row))
-        found, row = found[order], row[order]
-        counts = np.bincount(row, minlength=len(sizes))
-        place = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
-        kept = place < sizes[row] // 3 + 1 + spare(sizes)[row]
+        at, values = row[picked], hashes[picked]
+        level = (band + step)[at]
+        parts = np.where(level < 3, 1 << 31, BAND ** (level + 1) * 3 // 5).astype(np.uint64)  # small sets: one shingle in each
+        part = (mix(values) >> np.uint64(32)) * parts >> np.uint64(32)
+        order = np.argsort(at.astype(np.uint64) << np.uint64(32) | part)
+        at, values, part, level = at[order], values[order], part[order], level[order]
+        new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (part[1:] != part[:-1])]))
+        found = mix(np.add.reduceat(values, new) + mix(part[new] << np.uint64(8) | level[new].astype(np.uint64)))
+        at = at[new]
+        order = np.lexsort((found, at))
+        found, at = found[order], at[order]
+        counts = np.bincount(at, minlength=len(sizes))
+        needed = sizes // 3 + 1
+        spare = np.where(counts > 0, np.clip(counts - needed, 0, spare), spare)
+        kept = np.arange(len(at)) - (np.cumsum(counts) - counts)[at] < (needed + spare)[at]
         out.append(found[kept])
-        rows.append(row[kept])
-    return np.concatenate(out or [hashes[:0]]), np.concatenate(rows or [starts[:0]])
-
-
-def spare(sizes: np.ndarray) -> np.ndarray:
-    return (SPARE_SHARE * sizes).astype(np.int64)
+        rows.append(at[kept])
+    return np.concatenate(out), np.concatenate(rows), spare
 
 
 def set_table(docs: DataFrame) -> DataFrame:
@@ -119,80 +115,97 @@ def signature_table(docs: DataFrame) -> DataFrame:
             hashes, starts = shingles(batch.column("text"))
             content = _sums(mix(hashes + np.uint64(1)), starts).view(np.int64)
             once = np.unique(content, return_index=True)[1]
-            found, rows = signatures(hashes, starts)
+            found, rows, spare = signatures(hashes, starts)
             kept = np.isin(rows, once)
             yield pa.RecordBatch.from_arrays([
-                pa.array(found[kept].view(np.int64)), pa.array(content[rows[kept]]), pa.array(spare(np.diff(starts))[rows[kept]], pa.int32())],
+                pa.array(found[kept].view(np.int64)), pa.array(content[rows[kept]]), pa.array(spare[rows[kept]], pa.int32())],
                 names=["signature", "content", "spare"])
 
     return docs.select("text").mapInArrow(sign, "signature long, content long, spare int")
 
 
 def shared_signatures(signed: DataFrame) -> DataFrame:
-    """Candidate pairs of sets with a rare common signature, and single rows (``b`` null) of common ones.
+    """Pairs ``a``, ``b`` of sets with ``n`` rare signatures in common, and a row for each common ``signature`` of a set (``b`` null).
 
-    Signatures arrive in order, so a task holds one batch and the start of one group.
+    Both have the number that the set could ``spare``. Signatures arrive in
+    order, so a task holds one batch and the start of one group.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def groups(table: np.ndarray) -> pa.RecordBatch:
+        def groups(table: np.ndarray, going_on: int | None) -> pa.RecordBatch:
             sign, content, free = table
             ends = np.concatenate([np.flatnonzero(sign[1:] != sign[:-1]) + 1, [len(sign)]])
             size = np.diff(ends, prepend=0)
-            size = np.repeat(size, size)
-            pairs = [np.stack([content[:-k], content[k:]])[:, (sign[k:] == sign[:-k]) & (size[k:] <= COMMON)] for k in range(1, COMMON) if len(sign) > k]
-            a, b = np.unique(np.concatenate([np.zeros((2, 0), dtype=np.int64), *pairs], axis=1), axis=1)
-            wide = size > COMMON
-            none = np.zeros(len(a), dtype=np.int64)
+            wide = np.repeat(size, size) > COMMON
+            if going_on is not None:
+                wide |= sign == going_on
+            pairs = [np.zeros((3, 0), dtype=np.int64)]
+            for k in range(1, min(COMMON, len(sign))):
+                same = (sign[k:] == sign[:-k]) & ~wide[k:]
+                pairs.append(np.stack([content[:-k], content[k:], np.maximum(free[:-k], free[k:])])[:, same])
+            pairs = np.concatenate(pairs, axis=1)
+            pairs = pairs[:, np.lexsort(pairs[:2])]
+            new = np.flatnonzero(np.concatenate([[True], (pairs[:2, 1:] != pairs[:2, :-1]).any(axis=0)])[: pairs.shape[1]])
+            n = np.diff(new, append=pairs.shape[1])
+            single = int(wide.sum())
             return pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([a, content[wide]])), pa.array(np.concatenate([b, none[:0], np.zeros(wide.sum(), dtype=np.int64)]),
-                                                                      mask=np.repeat([False, True], [len(a), wide.sum()])),
-                pa.array(np.concatenate([none, sign[wide]])), pa.array(np.concatenate([none, free[wide]]))], names=["a", "b", "signature", "spare"])
+                pa.array(np.concatenate([pairs[0, new], content[wide]])),
+                pa.array(np.concatenate([pairs[1, new], np.zeros(single, dtype=np.int64)]), mask=np.repeat([False, True], [len(new), single])),
+                pa.array(np.concatenate([n, np.ones(single, dtype=np.int64)])),
+                pa.array(np.concatenate([np.zeros(len(new), dtype=np.int64), sign[wide]])),
+                pa.array(np.concatenate([pairs[2, new], free[wide]]))], names=["a", "b", "n", "signature", "spare"])
 
-        rest, inside = np.zeros((3, 0), dtype=np.int64), None
+        rest, going_on = np.zeros((3, 0), dtype=np.int64), None
         for batch in batches:
             table = np.concatenate([rest, np.stack([np.asarray(c).astype(np.int64) for c in batch.columns])], axis=1)
             new = np.ones(table.shape[1], dtype=bool)
             new[1:] = (table[:2, 1:] != table[:2, :-1]).any(axis=0)
             table = table[:, new]
-            cut = int(np.searchsorted(table[0], table[0, -1])) if table.shape[1] else 0
-            if table.shape[1] - cut > COMMON:  # a common signature's rows can go on at once, but for the last few
-                cut = table.shape[1] - COMMON - 1 if inside == table[0, -1] or cut == 0 else cut
+            cut = int(np.flatnonzero(table[0] == table[0, -1])[0]) if table.shape[1] else 0
+            if table.shape[1] - cut > 100 * COMMON:  # surely a common signature: its rows need not wait for the others
+                cut = table.shape[1]
             if cut:
-                yield groups(table[:, :cut])
-                inside = table[0, cut - 1]
+                yield groups(table[:, :cut], going_on)
+                going_on = table[0, cut - 1] if cut == table.shape[1] else None if table[0, cut] != going_on else going_on
             rest = table[:, cut:]
         if rest.shape[1]:
-            yield groups(rest)
+            yield groups(rest, going_on)
 
     ordered = signed.repartition("signature").sortWithinPartitions("signature", "content")
-    return ordered.mapInArrow(compare, "a long, b long, signature long, spare long")
+    return ordered.mapInArrow(compare, "a long, b long, n long, signature long, spare long")
+
+
+def shingle_table(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and its sorted shingle hashes, as 64-bit numbers, in ``hashes``."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            hashes, starts = shingles(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(
+                [hashes[a:b].tobytes() for a, b in zip(starts, starts[1:])], pa.binary())], names=["doc_id", "hashes"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(collect, "doc_id long, hashes binary")
 
 
 def similar(pairs: DataFrame) -> DataFrame:
-    """The rows of ``a``, ``b``, ``text_a`` and ``text_b`` whose texts have a similarity of 3/4 or more."""
+    """The pairs ``a``, ``b`` whose shingles ``hashes_a`` and ``hashes_b`` have a similarity of 3/4 or more."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text_a"):
-            for part in blocks(iter([batch]), "text_b"):
-                (left, at), (right, bt) = shingles(part.column("text_a")), shingles(part.column("text_b"))
-                rows = np.concatenate([np.repeat(np.arange(part.num_rows), np.diff(at)), np.repeat(np.arange(part.num_rows), np.diff(bt))])
-                both = np.concatenate([left, right])
-                order = np.lexsort((both, rows))
-                both, rows = both[order], rows[order]
-                common = np.bincount(rows[1:][(both[1:] == both[:-1]) & (rows[1:] == rows[:-1])], minlength=part.num_rows)
-                linked = 100 * common >= 75 * (np.diff(at) + np.diff(bt) - common)
-                yield part.select(["a", "b"]).filter(pa.array(linked))
+        for batch in blocks(batches, "hashes_a"):
+            linked = []
+            for left, right in zip(batch.column("hashes_a"), batch.column("hashes_b"), strict=True):
+                both = np.sort(np.frombuffer(left.as_py() + right.as_py(), dtype=np.uint64), kind="stable")
+                common = np.count_nonzero(both[1:] == both[:-1])
+                linked.append(100 * common >= 75 * (len(both) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    return pairs.select("a", "b", "hashes_a", "hashes_b").mapInArrow(check, "a long, b long")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs of document ids whose texts are similar. Only texts that stand in a pair are moved."""
+    """Pairs of document ids whose texts are similar. Only shingles of texts that stand in a pair are moved."""
     pairs = written(pairs.distinct(), "pairs")
     ids = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-    texts = written(texts, "texts")
-    joined = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    return similar(joined.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+    sets = written(shingle_table(docs.join(ids, "doc_id", "left_semi")).groupBy("doc_id").agg(F.min("hashes").alias("hashes")), "shingles")
+    joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("hashes_a")), "a")
+    return similar(joined.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("hashes_b")), "b"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -211,8 +224,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         return pairs.join(first.select(F.col("content").alias("a"), F.col("first").alias("first_a")), "a").join(
             first.select(F.col("content").alias("b"), F.col("first").alias("first_b")), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
 
-    links = written(_verified(named(found.where("b is not null").select("a", "b")), docs), "links")
     common = found.where("b is null").select("signature", "a", "spare").distinct()
+    held = common.groupBy("a").agg(F.count("*").alias("n_common"))
+    pairs = found.where("b is not null").groupBy("a", "b").agg(F.sum("n").alias("n"), F.max("spare").alias("spare"))
+    pairs = pairs.join(held, "a", "left").join(held.select(F.col("a").alias("b"), F.col("n_common").alias("n_other")), "b", "left")
+    enough = F.col("n") + F.coalesce(F.least(F.coalesce("n_common", F.lit(0)), F.coalesce("n_other", F.lit(0))), F.lit(0)) > F.col("spare")
+    links = written(_verified(named(pairs.where(enough)), docs), "links")
     often = Window.partitionBy("a").orderBy(F.desc("n"), "signature")
     common = common.join(common.groupBy("signature").agg(F.count("*").alias("n")), "signature")
     common = common.withColumn("place", F.row_number().over(often)).where("place > spare").select("signature", "a")
