@@ -29,7 +29,7 @@ SHINGLE_WORDS = 5
 #: Sizes of one band differ by less than this factor.
 BAND = 4
 #: Signatures sent besides the fewest possible, as a share of the set's size, so that common ones can be left out.
-SPARE_SHARE = 0.1
+SPARE_SHARE = 0.2
 #: A signature of more documents is common; its documents are compared in growing windows while they lack a common class.
 COMMON, FIRST_WINDOW, WINDOW_GROWTH = 10, 2, 8
 
@@ -78,7 +78,7 @@ def signatures(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
             continue
         at, values = row[picked], hashes[picked]
         level = (band + step)[at]
-        parts = np.where(level < 3, 1 << 31, BAND ** (level + 1) * 3 // 5).astype(np.uint64)  # small sets: one shingle in each
+        parts = np.where(level < 3, 1 << 31, BAND ** (level + 1) * 4 // 5).astype(np.uint64)  # small sets: one shingle in each
         part = (mix(values) >> np.uint64(32)) * parts >> np.uint64(32)
         order = np.argsort(at.astype(np.uint64) << np.uint64(32) | part)
         at, values, part, level = at[order], values[order], part[order], level[order]
