@@ -114,13 +114,20 @@ def _snapshot_source(spark: SparkSession, data_dir: str) -> DataFrame:
 SNAPSHOT_TARGET = "goods"
 
 
-def _version(offset: int) -> F.Column:
-    return F.struct(F.lit(offset).cast("bigint").alias("offset"), F.lit(0).alias("pos"))
+# Version offset of the first snapshot load; later loads count up from it and stay below all change offsets.
+FIRST_LOAD = -(2**62)
 
 
-def _load_snapshot(spark: SparkSession, data_dir: str, table: CellTable) -> None:
-    cells = rp.snapshot_cells(_snapshot_source(spark, data_dir), family=SNAPSHOT_FAMILY)
-    table.put(cells.select(F.lit(SNAPSHOT_TARGET).alias("target"), "*", _version(-1).alias("version")), 0)
+def _version(offset: int, pos: int = 0) -> F.Column:
+    return F.struct(F.lit(offset).cast("bigint").alias("offset"), F.lit(pos).alias("pos"))
+
+
+def _load_snapshot(spark: SparkSession, data_dir: str, table: CellTable) -> int:
+    """Write the snapshot as the table's next batch; returns the version offset of its cells."""
+    cells, batch_id = rp.snapshot_cells(_snapshot_source(spark, data_dir), family=SNAPSHOT_FAMILY), table.writes.next_id(spark)
+    offset = FIRST_LOAD + batch_id
+    table.put(cells.select(F.lit(SNAPSHOT_TARGET).alias("target"), "*", _version(offset).alias("version")), batch_id)
+    return offset
 
 
 def snapshot_load(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
@@ -137,12 +144,12 @@ def snapshot_load(spark: SparkSession, data_dir: str, cell_table: str | None = N
 def cell_delete_rows(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Delete from the snapshot cell table the rows of goods with null or negative stock."""
     table = CellTable(cell_table or scratch_path(spark, "cells"))
-    _load_snapshot(spark, data_dir, table)
+    offset = _load_snapshot(spark, data_dir, table)
     goods = read_table(spark, data_dir, "goods")
     keys = goods.filter(F.col("goods_stock").isNull() | (F.col("goods_stock") < 0)).select(
         F.lit(SNAPSHOT_TARGET).alias("target"), F.col("goods_id").cast("string").alias("row_key"),
-        _version(0).alias("version"))
-    table.delete_rows(keys, 1)
+        _version(offset, 1).alias("version"))
+    table.delete_rows(keys, table.deletes.next_id(spark))
     return table.current(spark).filter(F.col("target") == SNAPSHOT_TARGET).select("row_key", "family", "qualifier", "value")
 
 

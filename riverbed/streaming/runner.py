@@ -48,6 +48,10 @@ class BatchFolder:
                 found[int(name.split("=", 1)[1])] = attempts[0]
         return found
 
+    def next_id(self, spark: SparkSession) -> int:
+        """The batch id after the last committed one, for writes that no stream numbers."""
+        return max(self._committed(spark), default=-1) + 1
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         if batch_id in self._committed(df.sparkSession):
             return
