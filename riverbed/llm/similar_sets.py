@@ -8,6 +8,15 @@ partition's content is a signature, and only documents that share one are
 compared. As the number of shared signatures has a known lower bound, every
 document can leave out that many less one, by any order that is the same for
 all: first by hash, and later the most common ones.
+
+A text that many documents share makes common signatures. The documents that
+cannot leave one out are compared with the most central of them, which links
+most copies of one original at once. For the others only what sets them apart
+from that centre counts. Let D(x) be the shingles in which x differs from it.
+Similar x and y differ in at most t = (|x| + |y|) / 7 shingles, and these are
+the ones that D(x) and D(y) do not share. If x or y is not similar to the
+centre, D(x) and D(y) therefore have some in common, the rarest of which has at
+most (t + |D(x)| - |D(y)|) / 2 rarer ones before it in D(x), and likewise in D(y).
 """
 
 from __future__ import annotations
@@ -30,8 +39,10 @@ SHINGLE_WORDS = 5
 BAND = 4
 #: Signatures sent besides the fewest possible, as a share of the set's size, so that common ones can be left out.
 SPARE_SHARE = 0.2
-#: A signature of more documents is common; its documents are compared in growing windows while they lack a common class.
-COMMON, FIRST_WINDOW, WINDOW_GROWTH = 10, 2, 8
+#: A signature of more documents is common.
+COMMON = 10
+#: Bytes of shingle hashes compared at once.
+DIFFERENCE_BYTES = 1 << 20
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -199,53 +210,97 @@ def similar(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "hashes_a", "hashes_b").mapInArrow(check, "a long, b long")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs of document ids whose texts are similar. Only shingles of texts that stand in a pair are moved."""
+def _with_shingles(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of document ids with their shingles. Only shingles of texts that stand in a pair are moved."""
     pairs = written(pairs.distinct(), "pairs")
     ids = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = written(shingle_table(docs.join(ids, "doc_id", "left_semi")).groupBy("doc_id").agg(F.min("hashes").alias("hashes")), "shingles")
     joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("hashes_a")), "a")
-    return similar(joined.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("hashes_b")), "b"))
+    return joined.join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("hashes_b")), "b")
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+def differences(pairs: DataFrame) -> DataFrame:
+    """A row for each ``shingle`` that only one of ``a`` and ``b`` has, with the set size of ``a`` and the number ``differ`` of such rows."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "hashes_a", DIFFERENCE_BYTES):
+            sets = [[np.frombuffer(v.as_py(), dtype=np.int64) for v in batch.column(c)] for c in ("hashes_a", "hashes_b")]
+            found = [np.setxor1d(x, y, assume_unique=True) for x, y in zip(*sets, strict=True)]
+            differ = np.array([len(f) for f in found])
+            row = np.repeat(np.arange(len(found)), differ)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("a").take(pa.array(row)), batch.column("b").take(pa.array(row)), pa.array(np.concatenate(found)),
+                pa.array(np.array([len(x) for x in sets[0]])[row]), pa.array(differ[row])], names=["a", "b", "shingle", "size", "differ"])
+
+    return pairs.select("a", "b", "hashes_a", "hashes_b").mapInArrow(compare, "a long, b long, shingle long, size long, differ long")
 
-    ``component_id`` is the smallest document id that chains of similar pairs
-    lead to. Texts without words, and rows without an id, are in no group but
-    their own. Rows that repeat an id should repeat its text.
-    """
-    sets = written(set_table(docs), "sets")
-    first = sets.where("n_shingles > 0 and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
-    found = written(shared_signatures(signature_table(docs)), "candidates")
 
-    def named(pairs: DataFrame) -> DataFrame:
-        """Content hashes as the ids of the first documents that have them."""
-        return pairs.join(first.select(F.col("content").alias("a"), F.col("first").alias("first_a")), "a").join(
-            first.select(F.col("content").alias("b"), F.col("first").alias("first_b")), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
+def _candidates(docs: DataFrame, first: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a``, ``b`` of documents that may be similar, and the common signatures that each ``node`` cannot leave out.
 
+    ``own`` is the share of its signatures that few others have. Similar
+    documents stand in a pair or share one of these common signatures.
+    """
+    found = written(shared_signatures(signature_table(docs)), "candidates")
     common = found.where("b is null").select("signature", "a", "spare").distinct()
     held = common.groupBy("a").agg(F.count("*").alias("n_common"))
     pairs = found.where("b is not null").groupBy("a", "b").agg(F.sum("n").alias("n"), F.max("spare").alias("spare"))
     pairs = pairs.join(held, "a", "left").join(held.select(F.col("a").alias("b"), F.col("n_common").alias("n_other")), "b", "left")
-    enough = F.col("n") + F.coalesce(F.least(F.coalesce("n_common", F.lit(0)), F.coalesce("n_other", F.lit(0))), F.lit(0)) > F.col("spare")
-    links = written(_verified(named(pairs.where(enough)), docs), "links")
+    pairs = pairs.where(F.col("n") + F.coalesce(F.least(F.coalesce("n_common", F.lit(0)), F.coalesce("n_other", F.lit(0))), F.lit(0)) > F.col("spare"))
+    pairs = pairs.join(first.select(F.col("content").alias("a"), F.col("first").alias("first_a")), "a").join(
+        first.select(F.col("content").alias("b"), F.col("first").alias("first_b")), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
     often = Window.partitionBy("a").orderBy(F.desc("n"), "signature")
     common = common.join(common.groupBy("signature").agg(F.count("*").alias("n")), "signature")
-    common = common.withColumn("place", F.row_number().over(often)).where("place > spare").select("signature", "a")
-    common = written(common.join(first.select(F.col("content").alias("a"), "first"), "a").select("signature", F.col("first").alias("node")), "common")
-    labels, low, high = connected_components(links), 0, FIRST_WINDOW
-    while True:
-        known = common.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = known.groupBy("signature").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-        open_ = written(known.join(split.where(f"x <> y and n > {low}").select("signature"), "signature").select("signature", "node", "component"), "open")
-        if open_.isEmpty():
-            break
-        order = Window.partitionBy("signature").orderBy("node")
-        near = open_.withColumn("next", F.collect_list(F.struct("node", "component")).over(order.rowsBetween(low + 1, high)))
-        pairs = near.select("node", "component", F.explode("next").alias("next")).where("component <> next.component")
-        links = written(links.union(_verified(pairs.select(F.col("node").alias("a"), F.col("next.node").alias("b")), docs)), "links")
-        labels, low, high = connected_components(links), high, high * WINDOW_GROWTH
+    common = common.withColumn("place", F.row_number().over(often)).where("place > spare").join(held, "a")
+    common = common.join(first.select(F.col("content").alias("a"), F.col("first").alias("node")), "a")
+    return pairs, written(common.select("signature", "node", (-F.col("n_common") / (F.col("spare") + 1)).alias("own")), "common")
+
+
+def _undecided(common: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``common`` whose signature is held by several classes, with the ``component`` of each node."""
+    known = common.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = known.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return written(known.join(several.select("signature"), "signature"), "undecided")
+
+
+def _alike_beside_hub(near: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that may be similar, of rows ``node``, ``hub``, ``component`` with the same hub and different components."""
+    apart = written(differences(_with_shingles(near.select(F.col("node").alias("a"), F.col("hub").alias("b")), docs)), "differences")
+    often = apart.groupBy("b", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles that no other document has come first, and need no rows of their own.
+    shared = apart.join(often, ["b", "shingle"])
+    rarest = Window.partitionBy("a", "b").orderBy("n", "shingle")
+    alone = F.col("differ") - F.count("*").over(Window.partitionBy("a", "b"))
+    placed = shared.withColumn("before", alone + F.row_number().over(rarest) - 1).where("before <= size / 3")
+    placed = written(placed.join(near.select(F.col("node").alias("a"), F.col("hub").alias("b"), "component").distinct(), ["a", "b"]), "placed")
+    other = placed.select("b", "shingle", *[F.col(c).alias(f"{c}_2") for c in ("a", "size", "differ", "before", "component")])
+    return placed.join(other, ["b", "shingle"]).where("""
+        a < a_2 and component <> component_2 and 4 * size >= 3 * size_2 and 4 * size_2 >= 3 * size
+        and 2 * before <= (size + size_2) / 7 + differ - differ_2 and 2 * before_2 <= (size + size_2) / 7 + differ_2 - differ
+    """).select("a", F.col("a_2").alias("b"))
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+
+    ``component_id`` is the smallest document id that chains of similar pairs
+    lead to. Texts without words, and rows without an id, are in no group but
+    their own. Rows that repeat an id should repeat its text.
+    """
+    sets = written(set_table(docs), "sets")
+    first = sets.where("n_shingles > 0 and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("first"))
+    pairs, common = _candidates(docs, first)
+    links = written(similar(_with_shingles(pairs, docs)), "links")
+    labels = connected_components(links)
+    open_ = _undecided(common, labels)
+    if not open_.isEmpty():
+        hubs = open_.groupBy("signature").agg(F.min(F.struct("own", "node", "component")).alias("hub"))
+        near = written(open_.join(hubs, "signature").select("signature", "node", "component", F.col("hub.node").alias("hub"), F.col("hub.component").alias("other")), "near")
+        pairs = near.where("component <> other").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+        links = written(links.union(similar(_with_shingles(pairs, docs))), "links")
+        labels = connected_components(links)
+        near = _undecided(near, labels).where("node <> hub").select("node", "hub", "component").distinct()
+        links = links.union(similar(_with_shingles(_alike_beside_hub(near, docs), docs)))
+        labels = connected_components(links)
     labels = first.join(labels.withColumnRenamed("node", "first"), "first", "left").select("content", F.coalesce("component", "first").alias("component_id"))
     joined = sets.join(labels, "content", "left")
     grouped = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))

@@ -70,6 +70,27 @@ def test_large_groups_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 60 else i for i in range(120)}
 
 
+def test_links_between_texts_far_from_the_centre_of_their_group(spark):
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for i in range(40):  # edited copies: most resemble the original alone, some only each other
+        own = list(base)
+        for at in rng.choice(150, size=2 + i // 4, replace=False):
+            own[at] = f"x{i}"
+        texts.append(" ".join(own))
+        if i % 3 == 0:
+            own[int(rng.integers(150))] = "again"
+            texts.append(" ".join(own))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(146)} for t in texts]
+    group = list(range(len(texts)))
+    for _ in texts:
+        group = [min(group[j] for j, y in enumerate(sets) if 100 * len(x & y) >= 75 * len(x | y)) for x in sets]
+    assert len(set(group)) > 5 and len(set(group)) < len(texts) - 20
+    found = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_nearest_neighbours_find_most_of_the_true_ones(spark):
     vectors = np.random.default_rng(4).standard_normal((600, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16)]
