@@ -27,6 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
+PLAIN = re.compile(r"(?<!\S)[^\s\"']{5,}")
 KEYWORDS = ("pass", "secret", "token", "api")
 
 #: Characters before, in and after a candidate that the network sees; it pools over positions.
@@ -133,26 +134,39 @@ class SecretNetwork:
         self.threshold = max(0.5, float(np.quantile(p, 1 - WANTED_RECALL))) if len(p) else 2.0
 
 
+def _findings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows ``doc_id``, ``start``, ``label`` and ``window`` for whole texts."""
+    for frame in frames:
+        rows = []
+        for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
+            known = rule_spans(text)
+            rows += [(doc_id, secret, 1, window(text, secret, end)) for _, end, kind, secret in known if kind != "hex"]
+            taken = sorted((a, b) for a, b, _, _ in known)
+            k = 0
+            for m in PLAIN.finditer(text):
+                while k < len(taken) and taken[k][1] <= m.start():
+                    k += 1
+                free = k == len(taken) or taken[k][0] >= m.end()
+                if free and (DIGIT.search(m[0]) or m.start() % 50 == 0):
+                    rows.append((doc_id, m.start(), 0, window(text, m.start(), m.end())))
+        yield pd.DataFrame(rows, columns=["doc_id", "start", "label", "window"])
+
+
 def labelled_findings(docs: DataFrame, max_docs: int = TRAINING_DOCS, max_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Windows and labels from at most ``max_docs`` documents, taken in the order of their ids' hashes.
+    """Windows and labels: at most ``max_rows`` of either label from at most ``max_docs`` whole documents, both chosen by hash.
 
     Secrets that follow a key word or have an access key's form are labelled 1;
     plain numbers, addresses and long words are labelled 0.
     """
-    likely = docs.where(F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)|AKIA|[0-9]{4}"))
-    texts = likely.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring("text", 1, 20_000).alias("text")).limit(max_docs)
-    rows: dict[int, list[np.ndarray]] = {0: [], 1: []}
-    for (text,) in texts.toLocalIterator():
-        for start, end, kind, secret in rule_spans(text):
-            if kind != "hex" and len(rows[1]) < max_rows:
-                rows[1].append(window(text, secret, end))
-        for m in re.finditer(r"(?<!\S)[^\s\"']{5,}", text):
-            if len(rows[0]) < max_rows and (DIGIT.search(m[0]) or m.start() % 50 == 0) and not ASSIGN.search(text, m.start(), m.end() + 60) \
-                    and not HEX.search(m[0]) and "AKIA" not in m[0]:
-                rows[0].append(window(text, m.start(), m.end()))
-    windows = np.array(rows[0] + rows[1]).reshape(-1, BEFORE + INSIDE + AFTER)
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
+    likely = docs.where(F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)|AKIA|[0-9]{4}")).select("doc_id")
+    chosen = likely.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").mapInPandas(_findings, "doc_id long, start long, label int, window array<int>")
+    rows = [found.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").select("window").limit(max_rows).collect()
+            for label in (0, 1)]
+    windows = np.array([r[0] for part in rows for r in part], dtype=np.int64).reshape(-1, BEFORE + INSIDE + AFTER)
     order = np.random.default_rng(3).permutation(len(windows))
-    return windows[order], np.repeat([0, 1], [len(rows[0]), len(rows[1])])[order]
+    return windows[order], np.repeat([0, 1], [len(part) for part in rows])[order]
 
 
 def find_secrets(text: str | None, network: SecretNetwork) -> list[tuple[int, int, str, int]]:

@@ -12,7 +12,7 @@ from riverbed.llm.language_id import LanguageModel, identify_languages, language
 from riverbed.llm.nearest import nearest_neighbours
 from riverbed.llm.packing import WINDOW, pack_documents
 from riverbed.llm.quality_classifier import quality_score_report
-from riverbed.llm.secrets import SecretNetwork, mask_secrets, scan_secrets
+from riverbed.llm.secrets import SecretNetwork, labelled_findings, mask_secrets, scan_secrets
 from riverbed.llm.similar_sets import keep_one_of_each_group, similar_groups
 
 TEXTS = [None, "", " ", "a", "it's  one\n\n two <|endoftext|>", "naïve café 東京 🙂", "x" * 3000, "ab" * 700 + " 12345", "the same text", "the same text"]
@@ -117,6 +117,16 @@ def test_secrets(spark):
         text.replace(key, "[secret]").replace(token, "[secret]"), None, "plain"]
 
 
+def test_network_learns_from_whole_texts(spark):
+    # made-up credentials, far into long texts
+    texts = ["plain words here " * 2000 + f"call 555-01{i:02} now, api_key={'Zk3' * 5}{i:02}" for i in range(20)]
+    frame = spark.createDataFrame([*enumerate(texts), (None, texts[0]), (99, None)], "doc_id long, text string")
+    windows, labels = labelled_findings(frame)
+    assert windows.shape == (len(labels), 80) and labels.sum() == 20 and len(labels) > 40
+    assert sum(labelled_findings(frame, max_docs=5)[1]) == 5
+    assert len(labelled_findings(frame.limit(0))[1]) == 0
+
+
 def test_held_out_accuracy(spark, sf001):
     langs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = language_report(spark, sf001).join(langs, "doc_id").where("held_out").collect()
