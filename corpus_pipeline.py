@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riverbed.llm.line_dedup import drop_repeated_lines
 from riverbed.llm.packing import pack_documents
@@ -13,6 +14,11 @@ from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` as the length of the text that is left."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return keep_good_documents(docs)
@@ -20,7 +26,7 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that they share with others."""
-    return drop_repeated_lines(docs)
+    return _measured(drop_repeated_lines(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +36,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with secrets masked."""
-    return mask_secrets(docs)
+    return _measured(mask_secrets(docs))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
