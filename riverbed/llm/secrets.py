@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.llm.components import written
 from riverbed.llm.frames import fresh
 from riverbed.sources.tables import read_table
 
@@ -160,7 +161,7 @@ def labelled_findings(docs: DataFrame, max_docs: int = TRAINING_DOCS, max_rows:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     likely = docs.where(F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)|AKIA|[0-9]{4}")).select("doc_id")
-    chosen = likely.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    chosen = written(likely.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs), "labelled")
     found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").mapInPandas(_findings, "doc_id long, start long, label int, window array<int>")
     rows = [found.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").select("window").limit(max_rows).collect()
             for label in (0, 1)]
