@@ -80,7 +80,10 @@ def sequence_scan(spark: SparkSession, data_dir: str, lo: int | None = None, hi:
     """Integers lo..hi, both included; hi defaults to the row count of keyed_values."""
     lo = 1 if lo is None else lo
     hi = read_table(spark, data_dir, "keyed_values").count() if hi is None else hi
-    return spark.range(lo, hi + 1).select(F.col("id").alias("n")) if hi >= lo else spark.range(0).select(F.col("id").alias("n"))
+    if hi < lo:
+        return spark.range(0).select(F.col("id").alias("n"))
+    # The end of a range is left out, and hi + 1 may not fit into 64 bits.
+    return spark.range(lo, hi).union(spark.range(1).select(F.lit(hi).cast("long"))).select(F.col("id").alias("n"))
 
 
 def distinct_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,14 @@ RULE_MESSAGE_SCHEMA = (
 
 
 def is_json_object(value: Column) -> Column:
-    """True when ``value`` parses as a JSON object."""
-    return F.json_object_keys(value).isNotNull()
+    """True when ``value`` is one JSON object and nothing else.
+
+    Spark's JSON functions stop at the end of the first value. As an element
+    of a list, an object with text after it no longer parses or counts as two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2
+    return F.coalesce(value.rlike(r"^[ \t\r\n]*\{") & alone & followed, F.lit(False))
 
 
 def split_valid(messages: DataFrame, value_col: str = "value") -> tuple[DataFrame, DataFrame]:
