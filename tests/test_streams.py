@@ -81,7 +81,7 @@ def test_tracker_results_published_once_after_restart(spark, sf001):
     first = streams.exactly_once_topic_results(spark, sf001, run_dir=run).collect()
     again = streams.exactly_once_topic_results(spark, sf001, run_dir=run).collect()
     assert sorted(r["value"] for r in first) == sorted(r["value"] for r in again)
-    assert len({r["value"] for r in again}) <= len(again)
+    assert len({r["key"] for r in again}) == len(again) > 0
 
 
 class Feed:
