@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 # Rows per bucket aimed at when the width is derived from the data.
 TARGET_BUCKET_ROWS = 1_000_000
+# Buckets of one key at most; beyond that they hold more rows each.
+MAX_BUCKETS = 10_000
 
 
 def auto_width(df: DataFrame, order_col: str, target_rows: int | None = None) -> int:
@@ -65,9 +67,10 @@ def with_key_buckets(df: DataFrame, keys: list[str], order_col: str, target_rows
 
     Keys with at most ``target_rows`` rows keep a single bucket, so the
     per-bucket total table stays about one row per key plus a few rows per
-    hot key. Hot keys get their own width from their row count and order
-    span; the table of hot-key widths has at most ``rows / target_rows``
-    rows and is broadcast only after a size check. With no keys the whole
+    hot key. Hot keys are cut at quantiles of their own order values, so stray
+    values do not matter; only rows of equal order value stay together. The
+    table of cuts has about one number for each ``target_rows`` rows of the
+    input, and is broadcast only after a size check. With no keys the whole
     input is one key. ``descending`` numbers buckets for a descending order.
     """
     target = target_rows or TARGET_BUCKET_ROWS
@@ -77,17 +80,31 @@ def with_key_buckets(df: DataFrame, keys: list[str], order_col: str, target_rows
         return df.withColumn("_bucket", -bucket if descending else bucket)
     from riverbed.operators.joins import broadcast_if_small
 
-    stats = df.groupBy(*keys).agg(F.count(order_col).alias("_n"), F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    span = F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0
-    hot = stats.filter(F.col("_n") > target).select(
-        *keys, F.greatest(F.lit(1), F.ceil(span * F.lit(float(target)) / F.col("_n"))).cast("bigint").alias("_w"))
+    sizes = df.groupBy(*keys).agg(F.count(order_col).alias("_n")).filter(F.col("_n") > target)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        sizes = sizes.checkpoint()
+    most = sizes.agg(F.max("_n")).first()[0]
+    if most is None:
+        return df.withColumn("_bucket", F.lit(0).cast("bigint"))
+    # Every hot key gets the cuts that the largest one needs; smaller ones then keep every so many of them.
+    parts = min(-(-most // target), MAX_BUCKETS)
+    cuts = F.percentile_approx(order, [k / parts for k in range(1, parts)], 20 * parts)
+    step = F.greatest(F.lit(1), F.floor(F.lit(parts * target) / F.col("_n")))
+    hot = df.join(broadcast_if_small(sizes), keys).groupBy(*keys, "_n").agg(cuts.alias("_all")).select(
+        *keys, F.filter("_all", lambda _, i: (i + 1) % step == 0).alias("_cuts"))
     if df.sparkSession.sparkContext.getCheckpointDir():
         # written once to the shared checkpoint folder, so both plan branches
         # and the size check read it instead of aggregating the input again
         hot = hot.checkpoint()
     joined = df.join(broadcast_if_small(hot), keys, "left")
-    bucket = F.when(F.col("_w").isNull(), F.lit(0)).otherwise(F.floor(order / F.col("_w"))).cast("bigint")
-    return joined.withColumn("_bucket", -bucket if descending else bucket).drop("_w")
+    bucket = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(_cuts_below(F.col("_cuts"), order, parts)).cast("bigint")
+    return joined.withColumn("_bucket", -bucket if descending else bucket).drop("_cuts")
+
+
+def _cuts_below(cuts: Column, value: Column, at_most: int) -> Column:
+    """How many of the sorted ``cuts`` are smaller than ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(at_most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) < value, n + step).otherwise(n))
 
 
 def prefix_over(

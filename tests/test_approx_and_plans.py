@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from riverbed.operators import ordered
 from riverbed.plans import clickstream, orders, replication, sequences
 from riverbed.sources.tables import read_table
 
@@ -73,7 +74,8 @@ def test_dimension_lookups_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_paths_window_is_partitioned_by_bucket(spark, sf001):
+def test_paths_window_of_hot_keys_is_partitioned_by_bucket(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ordered, "TARGET_BUCKET_ROWS", 50)  # makes busy users hot
     plan = _plan(clickstream.purchase_paths(spark, sf001))
     assert "_bucket" in plan
     assert "SinglePartition" not in plan
