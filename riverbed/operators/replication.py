@@ -38,20 +38,28 @@ def latest_per_key(rows: DataFrame, key: list[str], order: str) -> DataFrame:
 
 
 def flow_routes(flows: DataFrame) -> DataFrame:
-    """Routing table: per poll interval and source table, the chosen flow.
+    """Routing table: per source table, the chosen flow and the time from one poll to another that it holds for.
 
-    The flow table is a small configuration snapshot series; this keeps at
-    most one row per (poll, database, table).
+    Consecutive polls with the same flow are one row, so the table grows with
+    the changes to the configuration and not with the number of polls.
     """
     polls = flows.select("polled_at").distinct()
+    in_order = Window.orderBy("polled_at")
     intervals = polls.select(
-        F.col("polled_at").alias("poll_from"), F.lead("polled_at").over(Window.orderBy("polled_at")).alias("poll_to")
+        F.col("polled_at").alias("poll_from"), F.lead("polled_at").over(in_order).alias("poll_to"),
+        F.lag("polled_at").over(in_order).alias("_previous"),
     )
     chosen = flows.groupBy("polled_at", "database_name", "table_name").agg(
         F.max_by(F.struct(*FLOW_COLUMNS), "flow_id").alias("flow")
     )
     names = {"database_name": "flow_database", "table_name": "flow_table"}
-    return chosen.join(intervals, chosen.polled_at == intervals.poll_from).select(
+    table = ["database_name", "table_name"]
+    by_table = Window.partitionBy(*table).orderBy("poll_from")
+    same = F.lag("flow").over(by_table).eqNullSafe(F.col("flow")) & F.lag("poll_from").over(by_table).eqNullSafe(F.col("_previous"))
+    held = chosen.join(intervals, chosen.polled_at == intervals.poll_from).withColumn("_new", F.when(same, 0).otherwise(1))
+    merged = held.withColumn("_run", F.sum("_new").over(by_table)).groupBy(*table, "_run").agg(
+        F.max_by("poll_to", "poll_from").alias("poll_to"), F.min("poll_from").alias("poll_from"), F.first("flow").alias("flow"))
+    return merged.select(
         "poll_from", "poll_to", *[F.col(f"flow.{c}").alias(names.get(c, c)) for c in FLOW_COLUMNS]
     )
 

@@ -353,6 +353,23 @@ def test_key_buckets_split_only_hot_keys(spark):
     assert desc[desc["key"] == "hot"].sort_values("seq", ascending=False)["_bucket"].is_monotonic_increasing
 
 
+def test_stray_order_values_do_not_leave_a_hot_key_whole(spark):
+    rows = [(i, "hot") for i in range(10**12, 10**12 + 1000)] + [(0, "hot"), (10**15, "hot"), (5, "cold"), (None, "hot")]
+    out = od.with_key_buckets(spark.createDataFrame(rows, "seq long, key string"), ["key"], "seq", target_rows=50)
+    assert max(r["count"] for r in out.groupBy("key", "_bucket").count().collect()) <= 100
+
+
+def test_equal_polls_are_one_route(spark):
+    flows = spark.range(50_000).selectExpr(
+        "timestamp_seconds(id * 60) AS polled_at", "explode(array(1, 2)) AS flow_id", "0 AS mode", "'shop' AS database_name",
+        "concat('t', flow_id) AS table_name", "'target' AS hbase_table", "'f' AS family", "false AS uppercase_qualifier",
+        "10 AS commit_batch", "'id' AS row_key", "IF(flow_id = 2 AND id >= 40000, 1, 2) AS status",
+    ).where("NOT (flow_id = 1 AND id BETWEEN 100 AND 199)")  # one flow is missing for a while, the other one stops
+    found = rp.flow_routes(flows).selectExpr("flow_id", "status", "unix_timestamp(poll_from) / 60", "unix_timestamp(poll_to) / 60")
+    assert sorted(map(tuple, found.collect()), key=lambda r: (r[0], r[2])) == [
+        (1, 2, 0, 100), (1, 2, 200, None), (2, 2, 0, 40000), (2, 1, 40000, None)]
+
+
 def test_strict_checks_fail_even_when_only_rows_are_counted(spark, tmp_path):
     from riverbed.sources.files import csv_scan, read_lookup_file
     (tmp_path / "c").mkdir()
