@@ -122,14 +122,15 @@ def hourly_event_type_counts(spark: SparkSession, data_dir: str, run_dir: str |
 
     The watermark at a row trails the largest event time of all earlier rows,
     in arrival order; the largest time seen so far is carried from one
-    micro-batch to the next in a one-row-per-batch folder.
+    micro-batch to the next in a one-row-per-batch folder, of which only the
+    newest is read.
     """
     run = _run_dir(spark, "hourly_event_type_counts", run_dir)
     counts = BatchFolder(f"{run}/partials")
     carry = BatchFolder(f"{run}/max_time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = carry.read(spark, "max_time bigint", before=batch_id).agg(F.max("max_time")).first()[0]
+        prev = carry.read_batch(spark, batch_id - 1).first()["max_time"] if batch_id else None
         timed = batch.filter(F.col("event_time").isNotNull())
         marked = ev.late_events_marked(timed, initial_max=prev)
         kept = marked.filter(F.col("watermark_ms").isNull() | (F.col("event_time") >= F.col("watermark_ms")))
@@ -236,8 +237,10 @@ def tracker_marked(messages: DataFrame) -> DataFrame:
     """Decoded event messages with ``valid``: a JSON object with user, channel, type and integer time."""
     parsed = F.from_json("value", EVENT_MESSAGE_SCHEMA)
     p = messages.select("*", parsed.alias("_m"))
+    # The parser above turns a number into text; only text is a user id.
+    user_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), "$.userId", "variant"))
     valid = (
-        is_json_object(F.col("value"))
+        is_json_object(F.col("value")) & (F.coalesce(user_kind, F.lit("STRING")) == "STRING")
         & F.col("_m.userId").isNotNull() & F.col("_m.channel").isNotNull() & F.col("_m.eventType").isNotNull()
         & plain_long(F.col("_m.eventTime")).isNotNull()
     )

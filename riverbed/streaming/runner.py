@@ -29,37 +29,40 @@ class BatchFolder:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
+    def _names(self, spark: SparkSession, folder: str) -> list[str]:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+    def _attempt(self, spark: SparkSession, batch_id: int) -> str | None:
+        """The committed attempt of one batch id; looks at no other batch."""
+        folder = f"{self.path}/batch_id={batch_id}"
+        attempts = sorted(a for a in self._names(spark, folder) if a.startswith("attempt="))
+        return next((a for a in attempts if "_SUCCESS" in self._names(spark, f"{folder}/{a}")), None)
+
     def _committed(self, spark: SparkSession) -> dict[int, str]:
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        root = hadoop.Path(self.path)
-        fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        found: dict[int, str] = {}
-        if not fs.exists(root):
-            return found
-        for batch in fs.listStatus(root):
-            name = batch.getPath().getName()
-            if not name.startswith("batch_id="):
-                continue
-            attempts = sorted(
-                a.getPath().getName() for a in fs.listStatus(batch.getPath())
-                if a.getPath().getName().startswith("attempt=") and fs.exists(hadoop.Path(a.getPath(), "_SUCCESS"))
-            )
-            if attempts:
-                found[int(name.split("=", 1)[1])] = attempts[0]
-        return found
+        ids = [int(n.split("=", 1)[1]) for n in self._names(spark, self.path) if n.startswith("batch_id=")]
+        return {b: a for b in ids if (a := self._attempt(spark, b))}
 
     def next_id(self, spark: SparkSession) -> int:
         """The batch id after the last committed one, for writes that no stream numbers."""
         return max(self._committed(spark), default=-1) + 1
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if batch_id in self._committed(df.sparkSession):
+        if self._attempt(df.sparkSession, batch_id):
             return
         df.write.parquet(f"{self.path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
-    def read(self, spark: SparkSession, schema: str | None = None, before: int | None = None) -> DataFrame:
-        """All committed batches (with a ``batch_id`` column), optionally only those before a batch id."""
-        chosen = sorted((b, a) for b, a in self._committed(spark).items() if before is None or b < before)
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one committed batch."""
+        attempt = self._attempt(spark, batch_id)
+        if attempt is None:
+            raise FileNotFoundError(f"batch {batch_id} is not committed under {self.path}")
+        return spark.read.parquet(f"{self.path}/batch_id={batch_id}/{attempt}")
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """All committed batches, with a ``batch_id`` column."""
+        chosen = sorted(self._committed(spark).items())
         if not chosen:
             if schema is None:
                 raise FileNotFoundError(f"no committed batches under {self.path}")

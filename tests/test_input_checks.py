@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from riverbed.plans.streams import tracker_marked
 from riverbed.plans.sequences import sequence_scan
 from riverbed.sources.topics import split_valid
 
@@ -19,3 +20,9 @@ def test_only_whole_json_objects_are_messages(spark):
 @pytest.mark.parametrize(("lo", "hi"), [(2**63 - 3, 2**63 - 1), (-(2**63), -(2**63) + 2), (5, 5), (5, 4)])
 def test_sequences_reach_both_ends_of_the_range(spark, lo, hi):
     assert sorted(r.n for r in sequence_scan(spark, "unused", lo, hi).collect()) == list(range(lo, hi + 1))
+
+
+def test_tracker_takes_only_text_as_user_id(spark):
+    event = '{"userId": %s, "channel": "APP", "eventType": "PURCHASE", "eventTime": 5}'
+    messages = spark.createDataFrame([(event % user,) for user in ('"7"', "7", "null", "true", '"u"')], "value string")
+    assert [r.valid for r in tracker_marked(messages).collect()] == [True, False, False, False, True]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riverbed.plans.replication import cell_delete_rows, snapshot_load
 from riverbed.sources.tables import stream_table
-from riverbed.streaming.runner import append_files, run_to_end
+from riverbed.streaming.runner import BatchFolder, append_files, run_to_end
 
 
 def test_second_snapshot_replaces_the_first(spark, sf0001, tmp_path):
@@ -41,3 +41,23 @@ def test_files_dated_long_ago_are_read_after_a_restart(spark, tmp_path):
         land(i, age)
         run_to_end(append_files(stream_table(spark, str(tmp_path), "t"), out, checkpoint))
     assert sorted(r.id for r in spark.read.parquet(out).collect()) == list(range(20))
+
+
+def test_a_write_looks_only_at_its_own_batch(spark, tmp_path, monkeypatch):
+    folder, listed = BatchFolder(str(tmp_path / "batches")), []
+    names = BatchFolder._names
+    monkeypatch.setattr(BatchFolder, "_names", lambda self, s, path: listed.append(path) or names(self, s, path))
+    for batch_id in range(4):
+        listed.clear()
+        folder.write(spark.range(batch_id, batch_id + 1), batch_id)
+        assert [p.rpartition("/")[2] for p in listed] == [f"batch_id={batch_id}"]
+    folder.write(spark.range(9), 3)  # a repeated batch adds nothing
+    assert folder.read_batch(spark, 3).first()["id"] == 3
+    assert folder.read(spark).count() == 4
+
+
+def test_a_batch_that_failed_half_way_counts_once(spark, tmp_path):
+    folder = BatchFolder(str(tmp_path / "batches"))
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{folder.path}/batch_id=0/attempt=a0")
+    folder.write(spark.range(3), 0)
+    assert folder.read(spark).count() == 3
