@@ -27,6 +27,8 @@ MIN_CHARS = 20
 MIN_DOCS = 3
 KEY = ["key_high", "key_low"]
 KEYS_PER_SHARD = 200_000
+#: Share of a filter's slots in use from which it is built anew, larger.
+FULL = 0.7
 #: Filters are sent to all tasks up to this size in all; beyond it every line goes to the exact join.
 FILTER_BYTES = 32 << 20
 
@@ -81,7 +83,7 @@ def _update_filter(key: tuple, old: pd.DataFrame, changes: pd.DataFrame) -> pd.D
     else:
         found = CuckooFilter.empty(2 * len(added))
     if not found.insert(added):
-        raise RuntimeError(f"filter of shard {shard} is full; build the index anew with more shards")
+        raise RuntimeError(f"filter of shard {shard} is full")
     return pd.DataFrame({"shard": [shard], "filter": [found.to_bytes()]})
 
 
@@ -119,16 +121,25 @@ class LineIndex:
         self._update_filters()
 
     def _update_filters(self) -> None:
+        """Apply what changed to each filter; one that gets full is built anew from all repeated lines of its shard.
+
+        Once shards hold twice their share of lines, there are more of them and all filters are new.
+        """
         now = self.repeated().select(*KEY, F.lit(True).alias("repeated"))
-        if not self.shards:
-            self.shards = now.count() // KEYS_PER_SHARD + 1
-        old = self.spark.createDataFrame([], "shard long, filter binary")
-        if self.version > 1:
+        count, old = now.count(), self.spark.createDataFrame([], "shard long, filter binary")
+        dealt_anew = not self.shards or count > 2 * KEYS_PER_SHARD * self.shards
+        if dealt_anew:
+            self.shards = count // KEYS_PER_SHARD + 1
+        shard = F.pmod("key_low", F.lit(self.shards))
+        if self.version > 1 and not dealt_anew:
             old = self.spark.read.parquet(f"{self.folder}/filters/{self.version - 1}")
             before = self.spark.read.parquet(f"{self.folder}/repeated/{self.version - 1}").select(*KEY)
-            now = now.join(before, KEY, "left_anti").union(
-                before.join(now, KEY, "left_anti").withColumn("repeated", F.lit(False)))
-        changes = now.select(F.pmod("key_low", F.lit(self.shards)).alias("shard"), F.col("key_high").alias("hash"), "repeated")
+            slots = F.length("filter") / 2
+            full = [r.shard for r in now.groupBy(shard.alias("shard")).count().join(old, "shard").where(F.col("count") > FULL * slots).collect()]
+            old = old.where(~F.col("shard").isin(full))
+            now = now.where(shard.isin(full)).union(now.where(~shard.isin(full)).join(before, KEY, "left_anti")).union(
+                before.where(~shard.isin(full)).join(now, KEY, "left_anti").withColumn("repeated", F.lit(False)))
+        changes = now.select(shard.alias("shard"), F.col("key_high").alias("hash"), "repeated")
         old.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(
             _update_filter, "shard long, filter binary").write.parquet(f"{self.folder}/filters/{self.version}")
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from riverbed.llm import line_dedup
 from riverbed.llm.cuckoo import CuckooFilter
 from riverbed.llm.line_dedup import LineIndex, drop_repeated_lines, line_dedup_report
 
@@ -65,6 +66,21 @@ def test_deleting_documents_gives_lines_back(spark, tmp_path):
     assert dropped() == {0, 1, 2}
 
 
+def test_an_index_grows_with_later_loads(spark, tmp_path, monkeypatch):
+    def load(first, lines):
+        text = "\n".join(f"{LONG} {k}" for k in range(lines))
+        return spark.createDataFrame([(first + i, text) for i in range(3)], "doc_id long, text string")
+
+    index = LineIndex(spark, str(tmp_path))
+    index.insert(load(0, 5))
+    for first, lines, keys_per_shard in ((10, 600, 200_000), (20, 2000, 200)):
+        monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", keys_per_shard)
+        docs = load(first, lines)
+        index.insert(docs)
+        assert {r.doc_id: r.cleaned.n_dropped for r in index.clean(docs).collect()} == {first: lines, first + 1: lines, first + 2: 0}
+    assert index.shards == 11
+
+
 def test_cuckoo_filter():
     rng = np.random.default_rng(1)
     keys, others = rng.integers(-2**63, 2**63 - 1, 20_000), rng.integers(-2**63, 2**63 - 1, 100_000)
