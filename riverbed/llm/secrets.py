@@ -80,6 +80,7 @@ class SecretNetwork:
     output: np.ndarray  # (2 * filters + 1,)
     scale: tuple[float, float] = (1.0, 0.0)
     threshold: float = 2.0  # above 1: finds nothing
+    precision: float = float("nan")  # share of true secrets among the held-out findings that the threshold lets through
 
     @classmethod
     def fit(cls, windows: np.ndarray, labels: np.ndarray, rounds: int = 30, width: int = 4, filters: int = 12) -> SecretNetwork:
@@ -124,15 +125,20 @@ class SecretNetwork:
         return 1 / (1 + np.exp(-np.clip(self.scale[0] * self.margin(windows) + self.scale[1], -30, 30)))
 
     def _calibrate(self, margins: np.ndarray, labels: np.ndarray) -> None:
-        """Fit a logistic curve to held-out margins, then take the highest threshold with the wanted recall."""
+        """Fit a logistic curve to held-out margins, then take the highest threshold with the wanted recall.
+
+        ``precision`` says what that recall costs.
+        """
         a, b = 1.0, 0.0
         target = np.where(labels == 1, 1 - 1 / (2 + labels.sum()), 1 / (2 + (1 - labels).sum()))
         for _ in range(500):
             error = 1 / (1 + np.exp(-np.clip(a * margins + b, -30, 30))) - target
             a, b = a - 0.05 * np.mean(error * margins), b - 0.05 * np.mean(error)
         self.scale = (float(a), float(b))
-        p = 1 / (1 + np.exp(-np.clip(a * margins[labels == 1] + b, -30, 30)))
-        self.threshold = max(0.5, float(np.quantile(p, 1 - WANTED_RECALL))) if len(p) else 2.0
+        p = 1 / (1 + np.exp(-np.clip(a * margins + b, -30, 30)))
+        if labels.any():
+            self.threshold = float(np.quantile(p[labels == 1], 1 - WANTED_RECALL, method="lower"))
+            self.precision = float(np.mean(labels[p >= self.threshold]))
 
 
 def _findings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

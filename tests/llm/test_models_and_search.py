@@ -127,6 +127,15 @@ def test_network_learns_from_whole_texts(spark):
     assert len(labelled_findings(frame.limit(0))[1]) == 0
 
 
+def test_threshold_keeps_the_wanted_recall():
+    margins, labels = np.array([-3.0] * 30 + [3.0] * 70 + [-3.0] * 900), np.repeat([1, 0], [100, 900])
+    network = SecretNetwork.fit(np.zeros((0, 80), dtype=int), np.zeros(0))
+    network._calibrate(margins, labels)
+    accepted = 1 / (1 + np.exp(-(network.scale[0] * margins + network.scale[1]))) >= network.threshold
+    assert accepted[labels == 1].mean() >= 0.95
+    assert network.precision == labels[accepted].mean()
+
+
 def test_held_out_accuracy(spark, sf001):
     langs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = language_report(spark, sf001).join(langs, "doc_id").where("held_out").collect()
