@@ -28,6 +28,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
+#: Words and numbers with marks between them: names, dates, paths. No piece mixes letters and digits as random tokens do.
+HARMLESS = re.compile(r"[-_/+=]*(?:(?:[0-9]+|[A-Z]?[a-z]{1,15}|[A-Z]{1,15})(?:[-_/+=]+|$))+")
 PLAIN = re.compile(r"(?<!\S)[^\s\"']{5,}")
 KEYWORDS = ("pass", "secret", "token", "api")
 
@@ -57,6 +59,11 @@ def other_candidates(text: str, known: list[tuple[int, int, str, int]]) -> list[
             if DIGIT.search(m[0]) and not any(a < m.end() and m.start() < b for a, b, _, _ in known)]
 
 
+def may_be_secret(token: str) -> bool:
+    """Whether a token holds a candidate for the network that is not known to be harmless."""
+    return any(DIGIT.search(c) and not HARMLESS.fullmatch(c) for c in CANDIDATE.findall(token))
+
+
 #: Classes of characters: digits, letters a-f and g-z in either case, and single marks.
 CLASSES = np.zeros(0x180, dtype=np.int64)
 for _i, _set in enumerate(("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", " \n\t", "=", ":", "\"'", "-_", "/+", ".", "@"), 1):
@@ -142,19 +149,28 @@ class SecretNetwork:
 
 
 def _findings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows ``doc_id``, ``start``, ``label`` and ``window`` for whole texts."""
+    """Rows ``doc_id``, ``start``, ``label`` and ``window`` for whole texts.
+
+    Every other secret after a key word is shown without it, so that the
+    network learns the form of secrets too and not only the rules.
+    """
     for frame in frames:
         rows = []
         for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
             known = rule_spans(text)
-            rows += [(doc_id, secret, 1, window(text, secret, end)) for _, end, kind, secret in known if kind != "hex"]
+            for start, end, kind, secret in known:
+                if kind == "assign" and secret % 2:
+                    bare = text[max(0, start - BEFORE) : start]
+                    rows.append((doc_id, secret, 1, window(bare + text[secret : end + AFTER], len(bare), len(bare) + end - secret)))
+                elif kind != "hex":
+                    rows.append((doc_id, secret, 1, window(text, secret, end)))
             taken = sorted((a, b) for a, b, _, _ in known)
             k = 0
             for m in PLAIN.finditer(text):
                 while k < len(taken) and taken[k][1] <= m.start():
                     k += 1
                 free = k == len(taken) or taken[k][0] >= m.end()
-                if free and (DIGIT.search(m[0]) or m.start() % 50 == 0):
+                if free and (DIGIT.search(m[0]) or m.start() % 50 == 0) and not may_be_secret(m[0]):
                     rows.append((doc_id, m.start(), 0, window(text, m.start(), m.end())))
         yield pd.DataFrame(rows, columns=["doc_id", "start", "label", "window"])
 
@@ -163,7 +179,8 @@ def labelled_findings(docs: DataFrame, max_docs: int = TRAINING_DOCS, max_rows:
     """Windows and labels: at most ``max_rows`` of either label from at most ``max_docs`` whole documents, both chosen by hash.
 
     Secrets that follow a key word or have an access key's form are labelled 1;
-    plain numbers, addresses and long words are labelled 0.
+    plain numbers, addresses and long words are labelled 0. Tokens that no rule
+    covers but that may be secrets have no label.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     likely = docs.where(F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)|AKIA|[0-9]{4}")).select("doc_id")

@@ -12,7 +12,7 @@ from riverbed.llm.language_id import LanguageModel, identify_languages, language
 from riverbed.llm.nearest import nearest_neighbours
 from riverbed.llm.packing import WINDOW, pack_documents
 from riverbed.llm.quality_classifier import quality_score_report
-from riverbed.llm.secrets import SecretNetwork, labelled_findings, mask_secrets, scan_secrets
+from riverbed.llm.secrets import SecretNetwork, find_secrets, labelled_findings, mask_secrets, scan_secrets, window
 from riverbed.llm.similar_sets import keep_one_of_each_group, similar_groups
 
 TEXTS = [None, "", " ", "a", "it's  one\n\n two <|endoftext|>", "naïve café 東京 🙂", "x" * 3000, "ab" * 700 + " 12345", "the same text", "the same text"]
@@ -127,6 +127,28 @@ def test_network_learns_from_whole_texts(spark):
     assert len(labelled_findings(frame.limit(0))[1]) == 0
 
 
+def test_unlabelled_tokens_are_no_counterexamples(spark):
+    # made-up credentials
+    rng = np.random.default_rng(6)
+    letters = list("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghjkmnpqrstuvwxyz23456789")
+    keyed, bare = (["".join(rng.choice(letters, 22)) + "7" for _ in range(120)] for _ in range(2))
+    notes = [f"notes-of-2024-05-{100 + i}" for i in range(120)]
+    texts = [f"{'see ' * (i % 7)}{notes[i]} then {bare[i]} and {'so ' * (i % 4)}password={keyed[i]} end" for i in range(120)]
+    windows, labels = labelled_findings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    shown = {(tuple(w), label) for w, label in zip(windows.tolist(), labels)}
+
+    def at(i, token):
+        start = texts[i].index(token)
+        return tuple(window(texts[i], start, start + len(token)).tolist())
+
+    assert all((at(i, notes[i]), 0) in shown and (at(i, bare[i]), 0) not in shown for i in range(120))
+    assert labels.sum() == 120 and 0 < sum((at(i, keyed[i]), 1) in shown for i in range(120)) < 120
+    network = SecretNetwork.fit(windows, labels)
+    found = [{t[a:b] for a, b, kind, _ in find_secrets(t, network) if kind == "learned"} for t in texts]
+    assert np.mean([token in f for token, f in zip(bare, found)]) > 0.8
+    assert np.mean([note in f for note, f in zip(notes, found)]) < 0.2
+
+
 def test_threshold_keeps_the_wanted_recall():
     margins, labels = np.array([-3.0] * 30 + [3.0] * 70 + [-3.0] * 900), np.repeat([1, 0], [100, 900])
     network = SecretNetwork.fit(np.zeros((0, 80), dtype=int), np.zeros(0))
