@@ -5,6 +5,9 @@ documents. Kneser-Ney smoothing turns the counts into log probabilities, which
 stand in sorted arrays of sequence codes with one column for each language.
 The language with the lowest mean cross-entropy wins; a text whose best
 cross-entropy is far above that of the language's own texts is marked.
+
+A model too large for one machine stays in tables. Tasks then hold only its
+most frequent sequences, and the others are looked up by joins.
 """
 
 from __future__ import annotations
@@ -15,16 +18,17 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.llm.components import written
 from riverbed.llm.textbytes import blocks
 from riverbed.sources.tables import read_table
 
 ORDER = 4
 DISCOUNT = 0.75
-#: The most frequent sequences that the model keeps, which bounds its size; rarer ones back off to shorter ones.
-MAX_SEQUENCES = 1_000_000
+#: Probabilities (sequences times languages) that a task holds; a larger model stays in tables.
+TASK_VALUES = 4_000_000
 #: Labelled documents on which confidence and rejection are calibrated, in the order of their ids' hashes.
 CALIBRATION_DOCS = 2000
 UNKNOWN = "und"
@@ -64,8 +68,8 @@ def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return found, np.searchsorted(ends, at[ORDER - 1 :], side="right")
 
 
-def count_sequences(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) -> pd.DataFrame:
-    """``lang``, ``code`` and ``n`` over all texts; at most ``max_sequences`` rows, the most frequent."""
+def count_sequences(labelled: DataFrame) -> DataFrame:
+    """``lang``, ``code`` and ``n`` over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in blocks(batches, "text", 1 << 20):
@@ -81,7 +85,11 @@ def count_sequences(labelled: DataFrame, max_sequences: int = MAX_SEQUENCES) ->
                                              names=["lang", "code", "n"])
 
     rows = labelled.select("text", "lang").mapInArrow(count, "lang string, code long, n long")
-    return rows.groupBy("lang", "code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "code").limit(max_sequences).toPandas()
+    return rows.groupBy("lang", "code").agg(F.sum("n").alias("n"))
+
+
+def without_letters(texts: list[str | None]) -> np.ndarray:
+    return np.array([not any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
 
 
 @dataclass
@@ -151,9 +159,11 @@ class LanguageModel:
             out[:, column] = -np.bincount(rows, logs[:, column], len(texts))[: len(texts)]
         return out / np.maximum(n, 1)[:, None], n
 
-    def calibrate(self, texts: list[str | None], languages: list[str]) -> None:
-        """Choose how sharply margins turn into scores, and each language's limit for its own texts."""
-        entropy, n = self.cross_entropy(texts)
+    def calibrate(self, entropy: np.ndarray, n: np.ndarray, languages: list[str]) -> None:
+        """Choose how sharply margins turn into scores, and each language's limit for its own texts.
+
+        Takes the ``cross_entropy`` of texts and their true languages.
+        """
         truth = np.array([self.languages.index(x) if x in self.languages else -1 for x in languages], dtype=int)
         rows = np.flatnonzero((n > 20) & (truth >= 0))
         if not len(rows):
@@ -178,8 +188,10 @@ class LanguageModel:
         """Language, score and whether the text is unlike the language's own; without letters ``und`` and 0."""
         if not self.languages:
             return pd.DataFrame({"language": [UNKNOWN] * len(texts), "score": 0.0, "rejected": True})
-        entropy, _ = self.cross_entropy(texts)
-        empty = np.array([not any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+        return self.judge(self.cross_entropy(texts)[0], without_letters(texts))
+
+    def judge(self, entropy: np.ndarray, empty: np.ndarray) -> pd.DataFrame:
+        """The same from the texts' cross-entropies and whether they are without letters."""
         best = entropy.argmin(axis=1)
         return pd.DataFrame({
             "language": np.where(empty, UNKNOWN, np.array(self.languages, dtype=object)[best]),
@@ -188,26 +200,147 @@ class LanguageModel:
         })
 
 
-def fit_language_model(labelled: DataFrame) -> LanguageModel:
+def _suffix(code: str, k: int) -> Column:
+    """A sequence without its first ``k`` characters."""
+    return F.col(code).bitwiseAND(F.lit((1 << 16 * (ORDER - k)) - 1)) if k else F.col(code)
+
+
+def probability_tables(counts: DataFrame, languages: list[str]) -> list[DataFrame]:
+    """``code`` and ``p``, its probability in each language, from long to short sequences; the same as ``LanguageModel.fit``."""
+    width = len(languages)
+
+    def weigh(rows: pa.Table) -> pa.Table:
+        lang, n = rows["lang"].to_numpy(), rows["n"].to_numpy().astype(float)
+        codes, at = np.unique(rows["code"].to_numpy().view(np.uint64), return_inverse=True)
+        before, group = np.unique(codes >> _BITS, return_inverse=True)
+        own, totals, kinds = np.zeros((len(codes), width)), np.zeros((len(before), width)), np.zeros((len(before), width))
+        own[at, lang] = np.maximum(n - DISCOUNT, 0)
+        np.add.at(totals, (group[at], lang), n)
+        np.add.at(kinds, (group[at], lang), 1)
+        rest = np.where(totals > 0, DISCOUNT * kinds / np.maximum(totals, 1), 1)[group]
+        ends = np.arange(len(codes) + 1, dtype=np.int32) * width
+        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x.ravel())) for x in (own / np.maximum(totals, 1)[group], rest)]
+        return pa.Table.from_arrays([pa.array(codes.view(np.int64)), *lists], names=["code", "own", "rest"])
+
+    number = F.array_position(F.lit(languages), F.col("lang")).cast("long") - 1
+    levels = [counts.select(number.alias("lang"), "code", "n")]
+    for k in range(1, ORDER):
+        levels.append(written(levels[-1].groupBy("lang", _suffix("code", k).alias("code")).agg(F.count("*").alias("n")), "sequences"))
+    alphabet = levels[-1].select("code").distinct().count() + 1
+    tables: list[DataFrame] = []
+    for k in range(ORDER - 1, -1, -1):
+        # Sequences that differ only in the last character are weighed together.
+        shards = levels[k].count() * width // TASK_VALUES * 4 + 8
+        shard = F.pmod(F.xxhash64(F.shiftrightunsigned("code", 16)), F.lit(shards))
+        found = levels[k].groupBy(shard).applyInArrow(weigh, "code long, own array<double>, rest array<double>")
+        if tables:
+            found = found.join(tables[0].toDF("suffix", "shorter"), _suffix("code", k + 1) == F.col("suffix"))
+        else:
+            found = found.withColumn("shorter", F.array_repeat(F.lit(1 / alphabet), width))
+        p = F.zip_with("own", F.zip_with("rest", "shorter", lambda x, y: x * y), lambda x, y: x + y)
+        tables.insert(0, written(found.select("code", p.alias("p")), "probabilities"))
+    return tables
+
+
+@dataclass
+class StoredModel:
+    """A model in tables; ``frequent`` has the languages, limits and the most frequent long sequences."""
+
+    frequent: LanguageModel
+    tables: list[DataFrame]
+
+    @classmethod
+    def fit(cls, counts: DataFrame, languages: list[str]) -> StoredModel:
+        tables = probability_tables(counts, languages)
+        most = counts.groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(TASK_VALUES // (2 * len(languages)))
+        rows = tables[0].join(most, "code").select("code", "p").toArrow()
+        codes = rows["code"].to_numpy().view(np.uint64)
+        logs = np.log(rows["p"].combine_chunks().flatten().to_numpy()).reshape(-1, len(languages)).astype(np.float32)
+        order = np.argsort(codes)
+        floor = np.full(len(languages), -np.log(tables[-1].count() + 1))
+        return cls(LanguageModel(languages, [(codes[order], logs[order])], floor, limits=np.full(len(languages), np.inf)), tables)
+
+    def cross_entropy(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, ``lang``, ``empty``, number of sequences ``n`` and ``entropy`` in each language, for every row of ``docs``."""
+        sent, width = docs.sparkSession.sparkContext.broadcast(self.frequent.levels[0]), len(self.frequent.languages)
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, table = sent.value
+            for batch in blocks(batches, "text", 1 << 20):
+                texts = batch.column("text").to_pylist()
+                codes, rows = sequences(texts)
+                spot = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                hit = known[spot] == codes
+                sums = np.stack([np.bincount(rows[hit], table[spot[hit], k], len(texts))[: len(texts)] for k in range(width)], axis=1)
+                order = np.argsort(rows[~hit], kind="stable")
+                ends = np.searchsorted(rows[~hit][order], np.arange(len(texts) + 1)).astype(np.int32)
+                others = pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[~hit][order][: ends[-1]].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("row"), batch.column("doc_id"), batch.column("lang"), pa.array(without_letters(texts)),
+                    pa.array(np.bincount(rows, minlength=len(texts))[: len(texts)]), pa.array(sums.tolist(), pa.list_(pa.float64())), others],
+                    names=["row", "doc_id", "lang", "empty", "n", "sums", "others"])
+
+        numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "lang", "text")
+        found = written(numbered.mapInArrow(
+            score, "row long, doc_id long, lang string, empty boolean, n long, sums array<double>, others array<long>"), "scored")
+        others = found.select("row", F.explode("others").alias("code")).groupBy("row", "code").agg(F.count("*").alias("times"))
+        logs = others.select("code").distinct()
+        for k, table in enumerate(self.tables):
+            logs = logs.join(table.toDF(f"code_{k}", f"p_{k}"), _suffix("code", k) == F.col(f"code_{k}"), "left")
+        floor = F.array_repeat(F.lit(float(np.exp(self.frequent.floor[0]))), width)
+        logs = logs.select("code", F.coalesce(*(f"p_{k}" for k in range(ORDER)), floor).alias("p"))
+        more = others.join(logs, "code").groupBy("row").agg(
+            F.array(*(F.sum(F.col("times") * F.log(F.col("p")[k])) for k in range(width))).alias("more"))
+        total = F.when(F.col("more").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "more", lambda x, y: x + y))
+        return found.join(more, "row", "left").select(
+            "doc_id", "lang", "empty", "n", F.transform(total, lambda x: -x / F.greatest("n", F.lit(1))).alias("entropy"))
+
+
+def fit_language_model(labelled: DataFrame) -> LanguageModel | StoredModel:
     """Learn from ``doc_id``, ``text`` and ``lang``; rows without a text or language are left out."""
     labelled = labelled.where("text is not null and lang is not null")
-    model = LanguageModel.fit(count_sequences(labelled))
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_DOCS).select("text", "lang").toArrow().combine_chunks()
-    for_all = [b.to_pydict() for b in sample.to_batches()]
-    if for_all and model.languages:
-        model.calibrate([t for b in for_all for t in b["text"]], [x for b in for_all for x in b["lang"]])
+    counts = written(count_sequences(labelled), "counts")
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
+    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_DOCS).select("doc_id", "text", "lang")
+    if counts.count() * len(languages) > TASK_VALUES:
+        stored = StoredModel.fit(counts, languages)
+        rows = stored.cross_entropy(sample).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+        stored.frequent.calibrate(np.array([r.entropy for r in rows]), np.array([r.n for r in rows]), [r.lang for r in rows])
+        return stored
+    model = LanguageModel.fit(counts.toPandas())
+    if model.languages:
+        texts = sample.toArrow()
+        model.calibrate(*model.cross_entropy(texts["text"].to_pylist()), texts["lang"].to_pylist())
     return model
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+FOUND = "doc_id long, language string, score double, rejected boolean"
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel | StoredModel) -> DataFrame:
     """``doc_id``, ``language``, ``score`` and ``rejected`` of every row of ``docs``."""
+    def rows(batch: pa.RecordBatch, found: pd.DataFrame) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(found[c]) for c in ("language", "score", "rejected"))],
+                                          names=["doc_id", "language", "score", "rejected"])
+
+    if isinstance(model, StoredModel):
+        frequent = model.frequent
+        judge = LanguageModel(frequent.languages, sharpness=frequent.sharpness, limits=frequent.limits)
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    entropy = batch.column("entropy").flatten().to_numpy().reshape(batch.num_rows, -1)
+                    yield rows(batch, judge.judge(entropy, batch.column("empty").to_numpy(zero_copy_only=False)))
+
+        texts = docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"))
+        return model.cross_entropy(texts).select("doc_id", "empty", "entropy").mapInArrow(choose, FOUND)
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", 1 << 20):
-            found = model.predict(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(found[c]) for c in ("language", "score", "rejected"))],
-                                             names=["doc_id", "language", "score", "rejected"])
+            yield rows(batch, model.predict(batch.column("text").to_pylist()))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, language string, score double, rejected boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, FOUND)
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 import tiktoken
 
+from riverbed.llm import language_id
 from riverbed.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_documents, read_ranks
-from riverbed.llm.language_id import LanguageModel, identify_languages, language_report
+from riverbed.llm.language_id import LanguageModel, fit_language_model, identify_languages, language_report
 from riverbed.llm.nearest import nearest_neighbours
 from riverbed.llm.packing import WINDOW, pack_documents
 from riverbed.llm.quality_classifier import quality_score_report
@@ -167,6 +168,28 @@ def test_held_out_accuracy(spark, sf001):
     assert np.mean([r.quality == r.predicted for r in rows]) > 0.9
 
 
+def test_a_rare_language_keeps_its_sequences_beside_a_large_one(spark):
+    rng = np.random.default_rng(8)
+    large = "".join(map(chr, rng.integers(0x4E00, 0x9F00, 1_050_000)))
+    texts = [(i, (large[i * 50_000 : (i + 1) * 50_000]) * 2, "large") for i in range(21)] + [(99, "kivu manopa telu", "rare")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "telu kivu"), (2, large[:40]), (3, None)], "doc_id long, text string")
+    found = {r.doc_id: r.language for r in identify_languages(asked, fit_language_model(frame)).collect()}
+    assert found == {1: "rare", 2: "large", 3: "und"}
+
+
+def test_a_model_in_tables_gives_the_same_languages(spark, sf0001, monkeypatch):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    whole = {r.doc_id: r for r in language_report(spark, sf0001).collect()}
+    monkeypatch.setattr(language_id, "TASK_VALUES", 8000)
+    assert isinstance(fit_language_model(docs), language_id.StoredModel)
+    stored = language_report(spark, sf0001).collect()
+    assert len(stored) == docs.count()
+    for r in stored:
+        assert (r.lang_pred, r.rejected) == (whole[r.doc_id].lang_pred, whole[r.doc_id].rejected)
+        assert r.score == pytest.approx(whole[r.doc_id].score, abs=1e-4)
+
+
 def test_texts_without_letters_have_no_language(spark):
     import pandas as pd
     code = sum(ord(c) << 16 * k for k, c in enumerate(" aab"))
