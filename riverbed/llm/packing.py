@@ -2,7 +2,8 @@
 
 Documents are tokenized once into a shared table. Token frequencies over all
 documents weigh a BM25 inverted index, built for one shard of documents at a
-time. A seed document starts each window; the index returns its best unused
+time. Before that, documents are sorted by the rarest of their heaviest tokens,
+so that related ones meet in a shard wherever they were stored. A seed document starts each window; the index returns its best unused
 neighbours, which fill the window in turn. What no longer fits of a document
 starts the next window.
 """
@@ -34,6 +35,8 @@ SHARD_BYTES = 2 << 20
 K1, B = 1.2, 0.75
 #: A seed's tokens of the highest weight that are looked up.
 QUERY_TOKENS = 24
+#: A document's tokens of the highest weight, the rarest of which say where it is sorted.
+TOPIC_TOKENS = 8
 
 
 def tokenize(docs: DataFrame, ranks: dict[bytes, int], end: int = END_OF_DOCUMENT) -> DataFrame:
@@ -62,8 +65,8 @@ def _postings(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return pairs >> 32, pairs & 0xFFFFFFFF, n
 
 
-def token_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
-    """Inverse document frequency of each of the 65,536 possible ids, and the mean document length."""
+def token_weights(tokens: DataFrame) -> tuple[np.ndarray, float, np.ndarray]:
+    """Inverse document frequency of each of the 65,536 possible ids, the mean document length, and which ids several documents have."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n_docs, n_tokens = np.zeros(1 << 16, dtype=np.int64), 0, 0
         for batch in blocks(batches, "ids", SHARD_BYTES):
@@ -77,7 +80,45 @@ def token_weights(tokens: DataFrame) -> tuple[np.ndarray, float]:
     n_docs, n_tokens = sums.pop(-1, 0), sums.pop(-2, 0)
     held = np.zeros(1 << 16)
     held[list(sums)] = list(sums.values())
-    return np.log1p((n_docs - held + 0.5) / (held + 0.5)), n_tokens / max(n_docs, 1)
+    return np.log1p((n_docs - held + 0.5) / (held + 0.5)), n_tokens / max(n_docs, 1), held > 1
+
+
+def _bm25(weights: np.ndarray, n: np.ndarray, lengths: np.ndarray, mean_length: float) -> np.ndarray:
+    return weights * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths / mean_length))
+
+
+def topics(docs: list[np.ndarray], weights: np.ndarray, mean_length: float, shared: np.ndarray) -> np.ndarray:
+    """For each document the two rarest of its heaviest tokens that others have too; -1 where there are none."""
+    token, doc, n = _postings(docs)
+    kept = shared[token]
+    token, doc, n = token[kept], doc[kept], n[kept]
+    heavy = _first_of_each(doc, _bm25(weights[token], n, np.array([len(d) for d in docs])[doc], mean_length), token, TOPIC_TOKENS)[0]
+    token, doc = token[heavy], doc[heavy]
+    rare, rank = _first_of_each(doc, weights[token], token, 2)
+    out = np.full((len(docs), 2), -1)
+    out[doc[rare], rank] = token[rare]
+    return out
+
+
+def _first_of_each(doc: np.ndarray, value: np.ndarray, token: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ``count`` largest values of each document stand, and their ranks."""
+    order = np.lexsort((token, -value, doc))
+    rank = np.arange(len(order)) - np.searchsorted(doc[order], doc[order])
+    return order[rank < count], rank[rank < count]
+
+
+def sort_by_topic(tokens: DataFrame, weights: np.ndarray, mean_length: float, shared: np.ndarray) -> DataFrame:
+    """``doc_id`` and ``ids`` in an order that brings related documents together; a topic of many documents spans several tasks."""
+    sent = tokens.sparkSession.sparkContext.broadcast((weights, mean_length, shared))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "ids", SHARD_BYTES):
+            found = topics(_tokens(batch), *sent.value)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found[:, 0]), pa.array(found[:, 1])], names=["doc_id", "ids", "topic", "second"])
+
+    order = ["topic", "second", "doc_id"]
+    found = tokens.select("doc_id", "ids").mapInArrow(add, "doc_id long, ids binary, topic long, second long")
+    return found.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
 
 
 class ShardIndex:
@@ -86,7 +127,7 @@ class ShardIndex:
     def __init__(self, docs: list[np.ndarray], weights: np.ndarray, mean_length: float):
         self.token, self.doc, n = _postings(docs)
         lengths = np.array([len(d) for d in docs])
-        self.weight = weights[self.token] * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[self.doc] / mean_length))
+        self.weight = _bm25(weights[self.token], n, lengths[self.doc], mean_length)
         self.starts = np.searchsorted(self.token, np.arange((1 << 16) + 1))
         order = np.argsort(self.doc, kind="stable")
         self.by_doc, self.doc_starts = order, np.searchsorted(self.doc[order], np.arange(len(docs) + 1))
@@ -150,7 +191,8 @@ def pack_tokens(tokens: DataFrame) -> DataFrame:
     Every id lies in exactly one piece. Only the last sequence of each task's
     documents has room left. ``ids`` are unsigned 16-bit, little-endian.
     """
-    sent = tokens.sparkSession.sparkContext.broadcast(token_weights(tokens))
+    weights, mean_length, shared = token_weights(tokens)
+    sent = tokens.sparkSession.sparkContext.broadcast((weights, mean_length))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, mean_length = sent.value
@@ -164,7 +206,7 @@ def pack_tokens(tokens: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64())
                                               for n, c in zip(names, zip(*rows, strict=True), strict=True)], names=names)
 
-    return tokens.select("doc_id", "ids").mapInArrow(pack, PIECES)
+    return sort_by_topic(tokens, weights, mean_length, shared).mapInArrow(pack, PIECES)
 
 
 def pack_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from riverbed.llm import language_id
+from riverbed.llm import language_id, packing
 from riverbed.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_documents, read_ranks
 from riverbed.llm.language_id import LanguageModel, fit_language_model, identify_languages, language_report
 from riverbed.llm.nearest import nearest_neighbours
@@ -48,6 +48,20 @@ def test_packing_keeps_every_id_once(docs):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_related_documents_far_apart_share_a_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 20_000)
+    rng = np.random.default_rng(9)
+    names = [f" {a}{b}" for a in ("Paris", "Berlin", "Madrid", "London", "Vienna", "Dublin", "Oslo", "Rome") for b in (" opera", " harbor", " museum", " stadium", " castle")]
+    common = [" the", " and", " of", " in", " was", " for", " with", " that"]
+    texts = ["".join([*rng.choice(common, 150), *[names[i % 40]] * 12]) for i in range(400)]
+    pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()
+    groups = {}
+    for p in pieces:
+        groups.setdefault(p.sequence_id, set()).add(p.doc_id)
+    together = [any(d != i and d % 40 == i % 40 for g in groups.values() if i in g for d in g) for i in range(400)]
+    assert np.mean(together) > 0.9
+
+
 def test_near_duplicates(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words), " ".join(words[:390]), " ".join(words[:330]).upper(), " ".join(words[200:]), "a b", "A  b", "", None]
