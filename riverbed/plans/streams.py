@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.functions.parsing import plain_long
 from riverbed.functions.text import split_words_lower
 from riverbed.operators import events as ev
 from riverbed.operators import journeys as jr
@@ -24,11 +23,18 @@ from riverbed.plans.clickstream import paths_cte
 from riverbed.session import scratch_path
 from riverbed.sources.cells import CellTable
 from riverbed.sources.tables import read_table, stream_table
-from riverbed.sources.topics import EVENT_MESSAGE_SCHEMA, decode_changes, decode_events, decode_orders, is_json_object
+from riverbed.sources.topics import (
+    decode_changes,
+    decode_events,
+    decode_orders,
+    encode_rules,
+    is_json_object,
+    read_whole_topic,
+    write_topic,
+)
 from riverbed.streaming import state as st
 from riverbed.streaming.runner import BatchFolder, append_files, for_each_batch, run_to_end
-
-TRACKER_FIELDS = ["userId", "channel", "purchasePathLength", "eventTypeCounts"]
+from riverbed.streaming.tracker import ALERT_COLUMNS, ALERT_SCHEMA, PurchaseTracker
 
 
 def _run_dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
@@ -167,20 +173,16 @@ def event_topic_ingest(spark: SparkSession, data_dir: str, run_dir: str | None =
 
 
 def text_topic_publish(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                       kafka_options: dict[str, str] | None = None) -> DataFrame:
+                       servers: str | None = None, topic: str = "text-lines") -> DataFrame:
     """Publish every non-null line as one message; returns the topic content.
 
-    With ``kafka_options`` (bootstrap servers and topic) the lines go to a
-    broker with three producer retries; otherwise to a message folder.
+    With ``servers`` the lines go to ``topic`` on that broker; otherwise to a message folder.
     """
     run = _run_dir(spark, "text_topic_publish", run_dir)
     lines = stream_table(spark, data_dir, "text_lines").filter(F.col("line").isNotNull()).select(F.col("line").alias("value"))
-    if kafka_options:
-        writer = lines.writeStream.format("kafka").option("checkpointLocation", f"{run}/checkpoint").option("kafka.retries", "3")
-        for k, v in kafka_options.items():
-            writer = writer.option(k, v)
-        run_to_end(writer.trigger(availableNow=True).start())
-        return lines.sparkSession.read.format("kafka").options(**kafka_options).load().select(F.col("value").cast("string"))
+    if servers:
+        run_to_end(write_topic(lines, servers, topic, f"{run}/checkpoint", available_now=True))
+        return read_whole_topic(spark, servers, topic).select("value")
     run_to_end(append_files(lines, f"{run}/topic", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/topic")
 
@@ -229,77 +231,26 @@ def line_list_sink(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     return store.lists(spark)
 
 
-def _tracker_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_table(spark, data_dir, "event_messages", max_files_per_trigger)
-
-
-def tracker_marked(messages: DataFrame) -> DataFrame:
-    """Decoded event messages with ``valid``: a JSON object with user, channel, type and integer time."""
-    parsed = F.from_json("value", EVENT_MESSAGE_SCHEMA)
-    p = messages.select("*", parsed.alias("_m"))
-    # The parser above turns a number into text; only text is a user id.
-    user_kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), "$.userId", "variant"))
-    valid = (
-        is_json_object(F.col("value")) & (F.coalesce(user_kind, F.lit("STRING")) == "STRING")
-        & F.col("_m.userId").isNotNull() & F.col("_m.channel").isNotNull() & F.col("_m.eventType").isNotNull()
-        & plain_long(F.col("_m.eventTime")).isNotNull()
-    )
-    return p.select(
-        *messages.columns, F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.col("_m.userId").alias("userId"), F.col("_m.channel").alias("channel"),
-        jr.normalize_type(F.col("_m.eventType")).alias("etype"), plain_long(F.col("_m.eventTime")).alias("eventTime"),
-    )
-
-
 def run_purchase_tracker(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> BatchFolder:
     """Evaluated purchase paths longer than their channel rule, published as JSON.
 
-    Two streams: the rule topic is appended to a rule table, and the event
-    topic drives keyed path state. Each event micro-batch re-reads the rule
-    table, so a rule change applies from the next micro-batch on, and the
-    rule in force at the closing purchase's arrival decides. Results are
-    published to the output folder once per micro-batch id.
-    ``max_files_per_trigger`` bounds a micro-batch, and with it the events
-    of one user that meet in one task.
+    Events of any lateness take part, so they are held until both topics are
+    consumed and then cut into paths; results do not depend on how the topics
+    are cut into micro-batches. A later call with the same ``run_dir`` goes on
+    with the open paths. ``max_files_per_trigger`` bounds a micro-batch.
     """
-    run = _run_dir(spark, "purchase_tracker", run_dir)
-    rules = BatchFolder(f"{run}/rules")
-    rule_stream = stream_table(spark, data_dir, "channel_rules")
-    run_to_end(for_each_batch(rule_stream, lambda df, bid: rules.write(df, bid), f"{run}/checkpoint_rules"))
-
-    marked = tracker_marked(_tracker_events(spark, data_dir, max_files_per_trigger))
-    events = marked.filter(F.col("valid") & F.col("etype").isin(jr.EVENT_TYPES))
-    paths = st.purchase_paths_stream(events, "userId", "channel", "etype", "eventTime", "msg_offset", "kafka_ts")
-    topic = BatchFolder(f"{run}/topic")
-    rule_schema = ("rule_offset bigint, published_at timestamp, channel string, register_date string, "
-                   "history_purchase_times int, max_purchase_path_length int")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        intervals = broadcast_if_small(jr.rule_intervals(rules.read(spark, rule_schema).drop("batch_id")))
-        counts = jr.type_counts_map({t: F.col(c) for t, c in zip(jr.EVENT_TYPES, ["n_view", "n_add", "n_remove", "n_purchase"])})
-        shaped = batch.withColumn("eventTypeCounts", counts)
-        alerts = jr.path_alerts(shaped, intervals, "channel", "closed_at")
-        results = alerts.select("userId", "channel", "path_no",
-                                F.col("purchase_path_length").alias("purchasePathLength"), "eventTypeCounts")
-        # A result's key names its path, so a consumer of an at-least-once broker topic can drop repeats.
-        keyed = results.withColumn("key", F.concat_ws("|", "userId", "channel", F.col("path_no").cast("string")))
-        topic.write(keyed.withColumn("value", F.to_json(F.struct(*TRACKER_FIELDS))), batch_id)
-
-    invalid = marked.filter(~F.col("valid")).select("msg_offset", "topic_partition", "kafka_ts", "value")
-    run_to_end(append_files(invalid, f"{run}/quarantine", f"{run}/checkpoint_quarantine"))
-    run_to_end(for_each_batch(paths, publish, f"{run}/checkpoint_events"))
-    return topic
-
-
-TRACKER_SCHEMA = ("userId string, channel string, path_no int, purchasePathLength int, eventTypeCounts map<string,int>, "
-                  "key string, value string")
+    tracker = PurchaseTracker(spark, _run_dir(spark, "purchase_tracker", run_dir), lateness_ms=None)
+    rules = encode_rules(stream_table(spark, data_dir, "channel_rules"))
+    run_to_end(tracker.start(stream_table(spark, data_dir, "event_messages", max_files_per_trigger), rules, available_now=True))
+    tracker.finish()
+    return tracker.topic
 
 
 def purchase_tracker(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The tracker's published results as typed rows."""
     topic = run_purchase_tracker(spark, data_dir, run_dir)
-    return topic.read(spark, TRACKER_SCHEMA).select("userId", "channel", "path_no", "purchasePathLength", "eventTypeCounts")
+    return topic.read(spark, ALERT_SCHEMA).select(*ALERT_COLUMNS)
 
 
 def exactly_once_topic_results(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -309,7 +260,7 @@ def exactly_once_topic_results(spark: SparkSession, data_dir: str, run_dir: str
     retried after a failure, or re-run after a restart, is published once.
     """
     topic = run_purchase_tracker(spark, data_dir, run_dir)
-    return topic.read(spark, TRACKER_SCHEMA).select("batch_id", "key", "value")
+    return topic.read(spark, ALERT_SCHEMA).select("batch_id", "key", "value")
 
 
 def processing_time_window_sum(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

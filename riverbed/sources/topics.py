@@ -10,7 +10,9 @@ wrong kind becomes null in that field only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.parsing import plain_long
@@ -138,6 +140,14 @@ def decode_rules(messages: DataFrame) -> DataFrame:
     )
 
 
+def encode_rules(rules: DataFrame) -> DataFrame:
+    """Channel rules as messages of the rule topic, with ``msg_offset`` and ``kafka_ts``; nulls are written."""
+    fields = {"channel": "channel", "register_date": "registerDate", "history_purchase_times": "historyPurchaseTimes",
+              "max_purchase_path_length": "maxPurchasePathLength"}
+    value = F.to_json(F.struct(*[F.col(c).alias(name) for c, name in fields.items()]), {"ignoreNullFields": "false"})
+    return rules.select(F.col("rule_offset").alias("msg_offset"), F.col("published_at").alias("kafka_ts"), value.alias("value"))
+
+
 def encode_json(df: DataFrame, columns: list[str]) -> DataFrame:
     """One ``value`` column holding each row as a JSON object of ``columns``."""
     return df.select(F.to_json(F.struct(*columns)).alias("value"))
@@ -168,13 +178,33 @@ def read_topic(spark, servers: str, topic: str, starting_offsets: str = "latest"
     )
 
 
-def write_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str, retries: int = 3):
-    """Publish the ``value`` column of a stream to a broker topic (at least once)."""
-    return (
-        stream.select("value").writeStream.format("kafka")
+def _message(df: DataFrame) -> DataFrame:
+    """The columns of ``df`` that a broker takes: ``value``, and ``key`` if there is one."""
+    return df.select(*[c for c in ("key", "value") if c in df.columns])
+
+
+def write_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str, retries: int = 3, available_now: bool = False):
+    """Publish a stream's ``value``, under its ``key`` if it has one, to a broker topic (at least once)."""
+    writer = (
+        _message(stream).writeStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)
         .option("kafka.retries", str(retries))
         .option("checkpointLocation", checkpoint)
-        .start()
     )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def batch_publisher(servers: str, topic: str, retries: int = 3) -> Callable[[DataFrame, int], None]:
+    """A function that publishes a micro-batch's ``key`` and ``value`` to a broker topic (at least once)."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _message(batch).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).option(
+            "kafka.retries", str(retries)).save()
+
+    return publish
+
+
+def read_whole_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """``key`` and ``value`` of all messages that a broker topic holds now."""
+    messages = spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic).load()
+    return messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

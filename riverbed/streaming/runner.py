@@ -4,13 +4,13 @@
 micro-batch id to the sink again. :class:`BatchFolder` keeps every batch id
 in its own sub-folder and counts only one committed attempt per batch id,
 so a replay adds nothing and readers see every batch exactly once. Nothing
-is overwritten or removed.
+is overwritten, and only what a caller drops by name is removed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class BatchFolder:
-    """A table kept as one sub-folder per micro-batch id; nothing is ever removed.
+    """A table kept as one sub-folder per micro-batch id.
 
     Each write attempt goes to a fresh ``batch_id=N/attempt=...`` folder. A
     batch id that already has a committed attempt (one with Spark's
@@ -28,6 +28,7 @@ class BatchFolder:
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self._written: dict[int, str] = {}
 
     def _names(self, spark: SparkSession, folder: str) -> list[str]:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -48,10 +49,29 @@ class BatchFolder:
         """The batch id after the last committed one, for writes that no stream numbers."""
         return max(self._committed(spark), default=-1) + 1
 
+    def has(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether the batch is committed."""
+        return self._attempt(spark, batch_id) is not None
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if self._attempt(df.sparkSession, batch_id):
+        if self.has(df.sparkSession, batch_id):
             return
-        df.write.parquet(f"{self.path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+        path = f"{self.path}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._written[batch_id] = path
+
+    def drop(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove a batch that is not needed any more, if this object wrote it; others are left alone."""
+        if path := self._written.pop(batch_id, None):
+            made = spark._jvm.org.apache.hadoop.fs.Path(path)
+            made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+    def read_some(self, spark: SparkSession, batch_ids: Iterable[int], schema: str) -> DataFrame:
+        """The rows of the given committed batches; looks at no others."""
+        paths = [f"{self.path}/batch_id={b}/{self._attempt(spark, b)}" for b in batch_ids]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*paths).drop("batch_id", "attempt")
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows of one committed batch."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riverbed.plans.streams import tracker_marked
+from riverbed.streaming.tracker import mark_events
 from riverbed.plans.sequences import sequence_scan
 from riverbed.sources.topics import split_valid
 
@@ -25,4 +25,4 @@ def test_sequences_reach_both_ends_of_the_range(spark, lo, hi):
 def test_tracker_takes_only_text_as_user_id(spark):
     event = '{"userId": %s, "channel": "APP", "eventType": "PURCHASE", "eventTime": 5}'
     messages = spark.createDataFrame([(event % user,) for user in ('"7"', "7", "null", "true", '"u"')], "value string")
-    assert [r.valid for r in tracker_marked(messages).collect()] == [True, False, False, False, True]
+    assert [r.valid for r in mark_events(messages).collect()] == [True, False, False, False, True]
