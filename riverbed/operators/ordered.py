@@ -150,6 +150,22 @@ def prefix_over(
     return df.drop(*drop)
 
 
+def neighbour_over(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str, following: bool = False) -> DataFrame:
+    """Add ``name``: ``value`` in the row before (or ``following``) in ``order`` within ``keys``; null at the ends.
+
+    Needs the ``_bucket`` column of ``with_key_buckets``. Only the value at the edge of each bucket is carried to the next one.
+    """
+    by = [F.col(c).desc() if following else F.col(c) for c in order]
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*by)
+    held = F.struct(value.alias("v"))
+    last = F.min_by if following else F.max_by
+    edges = df.groupBy(*keys, "_bucket").agg(last(held, F.struct(*order)).alias("_edge"))
+    buckets = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc() if following else F.col("_bucket"))
+    carried = edges.select(*keys, "_bucket", F.lag("_edge").over(buckets).alias("_edge"))
+    found = df.withColumn("_in", F.lag(held).over(inside)).join(carried, [*keys, "_bucket"], "left")
+    return found.withColumn(name, F.coalesce("_in", "_edge")["v"]).drop("_in", "_edge")
+
+
 def row_numbers(df: DataFrame, keys: list[str], order_col: str, width: int | None = None, name: str = "rn") -> DataFrame:
     """1-based position of each row in ``order_col`` order within ``keys``."""
     df = df.withColumn("_bucket", bucket_of(F.col(order_col), width)) if width else with_key_buckets(df, keys, order_col)

@@ -2,7 +2,7 @@
 
 Each categorical feature (channel, user, product, UTC hour, UTC weekday) is
 encoded as the smoothed log-odds of a purchase among training events with
-that value, computed by one aggregation per feature; unseen values fall
+that value, computed by one aggregation over all features; unseen values fall
 back to the overall rate. A logistic regression over those encodings gives
 the score. Every step is a Spark aggregation, join or ML fit, so it grows
 with the data; encoding tables are broadcast only when small enough.
@@ -10,13 +10,15 @@ with the data; encoding tables are broadcast only when small enough.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators.joins import broadcast_if_small
@@ -52,56 +54,57 @@ def labelled_rows(events: DataFrame) -> DataFrame:
 @dataclass
 class PropensityModel:
     prior: float
-    encodings: dict[str, DataFrame]
-    regression: LogisticRegressionModel
+    #: ``feature``, ``value`` and its smoothed ``log_odds`` of a purchase.
+    encodings: DataFrame
+    regression: LogisticRegressionModel | None = None
+
+    @cached_property
+    def _tables(self) -> dict[str, DataFrame]:
+        """One lookup for each feature."""
+        return {name: broadcast_if_small(self.encodings.where(F.col("feature") == name).select(
+            F.col("value").alias(name), F.col("log_odds").alias(f"{name}_lo"))) for name in feature_columns()}
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        prior_logit = float(_logit(self.prior))
-        out = rows
-        for name, table in self.encodings.items():
-            out = out.join(broadcast_if_small(table), name, "left").withColumn(
-                f"{name}_lo", F.coalesce(F.col(f"{name}_lo"), F.lit(prior_logit)))
-        return VectorAssembler(inputCols=[f"{n}_lo" for n in self.encodings], outputCol="features").transform(out)
+        unseen = F.lit(math.log(self.prior / (1 - self.prior)))
+        for name, table in self._tables.items():
+            rows = rows.join(table, name, "left").withColumn(f"{name}_lo", F.coalesce(F.col(f"{name}_lo"), unseen))
+        return VectorAssembler(inputCols=[f"{n}_lo" for n in self._tables], outputCol="features").transform(rows)
 
     def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with a ``score`` from 0 to 1; values that training did not see count as average."""
         scored = self.regression.transform(self.encode(rows))
         return scored.withColumn("score", vector_to_array(F.col("probability"))[1])
 
-    def save_regression(self, path: str) -> None:
-        self.regression.write().save(f"{path}/regression")
-
-
-def _logit(p):
-    import math
-    return math.log(p / (1 - p))
-
 
 def fit(train: DataFrame, path: str) -> PropensityModel:
-    """Learn the encodings and the regression; both are saved under ``path``.
-
-    Encoding tables are written once and read back, so fitting and scoring
-    reuse them without recomputing the aggregations.
-    """
+    """Learn the encodings, in one pass over the rows, and the regression; all that scoring needs is saved under ``path``."""
     spark = train.sparkSession
     totals = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
+    if not totals["n"]:
+        raise ValueError("no rows to train on")
     prior = (totals["p"] + 1.0) / (totals["n"] + 2.0)
-    encodings = {}
-    for name in feature_columns():
-        stats = train.groupBy(name).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p"))
-        rate = (F.col("p") + F.lit(SMOOTHING * prior)) / (F.col("n") + F.lit(SMOOTHING))
-        stats.select(name, F.log(rate / (1 - rate)).alias(f"{name}_lo")).write.parquet(f"{path}/encodings/{name}")
-        encodings[name] = spark.read.parquet(f"{path}/encodings/{name}")
-    model = PropensityModel(prior, encodings, None)
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).alias("value")) for name in feature_columns()]))
+    stats = train.select("label", values.alias("v")).groupBy("v.feature", "v.value").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p"))
+    rate = (F.col("p") + F.lit(SMOOTHING * prior)) / (F.col("n") + F.lit(SMOOTHING))
+    stats.select("feature", "value", F.log(rate / (1 - rate)).alias("log_odds")).write.parquet(f"{path}/encodings")
+    spark.createDataFrame([(prior,)], "prior double").write.parquet(f"{path}/prior")
+    model = PropensityModel(prior, spark.read.parquet(f"{path}/encodings"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=0.001)
     encoded = model.encode(train).select("features", "label").persist()
     try:
         model.regression = lr.fit(encoded)
     finally:
         encoded.unpersist()
-    model.save_regression(path)
+    model.regression.write().save(f"{path}/regression")
     return model
 
 
+def load(spark: SparkSession, path: str) -> PropensityModel:
+    """The model that ``fit`` saved under ``path``."""
+    prior = spark.read.parquet(f"{path}/prior").first()["prior"]
+    return PropensityModel(prior, spark.read.parquet(f"{path}/encodings"), LogisticRegressionModel.load(f"{path}/regression"))
+
+
 def area_under_roc(scored: DataFrame) -> float:
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC")
     return float(ev.evaluate(scored))

@@ -13,10 +13,11 @@ a partial ``max_by`` aggregation, so a hot address is reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.rowkeys import row_key_or_fail
+from riverbed.operators.ordered import Prefix, neighbour_over, prefix_over, with_key_buckets
 from riverbed.sources.topics import decode_changes, explode_change_rows
 
 RUNNING = 2
@@ -138,14 +139,70 @@ def sync_cells(change_messages: DataFrame, flows: DataFrame) -> DataFrame:
     return rows_to_cells(rows, [F.col("msg_offset").alias("offset"), F.col("pos")])
 
 
+SOURCE_ROW = ["database", "table_name", "id"]
+
+
+def row_changes(changes: DataFrame) -> DataFrame:
+    """One row for each entry of an insert, update or delete that has an ``id``, with its kind as ``op``."""
+    acting = changes.withColumn("op", F.upper("type")).filter(F.col("op").isin("INSERT", "UPDATE", "DELETE"))
+    return explode_change_rows(acting).withColumn("id", F.col("row_image")["id"]).filter(F.col("id").isNotNull())
+
+
 def merge_row_images(changes: DataFrame) -> DataFrame:
-    """Current row per (database, table, id) from inserts, updates and deletes."""
-    acting = changes.withColumn("_op", F.upper("type")).filter(F.col("_op").isin("INSERT", "UPDATE", "DELETE"))
-    rows = explode_change_rows(acting).withColumn("id", F.col("row_image")["id"]).filter(F.col("id").isNotNull())
-    last = rows.groupBy("database", "table_name", "id").agg(
-        F.max_by(F.struct("_op", "row_image"), F.struct("msg_offset", "pos")).alias("_last")
-    )
-    return last.filter(F.col("_last._op") != "DELETE").select("database", "table_name", "id", F.col("_last.row_image").alias("row_image"))
+    """Current row per (database, table, id) from inserts, updates and deletes, with the ``version`` that set it."""
+    last = row_changes(changes).withColumn("version", F.struct(F.col("msg_offset").alias("offset"), "pos")).groupBy(*SOURCE_ROW).agg(
+        F.max_by(F.struct("op", "row_image", "version"), "version").alias("_last"))
+    return last.filter(F.col("_last.op") != "DELETE").select(*SOURCE_ROW, "_last.row_image", "_last.version")
+
+
+def row_history(changes: DataFrame, at: str = "kafka_ts") -> DataFrame:
+    """Every version of every source row, with the time it was valid.
+
+    A change that leaves the row as it is opens no version; a delete only closes
+    the one in force. Since equal neighbours are one version, a change's direct
+    predecessor tells what is in force. Keys with very many changes are cut into
+    ranges of offsets, with one row carried from each range to the next.
+    """
+    key, order = ["_key"], ["msg_offset", "pos"]
+    rows = row_changes(changes).select(
+        F.struct(*SOURCE_ROW).alias("_key"), "msg_offset", "pos", F.col(at).alias("valid_from"), "row_image",
+        # Maps cannot be compared; their sorted entries can. A deleted row has none.
+        F.when(F.col("op") != "DELETE", F.array_sort(F.map_entries("row_image"))).alias("_held"))
+    rows = neighbour_over(with_key_buckets(rows, key, "msg_offset"), key, order, F.col("_held"), "_before")
+    # What is left changes the row: versions that open, and deletes that close one.
+    rows = rows.filter(~F.col("_held").eqNullSafe(F.col("_before"))).drop("_before")
+    rows = neighbour_over(rows, key, order, F.col("valid_from"), "valid_to", following=True)
+    opens = F.col("_held").isNotNull()
+    numbered = prefix_over(rows, key, [F.col(c) for c in order], F.col("_bucket"), [Prefix("version", opens.cast("int"))])
+    return numbered.filter(opens).select(*[F.col("_key")[c].alias(c) for c in SOURCE_ROW], F.col("version").cast("int"), "row_image", "valid_from", "valid_to")
+
+
+def current_flows(flows: DataFrame) -> DataFrame:
+    """The running flow of each source table in the latest poll; the highest id decides if there are several."""
+    chosen = latest_poll(flows).groupBy("database_name", "table_name").agg(F.max_by(F.struct(*FLOW_COLUMNS), "flow_id").alias("flow"))
+    return chosen.select("flow.*").filter(F.col("status") == RUNNING)
+
+
+def wanted_cells(rows: DataFrame, flows: DataFrame) -> DataFrame:
+    """The cells that ``rows`` of ``merge_row_images`` should have under ``current_flows``; the row changed last wins a cell."""
+    routed = rows.join(flows, (F.col("database") == F.col("database_name")) & (rows["table_name"] == flows["table_name"])).drop(flows["table_name"])
+    return rows_to_cells(routed, ["version.offset", "version.pos"])
+
+
+def cell_repairs(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """One row for each cell in which ``held`` writes differ from ``wanted`` ones, with the ``action`` that mends it.
+
+    Both are cell writes with a ``version``, of which the last counts.
+    ``put`` writes ``value``; ``delete`` removes a cell that nothing wants.
+    """
+    both = wanted.withColumn("_wanted", F.lit(True)).unionByName(held.withColumn("_wanted", F.lit(False)))
+
+    def last(side: Column) -> Column:
+        return F.max_by("value", F.when(side, F.col("version")))
+
+    cells = both.groupBy(*CELL_ADDRESS).agg(last(F.col("_wanted")).alias("value"), last(~F.col("_wanted")).alias("held_value"))
+    action = F.when(F.col("value").isNull(), "delete").otherwise("put")
+    return cells.filter(~F.col("value").eqNullSafe(F.col("held_value"))).select(*CELL_ADDRESS, action.alias("action"), "value", "held_value")
 
 
 def snapshot_cells(goods: DataFrame, key: str = "goods_id", family: str = "F") -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.operators import customers as cu
 from riverbed.operators import events as ev
 from riverbed.operators import journeys as jr
+from riverbed.operators import propensity as pm
 from riverbed.operators.ordered import list_positions
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table
@@ -148,6 +150,33 @@ def user_event_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_positions(keyed, ["list_key"], "event_offset").select("list_key", "position", "value")
 
 
+def user_visits(spark: SparkSession, data_dir: str, gap_ms: int = cu.VISIT_GAP_MS) -> DataFrame:
+    """Each user's visits, separated by half an hour without events, with what happened in them."""
+    return cu.visits(_events(spark, data_dir), gap_ms)
+
+
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _events(spark, data_dir).where(cu.is_purchase(F.col("event_type")))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two products bought by the same user, how many users did so and how far that exceeds chance."""
+    return cu.bought_together(_purchases(spark, data_dir).select("user_id", "product.product_id"))
+
+
+def buyer_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of first purchase, how many of its buyers bought again in each later week."""
+    return cu.weekly_retention(_purchases(spark, data_dir))
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four groups of users with similar recency, number of purchases and revenue."""
+    target = scratch_path(spark, "user_values")
+    cu.user_values(_events(spark, data_dir)).write.parquet(target)
+    features = {"recency": F.col("recency_days"), "purchases": F.log1p("purchases"), "revenue": F.log1p(F.greatest("revenue", F.lit(0.0)))}
+    return cu.segments(spark.read.parquet(target), features)
+
+
 # DuckDB SQL stating what the jobs above return, over views named like the tables.
 def paths_cte(source: str = "user_events") -> str:
     """Path CTEs over any source with user_id, channel, event_type, event_time, event_offset, received_at."""
@@ -299,6 +328,16 @@ FROM user_events WHERE user_id IS NOT NULL AND event_type IS NOT NULL
 """
 
 
+def split_by_arrival(rows: DataFrame, train_days: int) -> tuple[DataFrame, DataFrame] | None:
+    """Rows that arrived in the first ``train_days`` days of the table, and the later ones; nothing if there are no rows."""
+    start_us = rows.agg(F.min(F.unix_micros("received_at"))).first()[0]
+    if start_us is None:
+        return None
+    day_us = 86_400_000_000
+    split = F.timestamp_micros(F.lit((start_us // day_us + train_days) * day_us))
+    return rows.filter(F.col("received_at") < split), rows.filter(F.col("received_at") >= split)
+
+
 def purchase_propensity_model(spark: SparkSession, data_dir: str, train_days: int = 21,
                               model_path: str | None = None) -> DataFrame:
     """Purchase scores for the events after the first ``train_days`` days of arrival.
@@ -307,21 +346,48 @@ def purchase_propensity_model(spark: SparkSession, data_dir: str, train_days: in
     (a fresh folder in the checkpoint space by default) together with a
     one-row report of the holdout area under the ROC curve.
     """
-    from riverbed.operators import propensity as pm
-
-    rows = pm.labelled_rows(_events(spark, data_dir))
-    start_us = rows.agg(F.min(F.unix_micros("received_at"))).first()[0]
-    if start_us is None:
+    parts = split_by_arrival(pm.labelled_rows(_events(spark, data_dir)), train_days)
+    if parts is None:
         return spark.createDataFrame([], "event_offset bigint, score double")
-    day_us = 86_400_000_000
-    split = F.timestamp_micros(F.lit((start_us // day_us + train_days) * day_us))
-    train = rows.filter(F.col("received_at") < split)
-    holdout = rows.filter(F.col("received_at") >= split)
     target = model_path or scratch_path(spark, "purchase_propensity_model")
-    model = pm.fit(train, target)
-    scored = model.score(holdout).select("event_offset", "label", "score")
+    scored = pm.fit(parts[0], target).score(parts[1]).select("event_offset", "label", "score")
     scored.write.parquet(f"{target}/scores")
     saved = spark.read.parquet(f"{target}/scores")
     auc = pm.area_under_roc(saved)
     spark.createDataFrame([(auc,)], "holdout_auc double").write.parquet(f"{target}/report")
     return saved.select("event_offset", "score")
+
+
+USER_VISITS_SQL = """
+WITH e AS (
+  SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) < 1800000 THEN 0 ELSE 1 END AS begins
+  FROM user_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+), v AS (
+  SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS visit FROM e)
+SELECT user_id, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS events,
+       CAST(count(DISTINCT channel) AS INTEGER) AS channels, count(*) FILTER (upper(trim(event_type)) = 'PURCHASE') AS purchases
+FROM v GROUP BY user_id, visit
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (
+  SELECT DISTINCT user_id, product.product_id AS product FROM user_events
+  WHERE upper(trim(event_type)) = 'PURCHASE' AND user_id IS NOT NULL AND product.product_id IS NOT NULL
+), n AS (SELECT product, count(*) AS n FROM b GROUP BY product)
+SELECT x.product AS product_a, y.product AS product_b, count(*) AS buyers,
+       count(*) * (SELECT count(DISTINCT user_id) FROM b) / (any_value(nx.n) * any_value(ny.n)) AS lift
+FROM b x JOIN b y ON x.user_id = y.user_id AND x.product < y.product
+JOIN n nx ON nx.product = x.product JOIN n ny ON ny.product = y.product
+GROUP BY x.product, y.product
+"""
+
+BUYER_RETENTION_WEEKLY_SQL = """
+WITH b AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', make_timestamp(event_time * 1000)) AS DATE) AS week FROM user_events
+  WHERE upper(trim(event_type)) = 'PURCHASE' AND user_id IS NOT NULL AND event_time IS NOT NULL
+), f AS (SELECT user_id, min(week) AS first_week FROM b GROUP BY user_id
+), c AS (
+  SELECT first_week, CAST((week - first_week) // 7 AS INTEGER) AS weeks_later, count(*) AS buyers
+  FROM b JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT first_week, weeks_later, buyers, buyers / first_value(buyers) OVER (PARTITION BY first_week ORDER BY weeks_later) AS share FROM c
+"""

@@ -177,7 +177,35 @@ def snapshot_then_sync(spark: SparkSession, data_dir: str, database: str = "shop
 
 def cdc_merge_row_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current row image per source key after inserts, updates and deletes."""
-    return rp.merge_row_images(_changes(spark, data_dir))
+    return rp.merge_row_images(_changes(spark, data_dir)).drop("version")
+
+
+def source_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every source row that the change log tells of, with the time it was valid."""
+    return rp.row_history(_changes(spark, data_dir))
+
+
+def replica_repair(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
+    """Cells in which the insert-only replica differs from the sources' current rows, and how to mend them.
+
+    With ``cell_table`` the held cells are those of that table; otherwise they
+    are what the sync writes over the whole change topic.
+    """
+    flows = rp.current_flows(read_table(spark, data_dir, "sync_flows"))
+    wanted = rp.wanted_cells(rp.merge_row_images(_changes(spark, data_dir)), jn.broadcast_if_small(flows))
+    if cell_table:
+        held = CellTable(cell_table).current(spark).withColumn("version", _version(0))
+    else:
+        held = rp.rows_to_cells(rp.insert_rows(routed_changes(spark, data_dir)), [F.col("msg_offset").alias("offset"), F.col("pos")])
+    targets = flows.select(F.col("hbase_table").alias("target")).distinct()
+    return rp.cell_repairs(wanted, held.join(jn.broadcast_if_small(targets), "target", "left_semi"))
+
+
+def mend_replica(spark: SparkSession, repairs: DataFrame, cell_table: str, at_offset: int) -> None:
+    """Apply ``replica_repair`` to a cell table, as writes of the change offset ``at_offset`` up to which it was made."""
+    table = CellTable(cell_table)
+    writes = repairs.select("target", "row_key", "family", "qualifier", "value", _version(at_offset, 2**31 - 1).alias("version"))
+    table.put(writes, table.writes.next_id(spark))
 
 
 # DuckDB SQL stating what the jobs above return, over views named like the tables.

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.functions.text import split_words_lower
 from riverbed.operators import events as ev
 from riverbed.operators import journeys as jr
+from riverbed.operators import propensity as pm
 from riverbed.operators import replication as rp
 from riverbed.operators import text as tx
 from riverbed.operators.joins import broadcast_if_small, one_per_key
 from riverbed.plans import orders as orders_plan
-from riverbed.plans.clickstream import paths_cte
+from riverbed.plans.clickstream import paths_cte, split_by_arrival
 from riverbed.session import scratch_path
 from riverbed.sources.cells import CellTable
 from riverbed.sources.tables import read_table, stream_table
@@ -34,7 +36,7 @@ from riverbed.sources.topics import (
 )
 from riverbed.streaming import state as st
 from riverbed.streaming.runner import BatchFolder, append_files, for_each_batch, run_to_end
-from riverbed.streaming.tracker import ALERT_COLUMNS, ALERT_SCHEMA, PurchaseTracker
+from riverbed.streaming.tracker import ALERT_COLUMNS, ALERT_SCHEMA, PurchaseTracker, mark_events
 
 
 def _run_dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
@@ -263,6 +265,42 @@ def exactly_once_topic_results(spark: SparkSession, data_dir: str, run_dir: str
     return topic.read(spark, ALERT_SCHEMA).select("batch_id", "key", "value")
 
 
+def score_live_events(messages: DataFrame, model_path: str, run: str, available_now: bool = False) -> tuple[StreamingQuery, BatchFolder]:
+    """Score each valid event of a topic for the chance of a purchase, with the model saved under ``model_path``.
+
+    Returns the running query and the table of ``msg_offset`` and ``score`` that it writes.
+    """
+    model, scores = pm.load(messages.sparkSession, model_path), BatchFolder(f"{run}/scores")
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        events = mark_events(batch).where(F.col("valid") & F.col("etype").isin(jr.EVENT_TYPES)).select(
+            "msg_offset", "channel", F.col("userId").alias("user_id"), F.col("eventTime").alias("event_time"),
+            F.struct(F.col("productId").alias("product_id")).alias("product"))
+        features = events.select("msg_offset", *[c.alias(n) for n, c in pm.feature_columns().items()])
+        scores.write(model.score(features).select("msg_offset", "score"), batch_id)
+
+    return for_each_batch(messages, score, f"{run}/checkpoint", available_now=available_now), scores
+
+
+def purchase_propensity_scoring(spark: SparkSession, data_dir: str, run_dir: str | None = None, model_path: str | None = None,
+                                train_days: int = 21) -> DataFrame:
+    """Purchase chance of every event message as it arrives.
+
+    Uses the model saved under ``model_path``. Without one, a model is first
+    trained on the clickstream's first ``train_days`` days and saved.
+    """
+    run = _run_dir(spark, "purchase_propensity_scoring", run_dir)
+    if model_path is None:
+        model_path = scratch_path(spark, "purchase_propensity_model")
+        parts = split_by_arrival(pm.labelled_rows(read_table(spark, data_dir, "user_events")), train_days)
+        if parts is None:
+            raise ValueError("no events to train on")
+        pm.fit(parts[0], model_path)
+    query, scores = score_live_events(stream_table(spark, data_dir, "event_messages"), model_path, run, available_now=True)
+    run_to_end(query)
+    return scores.read(spark, "msg_offset bigint, score double").select("msg_offset", "score")
+
+
 def processing_time_window_sum(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Five-second tumbling sums of purchased amounts on the wall-clock time rows are handled.
 

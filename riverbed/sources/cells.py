@@ -4,7 +4,7 @@ A write is ``(target, row_key, family, qualifier, value, version)``; a row
 delete is a tombstone ``(target, row_key, version)``. Both are appended, one
 folder per write batch, and a replayed batch is counted once. The current table
 is the last write per cell address, minus cells whose row was deleted by a
-later tombstone. Versions must order all writes and deletes of one address;
+later tombstone. A write without a value deletes its one cell. Versions must order all writes and deletes of one address;
 here they are ``(offset, position)`` pairs, with snapshot writes lowest.
 """
 
@@ -39,4 +39,4 @@ class CellTable:
         last = writes.groupBy(*ADDRESS).agg(F.max_by("value", "version").alias("value"), F.max("version").alias("_v"))
         tombs = self.deletes.read(spark, TOMBSTONE_SCHEMA).groupBy("target", "row_key").agg(F.max("version").alias("_t"))
         live = last.join(tombs, ["target", "row_key"], "left").filter(F.col("_t").isNull() | (F.col("_v") > F.col("_t")))
-        return live.select(*ADDRESS, "value")
+        return live.filter(F.col("value").isNotNull()).select(*ADDRESS, "value")

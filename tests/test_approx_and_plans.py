@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from riverbed.operators import ordered
-from riverbed.plans import clickstream, orders, replication, sequences
+from riverbed.operators.journeys import EVENT_TYPES
+from riverbed.plans import clickstream, orders, replication, sequences, streams
 from riverbed.sources.tables import read_table
+from riverbed.streaming.tracker import mark_events
 
 
 def test_daily_active_users_within_five_percent(spark, sf001):
@@ -97,6 +99,18 @@ def test_propensity_model_beats_chance_on_holdout(spark, sf001):
     assert rows["n"] > 0 and 0.0 <= rows["lo"] and rows["hi"] <= 1.0
     assert spark.read.parquet(f"{path}/report").first()["holdout_auc"] >= 0.60
     assert scores.select("event_offset").distinct().count() == rows["n"]
+    assert_reloaded_model_scores_a_stream(spark, sf001, path)
+
+
+def assert_reloaded_model_scores_a_stream(spark, data_dir, path):
+    """Equal features get equal scores, twice over, from nothing but the saved model."""
+    first, second = (streams.purchase_propensity_scoring(spark, data_dir, model_path=path) for _ in range(2))
+    assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0
+    marked = mark_events(read_table(spark, data_dir, "event_messages")).where(F.col("valid") & F.col("etype").isin(EVENT_TYPES))
+    hour = F.floor(F.col("eventTime") / 3_600_000)
+    same = marked.join(first, "msg_offset").groupBy("userId", "channel", "productId", hour % 24, F.floor(hour / 24) % 7)
+    assert same.agg((F.max("score") - F.min("score")).alias("apart")).agg(F.max("apart")).first()[0] == 0
+    assert first.count() == marked.count() and first.where("score is null or score < 0 or score > 1").count() == 0
 
 
 def test_route_coverage_adds_up(spark, sf001):
