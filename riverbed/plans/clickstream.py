@@ -9,6 +9,7 @@ from riverbed.operators import customers as cu
 from riverbed.operators import events as ev
 from riverbed.operators import journeys as jr
 from riverbed.operators import propensity as pm
+from riverbed.operators.joins import broadcast_if_small
 from riverbed.operators.ordered import list_positions
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table
@@ -59,7 +60,7 @@ def open_cart_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = closed_paths(spark, data_dir, closing_cols=["received_at"])
-    intervals = jr.rule_intervals(read_table(spark, data_dir, "channel_rules"))
+    intervals = broadcast_if_small(jr.rule_intervals(read_table(spark, data_dir, "channel_rules")))
     return jr.path_alerts(paths, intervals, "channel", "received_at")
 
 
@@ -84,7 +85,7 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     much of each channel's traffic the rule topic actually covers.
     """
     paths = closed_paths(spark, data_dir, closing_cols=["received_at"])
-    intervals = jr.rule_intervals(read_table(spark, data_dir, "channel_rules"))
+    intervals = broadcast_if_small(jr.rule_intervals(read_table(spark, data_dir, "channel_rules")))
     ruled = jr.rule_in_force(paths, intervals, "channel", "received_at", how="left")
     return ruled.groupBy("channel").agg(
         F.count(F.lit(1)).alias("paths"),

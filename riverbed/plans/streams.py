@@ -35,6 +35,7 @@ from riverbed.sources.topics import (
     write_topic,
 )
 from riverbed.streaming import state as st
+from riverbed.streaming.replica import LiveReplica
 from riverbed.streaming.runner import BatchFolder, append_files, for_each_batch, run_to_end
 from riverbed.streaming.tracker import ALERT_COLUMNS, ALERT_SCHEMA, PurchaseTracker, mark_events
 
@@ -366,6 +367,13 @@ def incremental_sync(spark: SparkSession, data_dir: str, run_dir: str | None = N
     return CellTable(f"{run}/cells").current(spark).select(*CELL_COLUMNS)
 
 
+def live_replication(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The cells of all replicated tables after inserts, updates and deletes of the whole change topic."""
+    replica = LiveReplica(spark, _run_dir(spark, "live_replication", run_dir), lambda: read_table(spark, data_dir, "sync_flows"))
+    run_to_end(replica.start(stream_table(spark, data_dir, "change_messages", max_files_per_trigger), available_now=True))
+    return replica.cells()
+
+
 def live_flow_polling(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                       refresh_seconds: float = 60.0) -> DataFrame:
     """The flow-table reads made while the change stream was replicated, one row per read."""
