@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from riverbed.operators.joins import broadcast_if_small
 from riverbed.operators.journeys import PURCHASE, normalize_type
+from riverbed.operators.ordered import Prefix, prefix_over, with_key_buckets
 
 DAY_MS = 86_400_000
+WEEK_MS = 7 * DAY_MS
 VISIT_GAP_MS = 1_800_000
 #: Products of one user that are paired with each other in one task.
 BASKET_PART = 500
@@ -86,6 +88,30 @@ def weekly_retention(purchases: DataFrame) -> DataFrame:
                         (F.col("buyers") / started).alias("share"))
 
 
+def channel_attribution(events: DataFrame, window_ms: int = WEEK_MS) -> DataFrame:
+    """Each purchase's revenue in equal shares for the channels that its user was on less than ``window_ms`` before.
+
+    A channel counts if its last event up to the purchase is recent enough, so a
+    purchase is compared with one time for each channel of its user and not with
+    all events. Users with very many events are cut into ranges of time.
+    """
+    kept = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    touches = kept.where("channel is not null").select("user_id", "channel", "event_time").distinct()
+    bought = kept.where(is_purchase(F.col("event_type")) & F.col("product.price").isNotNull() & F.col("product.amount").isNotNull()).select(
+        "user_id", "event_time", "event_offset", F.col("channel").alias("own"), (F.col("product.price") * F.col("product.amount")).alias("revenue"))
+    asked = bought.join(touches.select("user_id", "channel").distinct(), "user_id")
+    rows = touches.withColumn("touched", F.col("event_time")).unionByName(asked, allowMissingColumns=True)
+    # At equal times a touch comes first.
+    keys, order = ["user_id", "channel"], [F.col("event_time"), F.col("touched").isNull()]
+    found = prefix_over(with_key_buckets(rows, keys, "event_time"), keys, order, F.col("_bucket"), [Prefix("last", F.col("touched"), kind="max")])
+    shares = found.where(F.col("event_offset").isNotNull() & (F.col("event_time") - F.col("last") < window_ms)).groupBy("event_offset", "own", "revenue").agg(
+        F.collect_set("channel").alias("channels")).select("own", "revenue", F.size("channels").alias("n"), F.explode("channels").alias("channel"))
+    own = F.coalesce(F.col("own") == F.col("channel"), F.lit(False))
+    return shares.groupBy("channel").agg(
+        F.count("*").alias("touched_purchases"), F.sum(F.col("revenue") / F.col("n")).alias("credited_revenue"),
+        F.sum(own.cast("bigint")).alias("own_purchases"), F.sum(F.when(own, F.col("revenue")).otherwise(0.0)).alias("own_revenue"))
+
+
 def user_values(events: DataFrame) -> DataFrame:
     """Days since each user's last event, and the number and revenue of their purchases."""
     kept = events.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.rowkeys import row_key_or_fail
-from riverbed.operators.ordered import Prefix, neighbour_over, prefix_over, with_key_buckets
+from riverbed.operators.ordered import Prefix, medians, neighbour_over, prefix_over, with_key_buckets
 from riverbed.sources.topics import decode_changes, explode_change_rows
 
 RUNNING = 2
@@ -177,6 +177,28 @@ def row_history(changes: DataFrame, at: str = "kafka_ts") -> DataFrame:
     return numbered.filter(opens).select(*[F.col("_key")[c].alias(c) for c in SOURCE_ROW], F.col("version").cast("int"), "row_image", "valid_from", "valid_to")
 
 
+def status_stays(changes: DataFrame, database: str = "shop", table: str = "orders", at: str = "kafka_ts") -> DataFrame:
+    """How often rows of a table went from one status to the next, and how long they had stayed.
+
+    A stay lasts until a change gives the row another status or deletes it. Rows
+    still there end ``open``, without a time.
+    """
+    key, order = ["id"], ["msg_offset", "pos"]
+    status = F.when(F.col("op") != "DELETE", F.coalesce(F.upper(F.try_element_at("row_image", F.lit("status"))), F.lit("unknown")))
+    rows = row_changes(changes.where((F.col("database") == database) & (F.col("table_name") == table))).select(
+        *key, *order, F.unix_micros(at).alias("at"), status.alias("status"))
+    rows = neighbour_over(with_key_buckets(rows, key, "msg_offset"), key, order, F.col("status"), "before")
+    rows = rows.where(~F.col("status").eqNullSafe(F.col("before")))
+    rows = neighbour_over(rows, key, order, F.struct("status", "at"), "after", following=True)
+    stays = rows.where("status is not null").select(
+        "status", F.when(F.col("after").isNull(), "open").otherwise(F.coalesce("after.status", F.lit("deleted"))).alias("next_status"),
+        (F.col("after.at") - F.col("at")).alias("micros")).checkpoint()
+    pair, hour = ["status", "next_status"], F.lit(3_600_000_000)
+    middle = medians(stays.where("micros is not null"), pair, "micros")
+    return stays.groupBy(*pair).agg(F.count("*").alias("stays"), (F.mean("micros") / hour).alias("mean_hours")).join(middle, pair, "left").select(
+        *pair, "stays", "mean_hours", (F.col("median") / hour).alias("median_hours"))
+
+
 def current_flows(flows: DataFrame) -> DataFrame:
     """The running flow of each source table in the latest poll; the highest id decides if there are several."""
     chosen = latest_poll(flows).groupBy("database_name", "table_name").agg(F.max_by(F.struct(*FLOW_COLUMNS), "flow_id").alias("flow"))

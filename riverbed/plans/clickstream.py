@@ -170,6 +170,11 @@ def buyer_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return cu.weekly_retention(_purchases(spark, data_dir))
 
 
+def channel_attribution(spark: SparkSession, data_dir: str, window_ms: int = cu.WEEK_MS) -> DataFrame:
+    """Revenue shared among the channels that buyers were on in the week before, beside what was bought there."""
+    return cu.channel_attribution(_events(spark, data_dir), window_ms)
+
+
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of users with similar recency, number of purchases and revenue."""
     target = scratch_path(spark, "user_values")
@@ -392,3 +397,17 @@ WITH b AS (
   FROM b JOIN f USING (user_id) GROUP BY 1, 2)
 SELECT first_week, weeks_later, buyers, buyers / first_value(buyers) OVER (PARTITION BY first_week ORDER BY weeks_later) AS share FROM c
 """
+
+CHANNEL_ATTRIBUTION_SQL = """
+WITH p AS (
+  SELECT event_offset, user_id, event_time, channel, product.price * product.amount AS revenue FROM user_events
+  WHERE upper(trim(event_type)) = 'PURCHASE' AND user_id IS NOT NULL AND event_time IS NOT NULL
+    AND product.price IS NOT NULL AND product.amount IS NOT NULL
+), t AS (
+  SELECT DISTINCT p.event_offset, p.channel AS own, p.revenue, e.channel FROM p JOIN user_events e
+  ON e.user_id = p.user_id AND e.channel IS NOT NULL AND e.event_time <= p.event_time AND e.event_time > p.event_time - 604800000
+), s AS (SELECT *, count(*) OVER (PARTITION BY event_offset) AS n FROM t)
+SELECT channel, count(*) AS touched_purchases, sum(revenue / n) AS credited_revenue,
+       count(*) FILTER (own = channel) AS own_purchases, coalesce(sum(revenue) FILTER (own = channel), 0) AS own_revenue
+FROM s GROUP BY channel
+"""

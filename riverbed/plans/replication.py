@@ -185,6 +185,11 @@ def source_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.row_history(_changes(spark, data_dir))
 
 
+def order_status_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long orders stay in each status and what comes next."""
+    return rp.status_stays(_changes(spark, data_dir))
+
+
 def replica_repair(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Cells in which the insert-only replica differs from the sources' current rows, and how to mend them.
 
@@ -245,3 +250,21 @@ SELECT database, table_name, count(*) AS messages, avg(lag_ms) AS avg_lag_ms, ma
     AND json_type(value, '$.es') IN ('BIGINT', 'UBIGINT') AND json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT'))
 GROUP BY database, table_name
 """
+
+ORDER_STATUS_TIMES_SQL = """
+WITH m AS (
+  SELECT msg_offset, epoch_us(kafka_ts) AS arrived, upper(value->>'$.type') AS op, CAST(value->'$.data' AS JSON[]) AS data FROM change_messages
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND json_type(value, '$.data') = 'ARRAY'
+    AND value->>'$.database' = 'shop' AND value->>'$.table' = 'orders' AND upper(value->>'$.type') IN ('INSERT', 'UPDATE', 'DELETE')
+), c AS (
+  SELECT m.*, u.pos, m.data[u.pos]->>'$.id' AS id,
+         CASE WHEN op <> 'DELETE' THEN coalesce(upper(m.data[u.pos]->>'$.status'), 'unknown') END AS status
+  FROM m, unnest(range(1, len(m.data) + 1)) AS u(pos)
+), b AS (
+  SELECT *, lag(status) OVER (PARTITION BY id ORDER BY msg_offset, pos) AS earlier FROM c WHERE id IS NOT NULL
+), s AS (
+  SELECT *, lead(arrived) OVER w AS until, CASE WHEN lead(arrived) OVER w IS NULL THEN 'open' ELSE coalesce(lead(status) OVER w, 'deleted') END AS next_status
+  FROM b WHERE status IS DISTINCT FROM earlier WINDOW w AS (PARTITION BY id ORDER BY msg_offset, pos))
+SELECT status, next_status, count(*) AS stays, avg((until - arrived) / 3600000000) AS mean_hours, median((until - arrived) / 3600000000) AS median_hours
+FROM s WHERE status IS NOT NULL GROUP BY status, next_status
+"""
