@@ -287,11 +287,11 @@ def medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
 
     Equal values are counted first and ranked by a prefix sum, so no task holds all values of a large group.
     """
-    counted = df.groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    ranked = prefix_over(with_key_buckets(counted, keys, value), keys, [F.col(value)], F.col("_bucket"), [Prefix("_upto", F.col("_n"))], key_totals=True)
+    counted = df.groupBy(*keys, value).agg(F.count("*").alias("_times"))
+    ranked = prefix_over(with_key_buckets(counted, keys, value), keys, [F.col(value)], F.col("_bucket"), [Prefix("_upto", F.col("_times"))], key_totals=True)
 
     def at(rank: Column) -> Column:
-        return F.max(F.when((rank > F.col("_upto") - F.col("_n")) & (rank <= F.col("_upto")), F.col(value)))
+        return F.max(F.when((rank > F.col("_upto") - F.col("_times")) & (rank <= F.col("_upto")), F.col(value)))
 
     total = F.col("_upto_key_total")
     return ranked.groupBy(*keys).agg(((at(F.floor((total + 1) / 2)) + at(F.floor(total / 2) + 1)) / 2).alias("median"))
