@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm.frames import fresh
+from riverbed.llm.frames import fresh, hashed_sample
 from riverbed.llm.textbytes import blocks, text_bytes
 from riverbed.operators.joins import broadcast_if_small
 from riverbed.sources.tables import read_table
@@ -105,8 +105,8 @@ def fit_quality_model(labelled: DataFrame, sample: int = SAMPLE_PER_CLASS) -> Qu
     counts = slot_counts(labelled) + 1.0
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     bad, good = (labelled.where(F.col("label") == c).count() for c in (0, 1))
-    picked = [labelled.where(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "label").toArrow()
-              for c in (0, 1)]
+    picked = [hashed_sample(labelled.where(F.col("label") == c), sample, "doc_id", total).select("text", "label").toArrow()
+              for c, total in ((0, bad), (1, good))]
     if not all(t.num_rows for t in picked):
         return QualityModel(np.zeros(SLOTS))
     rows, values, labels = [], [], []
