@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.components import written
+from riverbed.llm.frames import hashed_sample
 from riverbed.llm.textbytes import blocks
 from riverbed.sources.tables import read_table
 
@@ -301,7 +302,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | StoredModel:
     labelled = labelled.where("text is not null and lang is not null")
     counts = written(count_sequences(labelled), "counts")
     languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_DOCS).select("doc_id", "text", "lang")
+    sample = hashed_sample(labelled.select("doc_id", "text", "lang"), CALIBRATION_DOCS, "doc_id")
     if counts.count() * len(languages) > TASK_VALUES:
         stored = StoredModel.fit(counts, languages)
         rows = stored.cross_entropy(sample).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
