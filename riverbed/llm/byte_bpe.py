@@ -3,13 +3,16 @@
 Texts are split into pieces, and each block of documents lists its distinct
 words once. A fold over the bytes of all these words at a time joins, in every
 word, the neighbours whose joint bytes have the lowest rank, until none have a
-rank. Documents take their ids from the words by position. Decoding joins the
-bytes of the ids with Spark's own functions.
+rank. Very long words are folded one by one with a heap of ranks, so that their
+time grows with their length and not with its square. Documents take their ids
+from the words by position. Decoding joins the bytes of the ids with Spark's
+own functions.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import json
 import os
 from collections.abc import Iterator
@@ -28,6 +31,8 @@ from riverbed.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose distinct words are encoded together.
 BLOCK_BYTES = 4 << 20
+#: Words of more bytes are folded with a heap.
+LONG_WORD = 256
 NO_RANK = 2**31 - 1
 
 
@@ -54,13 +59,42 @@ class MergeTable:
         at[at == len(self.pairs)] = 0
         return np.where(self.pairs[at] == wanted, self.joint[at], NO_RANK) if len(self.pairs) else np.full(len(left), NO_RANK)
 
+    def encode_long(self, word: bytes) -> np.ndarray:
+        """Ids of one word. Joint tokens wait in a heap by rank and place; one whose bytes have changed since is passed over."""
+        size = len(word)
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+        rank = [self.whole.get(word[at : at + 2], NO_RANK) if at + 1 < size else NO_RANK for at in range(size)]
+        waiting = [(r, at) for at, r in enumerate(rank) if r != NO_RANK]
+        heapq.heapify(waiting)
+        gone = bytearray(size)
+        while waiting:
+            lowest, at = heapq.heappop(waiting)
+            if gone[at] or rank[at] != lowest:
+                continue
+            joined = after[at]
+            gone[joined] = 1
+            after[at] = after[joined]
+            before[after[at]] = at
+            for start in (before[at], at):
+                if start >= 0:
+                    follower = after[start]
+                    rank[start] = self.whole.get(word[start : after[follower]], NO_RANK) if follower < size else NO_RANK
+                    if rank[start] != NO_RANK:
+                        heapq.heappush(waiting, (rank[start], start))
+        return np.array([self.whole[word[at : after[at]]] if after[at] > at + 1 else self.bytes[word[at]]
+                         for at in range(size) if not gone[at]], dtype=np.int64)
+
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, joined, and the offset of each word's first one."""
         ids = self.bytes[np.frombuffer(b"".join(words), dtype=np.uint8)]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         done = [(np.array([i for i, w in enumerate(words) if w in self.whole], dtype=np.int64),
                  np.array([self.whole[w] for w in words if w in self.whole], dtype=np.int64))]
-        left = ~np.isin(word, done[0][0])
+        for i, w in enumerate(words):
+            if len(w) > LONG_WORD and w not in self.whole:
+                found = self.encode_long(w)
+                done.append((np.full(len(found), i), found))
+        left = ~np.isin(word, np.concatenate([w for w, _ in done]))
         ids, word = ids[left], word[left]
         while len(ids):
             rank = np.full(len(ids), NO_RANK)
