@@ -1,7 +1,7 @@
 """Secret scanning: pattern rules plus a small character network that judges further candidates.
 
 The rules always count. The network, a one-dimensional convolution in numpy,
-sees every other long token that holds a digit, with the text around it. It is
+sees every other token of twelve or more characters, with the text around it. It is
 trained on a bounded number of findings that the rules label, its output is
 calibrated on a held-out part, and its threshold is the highest one that keeps
 the wanted recall there.
@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.components import written
-from riverbed.llm.frames import fresh
+from riverbed.llm.frames import fresh, hashed_sample
 from riverbed.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
 DIGIT = re.compile(r"[0-9]")
 #: Words and numbers with marks between them: names, dates, paths. No piece mixes letters and digits as random tokens do.
 HARMLESS = re.compile(r"[-_/+=]*(?:(?:[0-9]+|[A-Z]?[a-z]{1,15}|[A-Z]{1,15})(?:[-_/+=]+|$))+")
@@ -53,15 +53,24 @@ def rule_spans(text: str) -> list[tuple[int, int, str, int]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
+def outside(matches: Iterator[re.Match[str]], known: list[tuple[int, int, str, int]]) -> Iterator[re.Match[str]]:
+    """The matches that touch no known span. Both come by start, so one pass over them is enough."""
+    k = 0
+    for m in matches:
+        while k < len(known) and known[k][1] <= m.start():
+            k += 1
+        if k == len(known) or known[k][0] >= m.end():
+            yield m
+
+
 def other_candidates(text: str, known: list[tuple[int, int, str, int]]) -> list[tuple[int, int]]:
-    """Long tokens with a digit that no rule has found."""
-    return [(m.start(), m.end()) for m in CANDIDATE.finditer(text)
-            if DIGIT.search(m[0]) and not any(a < m.end() and m.start() < b for a, b, _, _ in known)]
+    """Long tokens that no rule has found."""
+    return [m.span() for m in outside(CANDIDATE.finditer(text), known)]
 
 
 def may_be_secret(token: str) -> bool:
     """Whether a token holds a candidate for the network that is not known to be harmless."""
-    return any(DIGIT.search(c) and not HARMLESS.fullmatch(c) for c in CANDIDATE.findall(token))
+    return any(not HARMLESS.fullmatch(c) for c in CANDIDATE.findall(token))
 
 
 #: Classes of characters: digits, letters a-f and g-z in either case, and single marks.
@@ -164,13 +173,8 @@ def _findings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     rows.append((doc_id, secret, 1, window(bare + text[secret : end + AFTER], len(bare), len(bare) + end - secret)))
                 elif kind != "hex":
                     rows.append((doc_id, secret, 1, window(text, secret, end)))
-            taken = sorted((a, b) for a, b, _, _ in known)
-            k = 0
-            for m in PLAIN.finditer(text):
-                while k < len(taken) and taken[k][1] <= m.start():
-                    k += 1
-                free = k == len(taken) or taken[k][0] >= m.end()
-                if free and (DIGIT.search(m[0]) or m.start() % 50 == 0) and not may_be_secret(m[0]):
+            for m in outside(PLAIN.finditer(text), known):
+                if (DIGIT.search(m[0]) or CANDIDATE.search(m[0]) or m.start() % 50 == 0) and not may_be_secret(m[0]):
                     rows.append((doc_id, m.start(), 0, window(text, m.start(), m.end())))
         yield pd.DataFrame(rows, columns=["doc_id", "start", "label", "window"])
 
@@ -186,8 +190,8 @@ def labelled_findings(docs: DataFrame, max_docs: int = TRAINING_DOCS, max_rows:
     likely = docs.where(F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)|AKIA|[0-9]{4}")).select("doc_id")
     chosen = written(likely.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs), "labelled")
     found = docs.join(F.broadcast(chosen), "doc_id", "left_semi").mapInPandas(_findings, "doc_id long, start long, label int, window array<int>")
-    rows = [found.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").select("window").limit(max_rows).collect()
-            for label in (0, 1)]
+    found = written(found.select(F.struct("doc_id", "start").alias("place"), "label", "window"), "findings")
+    rows = [hashed_sample(found.where(F.col("label") == label), max_rows, "place").select("window").collect() for label in (0, 1)]
     windows = np.array([r[0] for part in rows for r in part], dtype=np.int64).reshape(-1, BEFORE + INSIDE + AFTER)
     order = np.random.default_rng(3).permutation(len(windows))
     return windows[order], np.repeat([0, 1], [len(part) for part in rows])[order]
