@@ -10,9 +10,11 @@ ones found so far would very likely have been met in enough windows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ COLLISION_SHARE = 0.6
 #: Standard deviations between the expected collisions of a true neighbour and the threshold when the search ends.
 CERTAINTY = 1.5
 GROWTH = 1.25
-#: Vectors and queries that meet in one task, at most.
-SHARD_VECTORS, BLOCK_QUERIES = 50_000, 5_000
+#: Vectors of one index, and queries that pass by it in one task, about.
+SHARD_VECTORS, BLOCK_QUERIES = 50_000, 50_000
 
 
 class ProjectionIndex:
@@ -57,7 +59,7 @@ class ProjectionIndex:
         hits, distance = np.zeros(len(self.vectors), dtype=np.int16), np.full(len(self.vectors), np.inf)
         lines = range(len(centre))
         low = high = np.array([np.searchsorted(self.sorted[i], centre[i]) for i in lines])
-        span = max(float(np.abs(self.sorted - centre[:, None]).max()), 1e-12)
+        span = max(float(np.abs(self.sorted[:, [0, -1]] - centre[:, None]).max()), 1e-12)
         width = span / 64
         while True:
             new_low = np.array([np.searchsorted(self.sorted[i], centre[i] - width, "left") for i in lines])
@@ -82,6 +84,23 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
 
 
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return np.array(vectors.flatten()).reshape(len(vectors), -1)
+
+
+def _found(index: ProjectionIndex, ids: np.ndarray, queries: np.ndarray, vectors: np.ndarray, count: int) -> pa.RecordBatch:
+    """The ``count`` nearest of the index for each query, ties by id."""
+    near, scores, sizes = [ids[:0]], [np.zeros(0)], []
+    for query, vector in zip(queries, vectors, strict=True):
+        rows, distance = index.search(vector, count, ids == query)
+        best = np.lexsort((ids[rows], distance))[:count]
+        near.append(ids[rows[best]])
+        scores.append(distance[best])
+        sizes.append(len(best))
+    return pa.RecordBatch.from_arrays([pa.array(np.repeat(queries, sizes)), pa.array(np.concatenate(near)), pa.array(np.concatenate(scores))],
+                                      names=["query_id", "vec_id", "score"])
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and Euclidean ``score`` of each query's ``count`` nearest found.
 
@@ -93,24 +112,40 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     queries = queries.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     shards, parts = vectors.count() // SHARD_VECTORS + 1, queries.count() // BLOCK_QUERIES + 1
 
+    def dealt(rows: DataFrame, shard: Column, part: Column, asked: int) -> DataFrame:
+        rows = rows.withColumn("shard", shard).withColumn("part", part)
+        return rows.select((F.col("part") * shards + F.col("shard")).cast("long").alias("place"), F.lit(asked).alias("asked"),
+                           F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+
+    def one_of(n: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n))
+
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).withColumn("part", every(parts))
-    asked = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).withColumn("shard", every(shards))
-
-    def search(stored: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(stored) and len(asking):
-            ids = stored["vec_id"].to_numpy()
-            index = ProjectionIndex(np.stack(stored["embedding"].to_list()).astype(np.float64))
-            for query, vector in zip(asking["vec_id"], asking["embedding"], strict=True):
-                rows, distance = index.search(np.asarray(vector, dtype=np.float64), count, ids == query)
-                best = np.lexsort((ids[rows], distance))[:count]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[rows[best]], "score": distance[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    found = dealt.groupBy("shard", "part").cogroup(asked.groupBy("shard", "part")).applyInPandas(
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, stored, index, ids = None, [], None, np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            places, asked = (np.asarray(batch.column(c)) for c in ("place", "asked"))
+            cuts = np.flatnonzero((np.diff(places) != 0) | (np.diff(asked) != 0)) + 1
+            for start, stop in pairwise([0, *cuts.tolist(), len(places)]):
+                if start == stop:
+                    continue
+                if places[start] != place:
+                    place, stored, index = places[start], [], None
+                rows = batch.slice(start, stop - start)
+                if not asked[start]:
+                    stored.append((np.array(rows.column("vec_id")), _matrix(rows.column("embedding"))))
+                    continue
+                if stored:
+                    ids, index = np.concatenate([i for i, _ in stored]), ProjectionIndex(np.concatenate([v for _, v in stored]))
+                    stored = []
+                if index is not None:
+                    yield _found(index, ids, np.asarray(rows.column("vec_id")), _matrix(rows.column("embedding")), count)
+
+    # A shard's vectors come first in their task, then its queries pass by the finished index, one batch at a time.
+    met = dealt(vectors, one_of(shards), every(parts), 0).union(dealt(queries, every(shards), one_of(parts), 1))
+    found = met.repartition(shards * parts, "place").sortWithinPartitions("place", "asked").mapInArrow(
         search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -6,14 +6,25 @@ import os
 import numpy as np
 import pytest
 import tiktoken
+import tokenizers
 
-from riverbed.llm import language_id, packing
-from riverbed.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_documents, read_ranks
+from riverbed.llm import language_id, nearest, packing
+from riverbed.llm.byte_bpe import SPLIT_PATTERN, MergeTable, decode_ids, encode_documents, read_ranks
 from riverbed.llm.language_id import LanguageModel, fit_language_model, identify_languages, language_report
 from riverbed.llm.nearest import nearest_neighbours
 from riverbed.llm.packing import WINDOW, pack_documents
 from riverbed.llm.quality_classifier import quality_score_report
-from riverbed.llm.secrets import SecretNetwork, find_secrets, labelled_findings, mask_secrets, scan_secrets, window
+from riverbed.llm.secrets import (
+    CANDIDATE,
+    SecretNetwork,
+    find_secrets,
+    labelled_findings,
+    mask_secrets,
+    other_candidates,
+    rule_spans,
+    scan_secrets,
+    window,
+)
 from riverbed.llm.similar_sets import keep_one_of_each_group, similar_groups
 
 TEXTS = [None, "", " ", "a", "it's  one\n\n two <|endoftext|>", "naïve café 東京 🙂", "x" * 3000, "ab" * 700 + " 12345", "the same text", "the same text"]
@@ -35,6 +46,27 @@ def test_bpe_matches_the_library_and_round_trips(spark, docs, tmp_path):
         assert bytes(r.back).decode() == (TEXTS[r.doc_id] or "")
 
 
+def test_long_words_match_the_library():
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoder, table = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), MergeTable(ranks)
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list(letters), size)) for letters in ("ab", "etaoinshrdlu", "éè東京nst") for size in (2, 40, 257, 3000)]
+    ids, starts = table.encode([w.encode() for w in words])
+    for i, word in enumerate(words):
+        assert ids[starts[i] : starts[i + 1]].tolist() == table.encode_long(word.encode()).tolist() == encoder.encode_ordinary(word)
+    word = "".join(rng.choice(list("etaoinshrdlu"), 200_000))  # minutes, if the time grew with the square
+    assert table.encode([word.encode()])[0].tolist() == encoder.encode_ordinary(word)
+
+
+def test_packed_ids_are_those_of_the_tokenizer(docs):
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = {}
+    for p in sorted(pack_documents(docs).collect(), key=lambda p: (p.doc_id, p.start)):
+        found.setdefault(p.doc_id, []).extend(np.frombuffer(bytes(p.ids), dtype="<u2").tolist())
+    plain = [i for i, t in enumerate(TEXTS) if "<|" not in (t or "")]
+    assert {i: found[i] for i in plain} == {i: [*tokenizer.encode(TEXTS[i] or "", add_special_tokens=False).ids, 1] for i in plain}
+
+
 def test_packing_keeps_every_id_once(docs):
     pieces = sorted(pack_documents(docs).collect(), key=lambda p: (p.doc_id, p.start))
     for i in range(len(TEXTS)):
@@ -120,6 +152,74 @@ def test_nearest_neighbours_find_most_of_the_true_ones(spark):
     assert hits >= 0.9 * 120 and len(found) == 120
 
 
+def test_neighbours_over_several_shards_and_blocks_of_queries(spark, monkeypatch):
+    vectors = np.random.default_rng(5).standard_normal((300, 8)).round(1)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = frame.where("vec_id % 10 = 0")
+    monkeypatch.setattr(nearest, "SHARD_VECTORS", 70)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 7)
+    found = nearest_neighbours(frame, asked).collect()
+    assert len({(r.query_id, r["rank"]) for r in found}) == len({(r.query_id, r.vec_id) for r in found}) == len(found) == 300
+    true = {(q, int(v)) for q in range(0, 300, 10) for v in np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1) + 1e9 * (np.arange(300) == q), kind="stable")[:10]}
+    assert len(true & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * 300
+    assert nearest_neighbours(frame.limit(0), asked).count() == nearest_neighbours(frame, asked.limit(0)).count() == 0
+
+
+def test_rule_spans_match_a_plain_search():
+    # made-up credentials
+    rng = np.random.default_rng(12)
+    parts = ["password", "Token", "apikey", "api_key", '"', "'", " ", "=", ":", "AKIA", "AKIAAB12", "Q7Z9" * 4, "0af9" * 3, "0af9" * 5, "x.y-z", "é", "\n", "secret"]
+    signs = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
+
+    def run(text, at, allowed):
+        end = at
+        while end < len(text) and text[end] in allowed:
+            end += 1
+        return end
+
+    def assigned(text, at):
+        word = next((w for w in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at : at + len(w)].lower() == w), None)
+        if word is None:
+            return None
+        at += len(word)
+        at += text[at : at + 1] in ("'", '"')
+        at = run(text, at, " ")
+        if text[at : at + 1] not in ("=", ":"):
+            return None
+        at = run(text, at + 1, " ")
+        at += text[at : at + 1] in ("'", '"')
+        end = run(text, at, signs)
+        return (end, end - at >= 12) if end > at else None
+
+    def plain(text):
+        found = []
+        for kind in ("assign", "access", "hex"):
+            at = 0
+            while at < len(text):
+                if kind == "assign":
+                    hit = assigned(text, at)
+                elif kind == "access":
+                    end = run(text, at + 4, "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+                    hit = (end, end - at >= 18) if text.startswith("AKIA", at) and end > at + 4 else None
+                else:
+                    end = run(text, at, "0123456789abcdef")
+                    hit = (end, end - at >= 16) if end > at else None
+                if hit and hit[1]:
+                    found.append((at, hit[0], kind))
+                at = hit[0] if hit else at + 1
+        return sorted(found, key=lambda s: s[0])
+
+    kinds = set()
+    for _ in range(3000):
+        text = "".join(rng.choice(parts, rng.integers(1, 14)))
+        spans = rule_spans(text)
+        assert [s[:3] for s in spans] == plain(text), text
+        kinds |= {s[2] for s in spans}
+        touched = [any(a < e and s < b for a, b, _, _ in spans) for s, e in (m.span() for m in CANDIDATE.finditer(text))]
+        assert len(other_candidates(text, spans)) == touched.count(False)
+    assert kinds == {"assign", "access", "hex"}
+
+
 def test_secrets(spark):
     # made-up credentials
     key, token = "AKIA" + "Q7" * 8, "9f" * 20
