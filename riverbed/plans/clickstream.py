@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.operators import customers as cu
 from riverbed.operators import events as ev
+from riverbed.operators import forecast as fc
 from riverbed.operators import journeys as jr
 from riverbed.operators import propensity as pm
 from riverbed.operators.joins import broadcast_if_small
@@ -175,6 +178,11 @@ def channel_attribution(spark: SparkSession, data_dir: str, window_ms: int = cu.
     return cu.channel_attribution(_events(spark, data_dir), window_ms)
 
 
+def purchase_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-23T00:00:00+00:00") -> DataFrame:
+    """Purchases expected on each channel in every hour of the week from ``cutoff`` on, beside those that came."""
+    return fc.hourly_forecast(_purchases(spark, data_dir), int(datetime.fromisoformat(cutoff).timestamp() * 1000))
+
+
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of users with similar recency, number of purchases and revenue."""
     target = scratch_path(spark, "user_values")
