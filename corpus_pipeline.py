@@ -15,7 +15,9 @@ from riverbed.sources.tables import read_table
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_chars`` as the length of the text that is left."""
+    """``docs`` with ``n_chars``, if it has that column, as the length of the text that is left."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
