@@ -1,11 +1,9 @@
 """Conversations as training text, with one example for each reply.
 
-An example is one assistant turn with all turns before it as context, and only
-that reply is trained on. All examples of a conversation begin with the same
-text, so each row holds only what the example before it lacks: the whole text of
-an example is the joined ``text`` of its conversation's rows up to its own. A
-conversation of n turns thus takes room for n turns and not for n * n of them;
-``whole_examples`` writes every example out in full.
+An example is the whole text of one assistant turn with all turns before it as
+context, and only that reply is trained on. All examples of a conversation begin
+with the same text, so only what each adds is shuffled; the task that gets a
+conversation's additions in order writes out its examples one after the other.
 
 A turn is ``<|im_start|>role``, a line feed, its text, ``<|im_end|>`` and a line
 feed. Texts cannot hold these marks: a backslash is put between ``<`` and ``|``,
@@ -22,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbed.llm.textbytes import blocks
+from riverbed.llm.textbytes import BLOCK_BYTES, blocks
 from riverbed.operators.ordered import Prefix, prefix_over, with_key_buckets
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -50,18 +48,10 @@ def unescape_role(role: str) -> str:
     return re.sub(r"\\(.)", lambda m: {"n": "\n", "p": "|"}.get(m[1], m[1]), role)
 
 
-def reply_examples(turns: DataFrame) -> DataFrame:
-    """One row for each assistant turn of ``turns`` (conv_id, turn, role, text), and one for turns after the last of them.
-
-    ``example`` counts from 1 in each conversation. ``context_chars`` is the
-    length of what earlier rows hold of the example, ``text`` the turns since
-    then with the reply last. Characters ``loss_start`` to ``loss_end`` of the
-    whole example are trained on; both are null in a row without a reply, which
-    keeps closing turns and conversations that nobody answers.
+def added_turns(turns: DataFrame) -> DataFrame:
+    """The rows of ``reply_examples``, but with only those turns as ``text`` that the example before lacks.
 
-    Turns are ordered by ``turn`` (null first), equal ones by role and text. Null
-    texts and roles are empty. Turns without a ``conv_id`` form one conversation,
-    and repeated turns stay. Long conversations are spread over several tasks.
+    Long conversations are spread over several tasks.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     head, body = F.concat(F.lit(START), escape_role(role), F.lit("\n")), escape_text(text)
@@ -79,27 +69,43 @@ def reply_examples(turns: DataFrame) -> DataFrame:
     ).select("conv_id", "example", "context_chars", "text", "loss_start", "loss_end")
 
 
-def _in_order(examples: DataFrame) -> DataFrame:
-    """Each conversation's rows one after the other."""
-    return examples.repartition("conv_id").sortWithinPartitions("conv_id", "example")
-
+def reply_examples(turns: DataFrame) -> DataFrame:
+    """One row for each assistant turn of ``turns`` (conv_id, turn, role, text), and one for turns after the last of them.
 
-def whole_examples(examples: DataFrame) -> DataFrame:
-    """The rows of ``reply_examples`` that have a reply, each with the whole text of its example.
+    ``example`` counts from 1 in each conversation. ``text`` has all turns from
+    the first of the conversation to the reply, and ``context_chars`` is the
+    length of what the example before has of it. Characters ``loss_start`` to
+    ``loss_end`` are trained on; both are null in a row without a reply, which
+    keeps closing turns and conversations that nobody answers.
 
-    The result grows with the square of a conversation's length; a task holds one example at a time.
+    Turns are ordered by ``turn`` (null first), equal ones by role and text. Null
+    texts and roles are empty. Turns without a ``conv_id`` form one conversation,
+    and repeated turns stay. A conversation's rows lie one after the other. They
+    grow with the square of its length; a task holds few of them at a time.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversation, context = (), ""
+        conversation, context, rows, size = (), "", [], 0
         for batch in blocks(batches, "text"):
             for row in batch.to_pylist():
                 if conversation != (row["conv_id"],):
                     conversation, context = (row["conv_id"],), ""
                 context += row["text"]
-                if row["loss_start"] is not None:
-                    yield pa.RecordBatch.from_pylist([row | {"text": context}], schema=batch.schema)
+                rows.append(row | {"text": context})
+                size += len(context)
+                if size >= BLOCK_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
+                    rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema=batch.schema)
+                rows, size = [], 0
+
+    added = added_turns(turns)
+    return added.repartition("conv_id").sortWithinPartitions("conv_id", "example").mapInArrow(write, added.schema)
 
-    return _in_order(examples).mapInArrow(write, examples.schema)
+
+def whole_examples(examples: DataFrame) -> DataFrame:
+    """The rows of ``reply_examples`` that have a reply."""
+    return examples.where("loss_start is not null")
 
 
 DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -109,22 +115,23 @@ class ConversationDigest:
     """What can be read back from a conversation's examples, taken in order."""
 
     def __init__(self, conversation: int | None):
-        self.conversation = conversation
-        self.turns = self.loss_chars = self.chars = 0
-        self.said, self.trained = hashlib.sha256(), hashlib.sha256()
+        self.conversation, self.text = conversation, ""
+        self.loss_chars, self.trained = 0, hashlib.sha256()
 
     def add(self, text: str, loss_start: int | None, loss_end: int | None) -> None:
-        for turn in TURN.finditer(text):
-            self.turns += 1
-            self.said.update(f"{unescape_role(turn[1])}\n{unescape_text(turn[2])}\n".encode())
+        self.text = text
         if loss_start is not None:
-            reply = unescape_text(text[loss_start - self.chars : loss_end - self.chars])
+            reply = unescape_text(text[loss_start:loss_end])
             self.loss_chars += len(reply)
             self.trained.update(reply.encode())
-        self.chars += len(text)
 
     def row(self) -> tuple:
-        return self.conversation, self.turns, self.said.hexdigest(), self.loss_chars, self.trained.hexdigest(), self.chars
+        """The last example has all turns."""
+        turns, said = 0, hashlib.sha256()
+        for turn in TURN.finditer(self.text):
+            turns += 1
+            said.update(f"{unescape_role(turn[1])}\n{unescape_text(turn[2])}\n".encode())
+        return self.conversation, turns, said.hexdigest(), self.loss_chars, self.trained.hexdigest(), len(self.text)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -148,4 +155,4 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=names)
 
     examples = reply_examples(turns).withColumn("conv_id", F.col("conv_id").cast("long"))
-    return _in_order(examples).mapInArrow(read, DIGEST)
+    return examples.mapInArrow(read, DIGEST)

@@ -52,5 +52,15 @@ def test_every_reply_has_all_turns_before_it_as_context(turns):
     assert found == {c: at for c, own in _conversations().items() if (at := [i + 1 for i, (role, _) in enumerate(own) if role == "assistant"])}
 
 
+def test_each_example_is_a_whole_text(turns):
+    found = {}
+    for row in reply_examples(turns).orderBy("example").collect():
+        found.setdefault(row.conv_id, []).append(row)
+    assert {c: rows[-1].text.count("<|im_start|>") for c, rows in found.items()} == {c: len(own) for c, own in _conversations().items()}
+    for rows in found.values():
+        assert [r.context_chars for r in rows] == [0, *(len(r.text) for r in rows[:-1])]
+        assert all(later.text.startswith(row.text) for row, later in zip(rows, rows[1:]))
+
+
 def test_no_turns(turns):
     assert reply_examples(turns.limit(0)).count() == 0 and conversation_digests(turns.limit(0)).count() == 0
