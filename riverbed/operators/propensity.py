@@ -90,11 +90,8 @@ def fit(train: DataFrame, path: str) -> PropensityModel:
     spark.createDataFrame([(prior,)], "prior double").write.parquet(f"{path}/prior")
     model = PropensityModel(prior, spark.read.parquet(f"{path}/encodings"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=0.001)
-    encoded = model.encode(train).select("features", "label").persist()
-    try:
-        model.regression = lr.fit(encoded)
-    finally:
-        encoded.unpersist()
+    # The regression caches its rows as compact blocks; cached here too, they would take several times that room.
+    model.regression = lr.fit(model.encode(train).select("features", "label"))
     model.regression.write().save(f"{path}/regression")
     return model
 

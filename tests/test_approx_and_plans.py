@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from riverbed.operators import ordered
+from riverbed.operators import ordered, propensity
 from riverbed.operators.journeys import EVENT_TYPES
 from riverbed.plans import clickstream, orders, replication, sequences, streams
 from riverbed.sources.tables import read_table
@@ -129,3 +129,17 @@ def test_rule_coverage_adds_up(spark, sf001):
     for c, r in cov.items():
         assert r["paths_with_rule"] + r["paths_without_rule"] == r["paths"]
         assert alerts.get(c, 0) <= r["paths_with_rule"]
+
+
+def test_propensity_rows_are_not_cached_besides_the_regression_s_own_blocks(spark, monkeypatch):
+    import uuid
+
+    from riverbed.session import checkpoint_root
+
+    stored, fit = [], propensity.LogisticRegression.fit
+    monkeypatch.setattr(propensity.LogisticRegression, "fit", lambda self, rows: stored.append(rows.storageLevel) or fit(self, rows))
+    rows = [(float(i % 3 == 0), f"c{i % 3}", f"u{i % 7}", "none", str(i % 24), str(i % 7)) for i in range(200)]
+    train = spark.createDataFrame(rows, ["label", *propensity.feature_columns()])
+    model = propensity.fit(train, f"{checkpoint_root(spark)}/tests/propensity/{uuid.uuid4().hex}")
+    assert [s.useMemory or s.useDisk for s in stored] == [False]
+    assert {r.label for r in model.score(train).where("score > 0.5").collect()} == {1.0}
