@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from riverbed.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from riverbed.llm.byte_bpe import read_ranks
 from riverbed.llm.textbytes import blocks
 from riverbed.session import scratch_path
 from riverbed.sources.tables import read_table
 
+#: Cuts texts exactly as ``byte_bpe.SPLIT_PATTERN``. Words stand first and all plain choices in one group, which the tokenizer matches faster.
+FAST_SPLIT_PATTERN = r"""(?: ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 #: Bytes of token ids (two for each) in one shard of the index.
@@ -43,12 +45,14 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], end: int = END_OF_DOCUMEN
     """``doc_id`` and ``ids``, unsigned 16-bit little-endian, with ``end`` last; a null text has only that."""
     if max(ranks.values()) >= 1 << 16:
         raise ValueError("ids must fit in 16 bits")
-    sent = docs.sparkSession.sparkContext.broadcast(ranks)
+    sent, last = docs.sparkSession.sparkContext.broadcast(ranks), end.to_bytes(2, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=sent.value, special_tokens={})
+        # Ids come as arrays only from an encoding that has a special token; none is allowed, so its string is plain text too.
+        special = {"<|end|>": max(sent.value.values()) + 1}
+        encoder = tiktoken.Encoding("ranks", pat_str=FAST_SPLIT_PATTERN, mergeable_ranks=sent.value, special_tokens=special)
         for batch in blocks(batches, "text"):
-            ids = [np.array([*encoder.encode_ordinary(t or ""), end], dtype="<u2").tobytes() for t in batch.column("text").to_pylist()]
+            ids = [encoder.encode_to_numpy(t or "", disallowed_special=()).astype("<u2").tobytes() + last for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
@@ -60,9 +64,12 @@ def _tokens(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 def _postings(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (token, document) pairs, by token, with the number of occurrences."""
-    joined = np.concatenate(docs).astype(np.int64) << 32 | np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    pairs, n = np.unique(joined, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, n
+    kind, bits = (np.uint32, 16) if len(docs) <= 1 << 16 else (np.uint64, 32)  # the narrower, the faster to sort
+    joined = np.concatenate(docs).astype(kind) << kind(bits) | np.repeat(np.arange(len(docs), dtype=kind), [len(d) for d in docs])
+    joined.sort()
+    first = np.flatnonzero(np.diff(joined, prepend=~joined[:1]))
+    pairs = joined[first].astype(np.int64)
+    return pairs >> bits, pairs & ((1 << bits) - 1), np.diff(first, append=len(joined))
 
 
 def token_weights(tokens: DataFrame) -> tuple[np.ndarray, float, np.ndarray]:
@@ -92,23 +99,27 @@ def topics(docs: list[np.ndarray], weights: np.ndarray, mean_length: float, shar
     token, doc, n = _postings(docs)
     kept = shared[token]
     token, doc, n = token[kept], doc[kept], n[kept]
-    heavy = _first_of_each(doc, _bm25(weights[token], n, np.array([len(d) for d in docs])[doc], mean_length), token, TOPIC_TOKENS)[0]
+    heavy = np.sort(_first_of_each(doc, _bm25(weights[token], n, np.array([len(d) for d in docs])[doc], mean_length), TOPIC_TOKENS)[0])
     token, doc = token[heavy], doc[heavy]
-    rare, rank = _first_of_each(doc, weights[token], token, 2)
+    rare, rank = _first_of_each(doc, weights[token], 2)
     out = np.full((len(docs), 2), -1)
     out[doc[rare], rank] = token[rare]
     return out
 
 
-def _first_of_each(doc: np.ndarray, value: np.ndarray, token: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the ``count`` largest values of each document stand, and their ranks."""
-    order = np.lexsort((token, -value, doc))
-    rank = np.arange(len(order)) - np.searchsorted(doc[order], doc[order])
+def _first_of_each(doc: np.ndarray, value: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ``count`` largest values of each document stand, and their ranks; of equal values the first counts as larger."""
+    order = np.lexsort((-value, doc))
+    held = np.bincount(doc)
+    rank = np.arange(len(order)) - np.repeat(np.cumsum(held) - held, held)
     return order[rank < count], rank[rank < count]
 
 
 def sort_by_topic(tokens: DataFrame, weights: np.ndarray, mean_length: float, shared: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``ids`` in an order that brings related documents together; a topic of many documents spans several tasks."""
+    """``doc_id`` and ``ids`` in an order that brings related documents together; a topic of many documents spans several tasks.
+
+    Documents are spread by a hash of their topic and not by ranges of it, for which Spark would find all topics twice.
+    """
     sent = tokens.sparkSession.sparkContext.broadcast((weights, mean_length, shared))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +129,7 @@ def sort_by_topic(tokens: DataFrame, weights: np.ndarray, mean_length: float, sh
 
     order = ["topic", "second", "doc_id"]
     found = tokens.select("doc_id", "ids").mapInArrow(add, "doc_id long, ids binary, topic long, second long")
-    return found.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+    return found.hint("rebalance", "topic").sortWithinPartitions(*order).select("doc_id", "ids")
 
 
 class ShardIndex:

@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 import tokenizers
 
@@ -94,6 +95,30 @@ def test_related_documents_far_apart_share_a_sequence(spark, monkeypatch):
     assert np.mean(together) > 0.9
 
 
+def test_topic_of_each_document_is_found_once(spark, monkeypatch, tmp_path):
+    find, log = packing.topics, str(tmp_path / "found")
+
+    def noted(docs, *rest):
+        with open(log, "a") as out:
+            out.write("x" * len(docs))
+        return find(docs, *rest)
+
+    monkeypatch.setattr(packing, "topics", noted)
+    texts = [f"the harbor of town {i % 9} and its ships" for i in range(60)]
+    pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {p.doc_id for p in pieces} == set(range(60))
+    with open(log) as found:
+        assert len(found.read()) == 60
+
+
+def test_fast_pattern_cuts_texts_like_the_split_pattern():
+    rng = np.random.default_rng(4)
+    fast, plain = regex.compile(packing.FAST_SPLIT_PATTERN), regex.compile(SPLIT_PATTERN)
+    for _ in range(3000):
+        text = "".join(rng.choice(["a", "é", "東", "7", "½", ".", "<", "'", "'s", "'re", "'ll", " ", "  ", "\n", "\t", "\u3000"], 30))
+        assert fast.findall(text) == plain.findall(text)
+
+
 def test_near_duplicates(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words), " ".join(words[:390]), " ".join(words[:330]).upper(), " ".join(words[200:]), "a b", "A  b", "", None]
