@@ -26,6 +26,8 @@ from riverbed.operators.journeys import EVENT_TYPES, normalize_type
 
 SMOOTHING = 20.0
 HOUR_MS = 3_600_000
+#: Training rows in one task of the regression, some 30 MB of its cache.
+TASK_ROWS = 500_000
 
 
 def feature_columns() -> dict[str, Column]:
@@ -91,7 +93,8 @@ def fit(train: DataFrame, path: str) -> PropensityModel:
     model = PropensityModel(prior, spark.read.parquet(f"{path}/encodings"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=0.001)
     # The regression caches its rows as compact blocks; cached here too, they would take several times that room.
-    model.regression = lr.fit(model.encode(train).select("features", "label"))
+    # They are dealt out evenly, since large files and busy users leave many rows in one task, which reads them at every iteration.
+    model.regression = lr.fit(model.encode(train).select("features", "label").repartition(math.ceil(totals["n"] / TASK_ROWS)))
     model.regression.write().save(f"{path}/regression")
     return model
 

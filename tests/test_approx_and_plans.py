@@ -143,3 +143,17 @@ def test_propensity_rows_are_not_cached_besides_the_regression_s_own_blocks(spar
     model = propensity.fit(train, f"{checkpoint_root(spark)}/tests/propensity/{uuid.uuid4().hex}")
     assert [s.useMemory or s.useDisk for s in stored] == [False]
     assert {r.label for r in model.score(train).where("score > 0.5").collect()} == {1.0}
+
+
+def test_propensity_rows_are_dealt_out_evenly_to_the_regression(spark, monkeypatch):
+    import uuid
+
+    from riverbed.session import checkpoint_root
+
+    sizes, fit = [], propensity.LogisticRegression.fit
+    monkeypatch.setattr(propensity, "TASK_ROWS", 50, raising=False)
+    monkeypatch.setattr(propensity.LogisticRegression, "fit", lambda self, rows: sizes.extend(rows.rdd.glom().map(len).collect()) or fit(self, rows))
+    rows = [(float(i % 3 == 0), f"c{i % 3}", "busy" if i % 4 else f"u{i}", "none", str(i % 24), str(i % 7)) for i in range(200)]
+    train = spark.createDataFrame(rows, ["label", *propensity.feature_columns()]).coalesce(1)
+    propensity.fit(train, f"{checkpoint_root(spark)}/tests/propensity/{uuid.uuid4().hex}")
+    assert sum(sizes) == 200 and len(sizes) == 4 and max(sizes) <= 55
